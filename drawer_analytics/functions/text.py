@@ -36,7 +36,7 @@ def parse_money(c: Column) -> Column:
     """
     text = F.regexp_replace(F.regexp_replace(c, ",", ""), r"^\s+", "")
     number = F.regexp_replace(F.regexp_extract(text, _LEADING_NUMBER, 0), "_", "")
-    value = F.try_cast(number, "decimal(38,10)")
+    value = number.try_cast("decimal(38,10)")
     return F.when(c.isNull(), F.lit(None).cast(MONEY)).otherwise(
         F.coalesce(value, F.lit(0)).cast(MONEY))
 
@@ -56,8 +56,8 @@ def justified(left: Column, right: Column, width: int | Column = 50) -> Column:
 
 def request_date(c: Column) -> Column:
     """A business date written ``yyyy-MM-dd`` or ``yyyy/MM/dd``; else NULL."""
-    dashed = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
-    slashed = F.when(c.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(c, F.lit("yyyy/MM/dd")))
+    dashed = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    slashed = F.when(c.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(c, "yyyy/MM/dd"))
     return F.coalesce(dashed, slashed)
 
 

@@ -1,0 +1,23 @@
+"""Plain SQL statements of what the exact jobs compute, one ``.sql`` file each.
+
+Each statement reads the head-office tables as views under their own
+names and states a job's result without Spark: aggregates written
+directly, no shared helpers. The test suite runs them on DuckDB and
+compares them with the Spark jobs row for row.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).with_name("sql")
+
+
+def names() -> list[str]:
+    """Names of the jobs that have a statement."""
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """The SQL of one job."""
+    return (_HERE / f"{name}.sql").read_text()
