@@ -143,24 +143,31 @@ def section_total() -> Column:
     return money(F.col("cash") - F.col("payout") + F.col("debit") + F.col("credit"))
 
 
-def payment_sections(inv_pay: DataFrame, pay_out: DataFrame,
-                     profile: Profile = STANDARD) -> DataFrame:
-    """The shown payment sections of each drawer in print order, with totals.
+def payment_sections_of(sections: DataFrame, profile: Profile = STANDARD) -> DataFrame:
+    """Shown sections of ``cashier_sections`` rows, numbered in print order.
 
     Cashiers in ascending code-point order (NULL first), then the
     all-cashiers section when the drawer has at least
-    ``profile.all_cashiers_min`` cashiers. The window runs over section
-    rows, a few per drawer, never over facts.
+    ``profile.all_cashiers_min`` cashiers. The windows run over section
+    rows, a few per drawer, never over facts. Extra columns are kept.
     """
     drawer = Window.partitionBy(*K)
-    sections = (cashier_sections(inv_pay, pay_out)
-                .withColumn("n_cashiers", F.count(F.when(~F.col("is_total"), 1)).over(drawer))
-                .where(~F.col("is_total") | (F.col("n_cashiers") >= profile.all_cashiers_min)))
+    shown = (sections
+             .withColumn("n_cashiers", F.count(F.when(~F.col("is_total"), 1)).over(drawer))
+             .where(~F.col("is_total") | (F.col("n_cashiers") >= profile.all_cashiers_min))
+             .drop("n_cashiers"))
     order = Window.partitionBy(*K).orderBy(F.col("is_total").asc(), F.col("emp").asc_nulls_first())
-    return sections.select(
-        *K, F.row_number().over(order).cast("int").alias("section_pos"),
-        "is_total", "emp", section_label(profile).alias("label"),
-        section_total().alias("total"))
+    return (shown
+            .withColumn("section_pos", F.row_number().over(order).cast("int"))
+            .withColumn("label", section_label(profile))
+            .withColumn("total", section_total()))
+
+
+def payment_sections(inv_pay: DataFrame, pay_out: DataFrame,
+                     profile: Profile = STANDARD) -> DataFrame:
+    """The shown payment sections of each drawer in print order, with totals."""
+    return (payment_sections_of(cashier_sections(inv_pay, pay_out), profile)
+            .select(*K, "section_pos", "is_total", "emp", "label", "total"))
 
 
 ACTION_COLUMNS = (("delete_items", "delete_amt"), ("refund_items", "refund_amt"),

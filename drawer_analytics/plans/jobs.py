@@ -8,6 +8,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ from .. import K
 from ..functions import text
 from ..operators import aggregates as agg
 from ..operators import conform, pivots, rollups
+from ..operators import nesting
+from ..session import new_work_dir
+from ..sources import exports, staging
 from ..sources.tables import read_facts, read_table, read_tables
-from . import chain, requests, summary
+from . import chain, documents, queue_table, receipts, refresh, requests, routing, summary
 from .profiles import GROSS, REGISTER
 
 
@@ -315,3 +320,233 @@ def request_drawer_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         cut(pay_out, "pay_date", "wsid", wanted),
         cut(action_log, "act_date", "ws", wanted))
     return requests.request_drawer_summaries(measures, queue)
+
+
+# Documents and nesting -----------------------------------------------------
+
+def _documents(spark: SparkSession, data_dir: str, drawers: DataFrame | None = None,
+               profile=summary.STANDARD) -> DataFrame:
+    inv_pay, invoice, pay_out, action_log = _facts(spark, data_dir)
+    if drawers is not None:
+        cut = requests.restrict_to_drawers
+        inv_pay = cut(inv_pay, "pay_date", "workstation_id", drawers)
+        invoice = cut(invoice, "date_sent", "ship_dest", drawers)
+        pay_out = cut(pay_out, "pay_date", "wsid", drawers)
+        action_log = cut(action_log, "act_date", "ws", drawers)
+    system_parm = read_table(spark, data_dir, "system_parm")
+    return documents.report_document(inv_pay, invoice, pay_out, action_log, system_parm, profile)
+
+
+def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _documents(spark, data_dir)
+
+
+def format_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.format_document(_documents(spark, data_dir))
+
+
+def merge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard document updated by the register profile's own measures
+    and the till's control reading.
+
+    The right document holds, per drawer, the three measures the register
+    computes differently and a new ``control`` part; merged, those measures
+    replace the standard ones, every other measure stays, and the control
+    part is added (NULL where the till has no reading).
+    """
+    left = _documents(spark, data_dir)
+    register = jobs_register_right(spark, data_dir)
+    return documents.merge_documents(left, register)
+
+
+def jobs_register_right(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = drawer_summary_register(spark, data_dir)
+    return reg.select(
+        *K,
+        F.struct("total_payment", "payout", "refund_amount").alias("measures"),
+        F.when(F.col("ctl_net_sales").isNotNull() | F.col("ctl_tax1").isNotNull()
+               | F.col("ctl_tax2").isNotNull() | F.col("ctl_total_sales").isNotNull(),
+               F.struct(F.col("ctl_net_sales").alias("net_sales"),
+                        F.col("ctl_tax1").alias("tax_1"), F.col("ctl_tax2").alias("tax_2"),
+                        F.col("ctl_total_sales").alias("total_sales"))).alias("control"))
+
+
+def nest_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drawer's tender lines nested cashier, then method, then invoice.
+
+    The leaf is the rest of the line; for an invoice paid twice in one
+    method by one cashier, the line loaded last (then the higher line id)
+    wins.
+    """
+    inv_pay = read_table(spark, data_dir, "inv_pay")
+    return nesting.nest_by_keys(inv_pay, group=["store", "pay_date", "workstation_id"],
+                                keys=["emp_num", "method", "invoice_no"],
+                                order=["loaded_at", "pay_id"], name="tenders")
+
+
+def nest_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's settings as a plain ``field_id -> field_value`` lookup."""
+    parm = read_table(spark, data_dir, "system_parm")
+    return nesting.nest_to_lookup(parm, group=["store"], keys=["field_id", "field_value"],
+                                  name="settings")
+
+
+# Receipts ------------------------------------------------------------------
+
+def _printable(spark: SparkSession, data_dir: str, drawers: DataFrame | None = None,
+               profile=summary.STANDARD) -> DataFrame:
+    docs = documents.format_document(_documents(spark, data_dir, drawers, profile), profile)
+    meta = requests.attach_print_metadata(read_table(spark, data_dir, "report_queue"))
+    return receipts.with_print_metadata(docs, meta, requests.SNAPSHOT_TIME)
+
+
+def receipt_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receipts.receipt_text(_printable(spark, data_dir))
+
+
+def receipt_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receipts.receipt_xml(_printable(spark, data_dir))
+
+
+def _receipt_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    bodies = receipts.receipt_body(_printable(spark, data_dir))
+    name = text.report_name(F.col("store"), F.col("dt"), F.col("ws"), F.lit("Receipt"))
+    return bodies.withColumn("name", name)
+
+
+def receipt_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Receipt text files, one per drawer named ``<store>_<yyyy_MM_dd>_<ws>.txt``;
+    returns ``name, text`` read back from the files."""
+    out = out or new_work_dir(spark, "receipts")
+    exports.export_text_files(_receipt_files(spark, data_dir), out)
+    return exports.import_text_files(spark, out)
+
+
+def store_day_receipts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every workstation's receipt of each store-day, in one folder per store-day.
+
+    Returns ``store, dt, ws, name, text`` read back from the written files.
+    """
+    out = out or new_work_dir(spark, "store-day-receipts")
+    files = _receipt_files(spark, data_dir)
+    (files.select("store", "dt", "ws", "text").repartition("store", "dt")
+     .write.mode("overwrite").partitionBy("store", "dt", "ws").text(out))
+    schema = "text string, store string, dt date, ws string"
+    back = spark.read.schema(schema).text(out, wholetext=True)
+    return back.select("store", "dt", "ws",
+                       text.report_name(F.col("store"), F.col("dt"), F.col("ws"),
+                                        F.lit("Receipt")).alias("name"), "text")
+
+
+def report_json_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Formatted documents written as JSON, one per drawer; returns them read back."""
+    out = out or new_work_dir(spark, "documents")
+    docs = documents.format_document(_documents(spark, data_dir))
+    exports.export_json(docs, out)
+    return exports.import_json(spark, out, docs.schema)
+
+
+def report_json_import(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """Saved JSON documents read with the declared document schema.
+
+    With no folder given, the documents of ``data_dir`` are saved first.
+    """
+    schema = documents.format_document(_documents(spark, data_dir)).schema
+    if saved is None:
+        saved = new_work_dir(spark, "documents")
+        exports.export_json(documents.format_document(_documents(spark, data_dir)), saved)
+    return exports.import_json(spark, saved, schema)
+
+
+def route_queue(spark: SparkSession, data_dir: str, queue: DataFrame,
+                layouts: DataFrame | None = None) -> DataFrame:
+    """Outputs of the requests in ``queue`` from the tables of ``data_dir``.
+
+    Only the drawers the requests name are documented: the facts are cut to
+    them first.
+    """
+    wanted = (requests.requested_drawers(queue)
+              .select("store", F.col("day").alias("dt"), "ws").distinct())
+    return routing.route(queue, _printable(spark, data_dir, wanted), layouts)
+
+
+def route_requests(spark: SparkSession, data_dir: str, layouts: DataFrame | None = None) -> DataFrame:
+    """Each request's output, chosen by request type and store layout."""
+    return route_queue(spark, data_dir, read_table(spark, data_dir, "report_queue"), layouts)
+
+
+# Staging and refresh -------------------------------------------------------
+
+def ingest_pos_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "facts")
+    facts = dict(zip(("inv_pay", "invoice", "pay_out", "action_log"), _facts(spark, data_dir)))
+    return refresh.ingest_facts(facts, root)
+
+
+def refresh_store_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "staging")
+    system_parm = read_table(spark, data_dir, "system_parm")
+    return refresh.refresh_store_days(spark, *_facts(spark, data_dir), system_parm, root)
+
+
+def late_row_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                     since=refresh.LAST_RUN) -> DataFrame:
+    """Store-days with rows loaded since ``since``; their staged tables are rebuilt."""
+    root = root or new_work_dir(spark, "staging")
+    facts = _facts(spark, data_dir)
+    changed = refresh.late_rows(*facts, since=since)
+    system_parm = read_table(spark, data_dir, "system_parm")
+    refresh.refresh_store_days(spark, *facts, system_parm, root, store_days=changed)
+    return changed
+
+
+def stage_replace(spark: SparkSession, data_dir: str, root: str | None = None,
+                  loaded_before=_dt.datetime(2026, 11, 20, tzinfo=_dt.timezone.utc),
+                  refresh_from=_dt.date(2026, 11, 15)) -> DataFrame:
+    """Invoice statistics staged from rows loaded before ``loaded_before``, then
+    every store-day from ``refresh_from`` on replaced by statistics over all rows."""
+    path = (root or new_work_dir(spark, "staging")) + "/invoice_stats"
+    invoice = read_table(spark, data_dir, "invoice")
+    first = agg.invoice_stats(invoice.where(F.col("loaded_at") < F.lit(loaded_before)))
+    staging.write_store_days(first, path)
+    later = F.col("dt") >= F.lit(refresh_from)
+    fresh = agg.invoice_stats(invoice.where(F.col("date_sent") >= F.lit(refresh_from)))
+    old_days = staging.read_staged(spark, path, first.schema).where(later).select("store", "dt")
+    covered = old_days.unionByName(fresh.select("store", "dt")).distinct()
+    staging.replace_store_days(spark, fresh, path, covered)
+    return staging.read_staged(spark, path, first.schema)
+
+
+def stage_append(spark: SparkSession, data_dir: str, root: str | None = None,
+                 cutoff=refresh.LAST_RUN) -> DataFrame:
+    """Payments by method of rows loaded before ``cutoff`` (batch 1), then of rows
+    loaded from it on (batch 2), appended to the same staged table."""
+    path = (root or new_work_dir(spark, "staging")) + "/payments_by_method"
+    inv_pay = read_table(spark, data_dir, "inv_pay")
+    loaded = F.col("loaded_at")
+    for batch, rows in ((1, inv_pay.where(loaded < F.lit(cutoff))),
+                        (2, inv_pay.where(loaded >= F.lit(cutoff)))):
+        staged = agg.payments_by_method(rows)
+        staging.append_rows(staged.select(F.lit(batch).alias("batch"), *staged.columns), path)
+    return staging.read_staged(spark, path, staged.select(
+        F.lit(1).alias("batch"), *staged.columns).schema)
+
+
+DELIMITED_COLUMNS = ("store", "dt", "ws", "emp", "method", "pay_amt")
+
+
+def delimited_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Payments by method as tab-separated files; returns their data lines."""
+    out = out or new_work_dir(spark, "delimited")
+    df = agg.payments_by_method(read_table(spark, data_dir, "inv_pay")).select(*DELIMITED_COLUMNS)
+    exports.export_delimited(df, out)
+    return exports.delimited_lines(spark, out, "\t".join(DELIMITED_COLUMNS))
+
+
+def queue_status_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The request queue, copied to a job-owned table, updated in place by id
+    from the events; returns the table after the merge."""
+    path = (root or new_work_dir(spark, "queue")) + "/report_queue"
+    read_table(spark, data_dir, "report_queue").write.mode("overwrite").parquet(path)
+    events = read_table(spark, data_dir, "queue_events")
+    return queue_table.upsert_status(spark, path, events)
