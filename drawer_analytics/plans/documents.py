@@ -164,8 +164,10 @@ def _merge(left: Column, right: Column, lt: DataType | None, rt: DataType | None
                          right[n] if n in rtypes else F.lit(None),
                          ltypes.get(n), rtypes.get(n), has_right)
             fields.append(sub.alias(n))
-        # The right side wins with NULL too: a NULL right struct stays NULL.
-        return F.when(has_right & right.isNull(), F.lit(None)).otherwise(F.struct(*fields))
+        # The right side wins with NULL too: a NULL right struct stays NULL;
+        # without a right row a NULL left struct stays NULL.
+        gone = (has_right & right.isNull()) | (~has_right & left.isNull())
+        return F.when(gone, F.lit(None)).otherwise(F.struct(*fields))
     if isinstance(lt, MapType) and isinstance(rt, MapType):
         return (F.when(~has_right, left).when(right.isNull() | left.isNull(), right)
                 .otherwise(_map_merge(left, right)))
@@ -199,10 +201,5 @@ def merge_documents(left: DataFrame, right: DataFrame, keys: list[str] | None =
     for n in names:
         lc = F.col(f"l.{n}") if n in ltypes else F.lit(None)
         rc = F.col(f"r.{n}") if n in rtypes else F.lit(None)
-        lt, rt = ltypes.get(n), rtypes.get(n)
-        if lt is not None and rt is not None:
-            merged = F.when(~has_right, lc).otherwise(_merge(lc, rc, lt, rt, has_right))
-        else:
-            merged = _merge(lc, rc, lt, rt, has_right)
-        cols.append(merged.alias(n))
+        cols.append(_merge(lc, rc, ltypes.get(n), rtypes.get(n), has_right).alias(n))
     return both.select(*keys, *cols)
