@@ -84,17 +84,24 @@ def replace_store_days(spark: SparkSession, df: DataFrame, path: str,
     Store codes are path-safe upper-case codes and dates are ISO dates.
     """
     schema = df.schema
-    old = read_staged(spark, path, schema).select(*PARTITION_COLUMNS).distinct()
-    covered = store_days.select(*PARTITION_COLUMNS).distinct()
-    fresh = df.select(*PARTITION_COLUMNS).distinct()
-    emptied = (old.join(covered, same_store_day(old, covered), "left_semi")
-               .join(fresh, same_store_day(old, fresh), "left_anti"))
-    # Emptied store-days are few (a day whose rows all went away); their
-    # list is the only thing the driver sees.
-    gone = emptied.collect()
-    write_store_days(df, path)
-    empty = spark.createDataFrame([], StructType(
-        [f for f in schema.fields if f.name not in PARTITION_COLUMNS]))
-    for row in gone:
-        empty.write.mode("overwrite").parquet(_partition_path(path, row["store"], row["dt"]))
-    return spark.createDataFrame(gone, old.schema)
+    df = df.persist()
+    try:
+        covered = store_days.select(*PARTITION_COLUMNS).distinct()
+        gone = []
+        if _exists(spark, path):
+            old = read_staged(spark, path, schema).select(*PARTITION_COLUMNS).distinct()
+            fresh = df.select(*PARTITION_COLUMNS).distinct()
+            emptied = (old.join(covered, same_store_day(old, covered), "left_semi")
+                       .join(fresh, same_store_day(old, fresh), "left_anti"))
+            # Emptied store-days are few (a day whose rows all went away);
+            # their list is the only thing the driver sees.
+            gone = emptied.collect()
+        write_store_days(df, path)
+        empty = spark.createDataFrame([], StructType(
+            [f for f in schema.fields if f.name not in PARTITION_COLUMNS]))
+        for row in gone:
+            empty.write.mode("overwrite").parquet(_partition_path(path, row["store"], row["dt"]))
+    finally:
+        df.unpersist()
+    return spark.createDataFrame(gone, StructType(
+        [f for f in schema.fields if f.name in PARTITION_COLUMNS]))
