@@ -21,7 +21,17 @@ from ..operators import nesting
 from ..session import new_work_dir
 from ..sources import exports, staging
 from ..sources.tables import read_facts, read_table, read_tables
-from . import chain, documents, queue_table, receipts, refresh, requests, routing, summary
+from . import (
+    chain,
+    documents,
+    quality,
+    queue_table,
+    receipts,
+    refresh,
+    requests,
+    routing,
+    summary,
+)
 from .profiles import GROSS, REGISTER
 
 
@@ -550,3 +560,13 @@ def queue_status_upsert(spark: SparkSession, data_dir: str, root: str | None = N
     read_table(spark, data_dir, "report_queue").write.mode("overwrite").parquet(path)
     events = read_table(spark, data_dir, "queue_events")
     return queue_table.upsert_status(spark, path, events)
+
+
+# Data quality --------------------------------------------------------------
+
+def method_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.method_variants(read_table(spark, data_dir, "inv_pay"))
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_delays(*_facts(spark, data_dir))

@@ -29,6 +29,10 @@ def _norm(v):
         return ("b", v)
     if isinstance(v, int):
         return ("n", Decimal(v))
+    if isinstance(v, (list, tuple)):
+        return ("a", tuple(_norm(x) for x in v))
+    if isinstance(v, dict):
+        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
