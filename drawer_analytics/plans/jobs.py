@@ -432,14 +432,25 @@ def receipt_export(spark: SparkSession, data_dir: str, out: str | None = None) -
     return exports.import_text_files(spark, out)
 
 
-def store_day_receipts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Every workstation's receipt of each store-day, in one folder per store-day.
+def store_day_receipts(spark: SparkSession, data_dir: str, out: str | None = None,
+                       store: str | None = None, day: str | None = None) -> DataFrame:
+    """Every workstation's receipt of each store-day, one folder per store-day.
 
-    Returns ``store, dt, ws, name, text`` read back from the written files.
+    ``store`` and ``day`` (``yyyy-MM-dd``) restrict the run to one store
+    and/or one business day; the filters reach the fact scans. Returns
+    ``store, dt, ws, name, text`` read back from the written files.
     """
     out = out or new_work_dir(spark, "store-day-receipts")
-    files = _receipt_files(spark, data_dir)
-    (files.select("store", "dt", "ws", "text").repartition("store", "dt")
+    drawers = None
+    if store is not None or day is not None:
+        facts = agg.active_drawers(*_facts(spark, data_dir)).select(*K)
+        if store is not None:
+            facts = facts.where(F.col("store") == store)
+        if day is not None:
+            facts = facts.where(F.col("dt") == F.to_date(F.lit(day)))
+        drawers = facts
+    bodies = receipts.receipt_body(_printable(spark, data_dir, drawers))
+    (bodies.select("store", "dt", "ws", "text").repartition("store", "dt")
      .write.mode("overwrite").partitionBy("store", "dt", "ws").text(out))
     schema = "text string, store string, dt date, ws string"
     back = spark.read.schema(schema).text(out, wholetext=True)

@@ -97,7 +97,8 @@ def _restrict(df: DataFrame, dt: str, days: DataFrame) -> DataFrame:
 
 def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFrame,
                        pay_out: DataFrame, action_log: DataFrame, system_parm: DataFrame,
-                       root: str, store_days: DataFrame | None = None) -> DataFrame:
+                       root: str, store_days: DataFrame | None = None,
+                       whole_tables: bool = False) -> DataFrame:
     """Rebuild the staged tables for ``store_days`` (default: every store-day
     of the facts) and replace exactly those partitions under ``root``.
 
@@ -106,6 +107,9 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
     reads and aggregates only its days. Header settings are store-level rows
     (``dt`` NULL) and are refreshed for every store with settings. Returns
     ``staged_table, store, dt, rows`` for the refreshed store-days.
+
+    ``whole_tables`` overwrites each staged table entirely instead, dropping
+    store-days the input no longer has (a full rebuild).
     """
     facts = (inv_pay, invoice, pay_out, action_log)
     if store_days is None:
@@ -120,7 +124,10 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         df = frames[name]
         covered = header_days if name == "header_params" else days
         path = f"{root.rstrip('/')}/{name}"
-        staging.replace_store_days(spark, df, path, covered)
+        if whole_tables:
+            staging.overwrite_table(df, path)
+        else:
+            staging.replace_store_days(spark, df, path, covered)
         stored = staging.read_staged(spark, path, df.schema)
         results.append(stored.join(covered, staging.same_store_day(stored, covered), "left_semi")
                        .groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows"))

@@ -58,6 +58,13 @@ def write_store_days_clustered(df: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Replace the whole staged table with ``df``."""
+    (df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a staged table without touching what it holds."""
     df.repartition(*PARTITION_COLUMNS).write.mode("append").partitionBy(

@@ -37,3 +37,31 @@ def read_store(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
 
     rows = read_table(spark, data_dir, "inv_pay").where(F.col("store") == F.lit(store))
     return rows.withColumn("store", F.lit(store))
+
+
+def read_database_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                        partition_column: str | None = None, lower: int | None = None,
+                        upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """Read one head-office table from a database over JDBC with its declared types.
+
+    ``partition_column`` (a numeric row id such as ``pay_id``) with its
+    bounds splits the read into ``partitions`` range queries run in
+    parallel, so a large table is not read by one task. Column types are
+    fixed by the declared schema: text keys keep their leading zeros.
+    """
+    use_utc(spark)
+    schema = TABLES[name]
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    reader = spark.read.option("customSchema", custom)
+    if partition_column is not None:
+        return reader.jdbc(url, name, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions, properties=properties
+                           ).select(*schema.fieldNames())
+    return reader.jdbc(url, name, properties=properties).select(*schema.fieldNames())
+
+
+def write_database_table(df: DataFrame, url: str, name: str, properties: dict[str, str],
+                         mode: str = "append", batch_size: int = 10_000) -> None:
+    """Write a staged result to a database table over JDBC in batched inserts."""
+    (df.write.mode(mode).option("batchsize", batch_size)
+     .jdbc(url, name, properties=properties))
