@@ -27,11 +27,6 @@ def money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
-def zero_sum(c: Column) -> Column:
-    """A sum that is 0, never NULL, over no rows or only NULL amounts."""
-    return money(F.coalesce(F.sum(c), F.lit(0)))
-
-
 def hhmmss(c: Column) -> Column:
     """Time of day on a 24-hour clock, as the tills print it."""
     return F.date_format(c, "HH:mm:ss")

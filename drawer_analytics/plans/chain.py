@@ -13,7 +13,7 @@ from .. import K
 from ..operators.aggregates import CASH, CREDIT, DEBIT, money
 from ..operators.conform import actions, payouts, tenders
 from ..sources.schemas import MONEY
-from .summary import average, drawer_summary
+from .summary import average
 
 # Drawer measures a store-day adds up.
 STORE_DAY_SUMS = (
@@ -102,9 +102,3 @@ def top_refund_operators(action_log: DataFrame, n: int = 5) -> DataFrame:
             .withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= n)
             .select("store", "rank", "emp", "refund_count", "refund_total"))
-
-
-def chain_summary(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
-                  action_log: DataFrame) -> DataFrame:
-    """Standard drawer summary, the input of every chain view."""
-    return drawer_summary(inv_pay, invoice, pay_out, action_log)

@@ -365,11 +365,11 @@ def merge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     part is added (NULL where the till has no reading).
     """
     left = _documents(spark, data_dir)
-    register = jobs_register_right(spark, data_dir)
+    register = register_patch(spark, data_dir)
     return documents.merge_documents(left, register)
 
 
-def jobs_register_right(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = drawer_summary_register(spark, data_dir)
     return reg.select(
         *K,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from drawer_analytics.plans import jobs, refresh
-from drawer_analytics.sources.tables import read_facts
+from drawer_analytics.sources.tables import read_facts, read_store
 
 
 def _plan(df) -> str:
@@ -34,3 +34,9 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_summary_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.drawer_summary(spark, small_dir))
     assert "loaded_at" not in plan and "reason" not in plan and "act_time" not in plan
+
+
+def test_one_store_source_reads_only_that_store(spark, small_dir):
+    df = read_store(spark, small_dir, "NE0001")
+    assert 'EqualTo(store,NE0001)' in _plan(df)
+    assert {r["store"] for r in df.select("store").distinct().collect()} == {"NE0001"}
