@@ -10,6 +10,7 @@ rows since the last run, so that only they are rebuilt.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def _restrict(df: DataFrame, dt: str, days: DataFrame) -> DataFrame:
 def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFrame,
                        pay_out: DataFrame, action_log: DataFrame, system_parm: DataFrame,
                        root: str, store_days: DataFrame | None = None,
-                       whole_tables: bool = False) -> DataFrame:
+                       whole_tables: bool = False, parallel_writes: int = 4) -> DataFrame:
     """Rebuild the staged tables for ``store_days`` (default: every store-day
     of the facts) and replace exactly those partitions under ``root``.
 
@@ -119,8 +120,8 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         facts = tuple(_restrict(df, FACT_KEYS[n][1], days) for n, df in zip(FACT_TABLES, facts))
     frames = staged_frames(*facts, system_parm)
     header_days = system_parm.select("store").distinct().withColumn("dt", F.lit(None).cast("date"))
-    results = []
-    for name in STAGED_TABLES:
+
+    def rebuild(name: str) -> DataFrame:
         df = frames[name]
         covered = header_days if name == "header_params" else days
         path = f"{root.rstrip('/')}/{name}"
@@ -129,9 +130,14 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         else:
             staging.replace_store_days(spark, df, path, covered)
         stored = staging.read_staged(spark, path, df.schema)
-        results.append(stored.join(covered, staging.same_store_day(stored, covered), "left_semi")
-                       .groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("staged_table"), "store", "dt", "rows"))
+        return (stored.join(covered, staging.same_store_day(stored, covered), "left_semi")
+                .groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("staged_table"), "store", "dt", "rows"))
+
+    # The staged tables are independent: their writes run as concurrent
+    # Spark jobs, sharing the cluster rather than waiting on each other.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        results = list(pool.map(rebuild, STAGED_TABLES))
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)
