@@ -35,21 +35,20 @@ def business_dates(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def ingest_facts(facts: dict[str, DataFrame], root: str, files_per_day: int = 4) -> DataFrame:
+def ingest_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the conformed fact store; return rows read and kept per store-day.
 
     Each fact keeps its declared columns, the business date becoming the
-    ``dt`` partition. Copies are removed by ``dropDuplicates`` on rows that
-    are first hash-partitioned by store, date and a hash of the whole row:
-    the de-duplication reuses that partitioning, so the only shuffle is the
-    one that also lays out the files, and a large store-day is spread over
-    ``files_per_day`` tasks. Re-loading replaces the loaded store-days only.
+    ``dt`` partition. Copies are removed by ``distinct``, which shuffles on
+    a hash of the whole row and so spreads evenly whatever the store; the
+    write then rebalances by store-day (``staging.clustered``), splitting a
+    large store's day over several tasks. Re-loading replaces the loaded
+    store-days only.
     """
     counts = []
     for name, df in business_dates(facts).items():
         path = f"{root.rstrip('/')}/{name}"
-        kept = staging.clustered(df, files_per_day).dropDuplicates()
-        staging.write_store_days_clustered(kept, path)
+        staging.write_store_days(df.distinct(), path)
         spark = df.sparkSession
         stored = staging.read_staged(spark, path, df.schema)
         read = df.groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_read"))

@@ -31,23 +31,20 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def clustered(df: DataFrame, files_per_day: int = 1) -> DataFrame:
-    """Rows clustered by store-day, each store-day spread over at most
-    ``files_per_day`` tasks by a hash of the whole row, so a large store's
-    day is written by several tasks while copies of a row stay together."""
-    if files_per_day <= 1:
-        return df.repartition(*PARTITION_COLUMNS)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-    return df.repartition(*PARTITION_COLUMNS, salt)
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows laid out for a write partitioned by store-day.
 
+    The ``rebalance`` hint shuffles by store and date and lets adaptive
+    execution split a store-day that is too large for one task (one store
+    can hold a large share of all rows) and merge small ones, so files come
+    out near the advisory size whatever the skew.
+    """
+    return df.hint("rebalance", *PARTITION_COLUMNS)
 
-def write_store_days(df: DataFrame, path: str, files_per_day: int = 1) -> None:
-    """Replace the store-days present in ``df``; keep every other store-day.
 
-    Rows are clustered by store-day before the write, so each store-day is
-    written by few tasks and lands in few files.
-    """
-    write_store_days_clustered(clustered(df, files_per_day), path)
+def write_store_days(df: DataFrame, path: str) -> None:
+    """Replace the store-days present in ``df``; keep every other store-day."""
+    write_store_days_clustered(clustered(df), path)
 
 
 def write_store_days_clustered(df: DataFrame, path: str) -> None:
@@ -60,15 +57,14 @@ def write_store_days_clustered(df: DataFrame, path: str) -> None:
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the whole staged table with ``df``."""
-    (df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
+    (clustered(df).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a staged table without touching what it holds."""
-    df.repartition(*PARTITION_COLUMNS).write.mode("append").partitionBy(
-        *PARTITION_COLUMNS).parquet(path)
+    clustered(df).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def same_store_day(a: DataFrame, b: DataFrame):

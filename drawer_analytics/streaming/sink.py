@@ -25,7 +25,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Dynamic overwrite of the partitions present in ``df``."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 

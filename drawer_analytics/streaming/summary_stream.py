@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ..plans.summary import SUMMARY_COLUMNS, drawer_summary
 from ..sources.schemas import FACT_KEYS, FACT_TABLES, TABLES
-from ..sources.staging import read_staged, write_store_days_clustered
+from ..sources.staging import read_staged, write_store_days
 from .sink import replace_partitions
 
 
@@ -99,10 +99,8 @@ class SummaryBatch:
             for name, rows in new.items():
                 stored = _stored_fact(spark, self.facts_root, name)
                 fact_days = rows.select("store", "dt").distinct()
-                combined = (_prune(stored, fact_days, stores, dates).unionByName(rows)
-                            .dropDuplicates().repartition("store", "dt"))
-                combined = combined.checkpoint(eager=True)
-                write_store_days_clustered(combined, f"{self.facts_root}/{name}")
+                combined = _prune(stored, fact_days, stores, dates).unionByName(rows).distinct()
+                write_store_days(combined.checkpoint(eager=True), f"{self.facts_root}/{name}")
             for name in FACT_TABLES:
                 dt = FACT_KEYS[name][1]
                 stored = _stored_fact(spark, self.facts_root, name)
