@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from drawer_analytics.plans import refresh
+from drawer_analytics.operators import aggregates as agg
+from drawer_analytics.plans import jobs, refresh
 from drawer_analytics.sources import staging
 from drawer_analytics.sources.tables import read_facts, read_table
 
@@ -75,3 +76,17 @@ def test_late_rows_name_exactly_the_store_days_loaded_since(spark, small_dir):
         days |= {(r[0], r[1]) for r in f.where(F.col("loaded_at") >= F.lit(since))
                  .select("store", dcol).distinct().collect()}
     assert {(r["store"], r["dt"]) for r in late.collect()} == days
+
+
+def test_delimited_export_has_one_header_per_file_and_values_as_stored(spark, odd_dir):
+    out = _root(spark)
+    lines = jobs.delimited_export(spark, odd_dir, out=out)
+    header = "\t".join(jobs.DELIMITED_COLUMNS)
+    files = spark.read.text(out).withColumn("f", F.input_file_name())
+    per_file = files.groupBy("f").agg(F.sum((F.col("value") == header).cast("int")).alias("h"),
+                                      F.first("value").alias("first"))
+    assert all(r["h"] == 1 and r["first"] == header for r in per_file.collect())
+    staged = agg.payments_by_method(read_table(spark, odd_dir, "inv_pay"))
+    expected = staged.select(F.concat_ws("\t", *[
+        F.coalesce(F.col(c).cast("string"), F.lit("")) for c in jobs.DELIMITED_COLUMNS]))
+    assert rows_of(lines) == rows_of(expected)
