@@ -9,11 +9,13 @@ A document is one row per drawer::
               lines: array of (pos, kind, label, amount)),
     operators array of (emp, lines: array of (pos, kind, label, amount))
 
-Each part is aggregated to drawer grain on its own (the summary by
-``drawer_totals``, sections and operator lines by one ``groupBy`` over their
-few rows per drawer) and the parts are joined on the drawer key, so no join
-can multiply amounts and every join input is already hash-partitioned on
-the key. The header is joined by store; Spark broadcasts it when its
+Each fact runs through one linear pipeline to drawer grain: tender and
+payout lines through one grouping-set aggregate that yields both the
+sections and the drawer sums (``tender_part``), action lines through the
+operator matrix (``operator_part``), invoices through their statistics
+(``invoice_part``). Every fact is de-duplicated and shuffled once, and the
+parts meet in full outer joins on the drawer key, so no join can multiply
+amounts. The header is joined by store; Spark broadcasts it when its
 statistics show it small.
 """
 
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -35,51 +37,135 @@ from pyspark.sql.types import (
 from .. import K
 from ..functions.text import format_money
 from ..operators import pivots, rollups
-from ..operators.aggregates import drawer_totals
+from ..operators.aggregates import (
+    ACTION_KINDS,
+    CASH,
+    COUPON,
+    CREDIT,
+    DEBIT,
+    first_employee,
+    money,
+)
+from ..operators.conform import invoices, payouts, tenders
+from ..sources.schemas import MONEY
 from .profiles import STANDARD, Profile
 from .summary import SUMMARY_COLUMNS, measures
 
 
-def payment_part(inv_pay: DataFrame, pay_out: DataFrame,
-                 profile: Profile = STANDARD) -> DataFrame:
-    """``store, dt, ws, payments``: shown sections in print order with their lines."""
-    sections = rollups.cashier_sections(inv_pay, pay_out).withColumn(
-        "lines", rollups.tender_line_array(profile))
-    shown = rollups.payment_sections_of(sections, profile)
-    section = F.struct("section_pos", "is_total", "emp", "label", "total", "lines")
-    return (shown.groupBy(*K)
-            .agg(F.array_sort(F.collect_list(section)).alias("payments")))
+SUMS = ("total", "cash", "debit", "credit", "coupon", "discount", "line_amt", "pay_total")
+COUNTS = ("n_pay", "n_pout", "n_debit", "n_credit")
+
+
+def _tender_rows(inv_pay: DataFrame, pay_out: DataFrame) -> DataFrame:
+    m = F.col("method")
+    amount = F.col("pay_amt")
+    pay = tenders(inv_pay).select(
+        *K, "emp", F.lit(1).alias("is_pay"), amount.alias("total"),
+        F.when(m == CASH, amount).alias("cash"), F.when(m == DEBIT, amount).alias("debit"),
+        F.when(m == CREDIT, amount).alias("credit"), F.when(m == COUPON, amount).alias("coupon"),
+        F.col("payment_discount").alias("discount"),
+        F.when(m == DEBIT, F.lit(1)).alias("is_debit"),
+        F.when(m == CREDIT, F.lit(1)).alias("is_credit"))
+    pout = payouts(pay_out).select(*K, "emp", F.lit(1).alias("is_pout"), "line_amt", "pay_total")
+    return pay.unionByName(pout, allowMissingColumns=True)
+
+
+def tender_part(inv_pay: DataFrame, pay_out: DataFrame, profile: Profile = STANDARD) -> DataFrame:
+    """Per drawer with tender or payout lines: ``payments`` and the raw drawer sums.
+
+    One aggregation with two grouping sets gives every cashier section and
+    the all-cashiers section, whose sums are also the drawer's tender and
+    payout totals. Section numbering runs over these few rows per drawer,
+    and one more ``groupBy`` on the same key collects the shown sections and
+    picks the drawer sums, so the tender lines are shuffled once.
+    """
+    zero = F.lit(0).cast(MONEY)
+    sec = (_tender_rows(inv_pay, pay_out)
+           .groupingSets([[*K, "emp"], list(K)], *K, "emp")
+           .agg(F.count("is_pay").alias("n_pay"), F.count("is_pout").alias("n_pout"),
+                F.count("is_debit").alias("n_debit"), F.count("is_credit").alias("n_credit"),
+                *[money(F.sum(c)).alias(c) for c in SUMS],
+                (F.grouping("emp") == 1).alias("is_total")))
+    sections = sec.select(
+        "*",
+        F.coalesce(F.col("cash"), zero).alias("s_cash"),
+        F.coalesce(F.col("debit"), zero).alias("s_debit"),
+        F.coalesce(F.col("credit"), zero).alias("s_credit"),
+        F.coalesce(F.col("line_amt"), zero).alias("payout"),
+        (F.col("n_pay") > 0).alias("has_payments"), (F.col("n_pout") > 0).alias("has_payout"),
+        (F.col("n_debit") > 0).alias("has_debit"), (F.col("n_credit") > 0).alias("has_credit"))
+    view = sections.select(*K, "is_total", "emp", F.col("s_cash").alias("cash"),
+                           F.col("s_debit").alias("debit"), F.col("s_credit").alias("credit"),
+                           "payout", "has_payments", "has_payout", "has_debit", "has_credit",
+                           *[F.col(c).alias(f"raw_{c}") for c in SUMS + COUNTS])
+    drawer = Window.partitionBy(*K)
+    order = Window.partitionBy(*K).orderBy(F.col("is_total").asc(), F.col("emp").asc_nulls_first())
+    n_cashiers = F.count(F.when(~F.col("is_total"), 1)).over(drawer)
+    shown = ~F.col("is_total") | (n_cashiers >= profile.all_cashiers_min)
+    numbered = view.select(
+        "*", shown.alias("shown"), F.row_number().over(order).cast("int").alias("section_pos"),
+        rollups.section_label(profile).alias("label"), rollups.section_total().alias("s_total"),
+        rollups.tender_line_array(profile).alias("lines"))
+    section = F.struct("section_pos", "is_total", "emp", "label",
+                       F.col("s_total").alias("total"), "lines")
+    total_row = F.col("is_total")
+    return numbered.groupBy(*K).agg(
+        F.array_sort(F.collect_list(F.when(F.col("shown"), section))).alias("payments"),
+        *[F.max(F.when(total_row, F.col(f"raw_{c}"))).alias(c) for c in SUMS + COUNTS])
 
 
 def operator_part(action_log: DataFrame) -> DataFrame:
-    """``store, dt, ws, operators``: each operator's eight lines, by operator."""
-    ops = rollups.action_matrix(action_log).select(
-        *K, F.struct(F.col("emp").isNull().alias("_null_last"), "emp",
-                     rollups.action_line_array().alias("lines")).alias("op"))
-    ordered = F.array_sort(F.collect_list("op"))
-    return (ops.groupBy(*K)
-            .agg(F.transform(ordered, lambda o: o.dropFields("_null_last")).alias("operators")))
+    """Per drawer with actions: ``operators`` (eight lines each, by operator)
+    and the drawer's count and amount of each action kind."""
+    matrix = rollups.action_matrix(action_log)
+    op = F.struct(F.col("emp").isNull().alias("_null_last"), "emp",
+                  rollups.action_line_array().alias("lines"))
+    ordered = F.array_sort(F.collect_list(op))
+    return matrix.groupBy(*K).agg(
+        F.transform(ordered, lambda o: o.dropFields("_null_last")).alias("operators"),
+        *[F.sum(items).alias(f"{kind}_count")
+          for (kind, _), (items, _amt) in zip(ACTION_KINDS, rollups.ACTION_COLUMNS)],
+        *[money(F.sum(amt)).alias(f"{kind}_amount")
+          for (kind, _), (_items, amt) in zip(ACTION_KINDS, rollups.ACTION_COLUMNS)])
+
+
+def invoice_part(invoice: DataFrame) -> DataFrame:
+    """Per drawer with invoices: count, first time, taxes and the opener."""
+    stats = invoices(invoice).groupBy(*K).agg(
+        F.count(F.lit(1)).alias("n_inv"), F.min("invoice_time").alias("first_time"),
+        money(F.sum("tax1")).alias("tax1"), money(F.sum("tax2")).alias("tax2"))
+    return stats.join(first_employee(invoice).drop("first_time"), list(K), "left")
 
 
 def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
                     action_log: DataFrame, system_parm: DataFrame,
                     profile: Profile = STANDARD) -> DataFrame:
-    """One nested report record per drawer seen in any fact."""
-    summary = measures(drawer_totals(inv_pay, invoice, pay_out, action_log), profile)
+    """One nested report record per drawer seen in any fact.
+
+    The three drawer-grain parts are each hash-partitioned on the drawer
+    key by their own last aggregation, so their full outer joins need no
+    further shuffle of fact rows.
+    """
+    parts = (tender_part(inv_pay, pay_out, profile)
+             .join(operator_part(action_log), list(K), "full")
+             .join(invoice_part(invoice), list(K), "full"))
+    zero_counts = ["n_pay", "n_pout", "n_debit", "n_credit", "n_inv"] + [
+        f"{k}_count" for k, _ in ACTION_KINDS]
+    for c in zero_counts:
+        parts = parts.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+    summary = measures(parts, profile, keep=("payments", "operators"))
     header = pivots.store_header(system_parm, profile).select(
         "store", F.struct(*pivots.HEADER_NAMES).alias("header"))
-    doc = (summary.select(*K, F.struct(*SUMMARY_COLUMNS[3:]).alias("measures"))
-           .join(payment_part(inv_pay, pay_out, profile), list(K), "left")
-           .join(operator_part(action_log), list(K), "left")
+    doc = (summary.select(*K, "payments", "operators",
+                          F.struct(*SUMMARY_COLUMNS[3:]).alias("measures"))
            .join(header, "store", "left"))
-    empty = F.array()
     return doc.select(
         *K,
         F.coalesce("header", F.struct(*[F.lit(None).cast("string").alias(n)
                                         for n in pivots.HEADER_NAMES])).alias("header"),
         "measures",
-        F.coalesce("payments", empty.cast(doc.schema["payments"].dataType)).alias("payments"),
-        F.coalesce("operators", empty.cast(doc.schema["operators"].dataType)).alias("operators"),
+        F.coalesce("payments", F.array().cast(doc.schema["payments"].dataType)).alias("payments"),
+        F.coalesce("operators", F.array().cast(doc.schema["operators"].dataType)).alias("operators"),
     )
 
 

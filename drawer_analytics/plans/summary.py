@@ -40,8 +40,12 @@ def average(amount: Column, count: Column) -> Column:
     return money(F.round(F.try_divide(amount, count), 2))
 
 
-def measures(totals: DataFrame, profile: Profile = STANDARD) -> DataFrame:
-    """Apply a profile's rules to ``drawer_totals``; one row per drawer."""
+def measures(totals: DataFrame, profile: Profile = STANDARD,
+             keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply a profile's rules to ``drawer_totals``; one row per drawer.
+
+    ``keep`` names further columns of ``totals`` to carry along.
+    """
     cash, debit, credit = zero("cash"), zero("debit"), zero("credit")
     all_paid = zero("total")
     coupon = zero("coupon")
@@ -80,7 +84,7 @@ def measures(totals: DataFrame, profile: Profile = STANDARD) -> DataFrame:
         cols[f"{kind}_count"] = F.col(f"{kind}_count")
         amount = refund if kind == "refund" and profile.negate_refund_total else None
         cols[f"{kind}_amount"] = money(-amount if amount is not None else zero(f"{kind}_amount"))
-    return totals.select(*K, *[c.alias(n) for n, c in cols.items()])
+    return totals.select(*K, *keep, *[c.alias(n) for n, c in cols.items()])
 
 
 def drawer_summary(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,

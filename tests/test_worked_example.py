@@ -49,7 +49,7 @@ def test_worked_drawer_measures(spark, profile):
 
 def test_worked_payment_sections_print_as_expected(spark):
     inv_pay, _, pay_out, _ = worked.facts(spark)
-    part = documents.payment_part(inv_pay, pay_out)
+    part = documents.tender_part(inv_pay, pay_out).select("store", "dt", "ws", "payments")
     doc = part.select(F.struct("payments").alias("d"))
     formatted = documents.format_document(part).first()["payments"]
     text = []
