@@ -71,15 +71,19 @@ def plain_lines(doc: str = "doc", profile: Profile = STANDARD, width: int = 30)
     m = F.col(f"{doc}.measures")
     payments = F.col(f"{doc}.payments")
     operators = F.col(f"{doc}.operators")
+    # Each tender line is followed by a blank line, as the printer layout
+    # leaves one; each operator block ends with one.
     section = lambda s: F.flatten(F.array(
         F.array(F.lit(""), F.concat(F.lit(" "), _s(s["label"]))),
-        F.transform(s["lines"], lambda ln: _row(ln["label"], _line_value(ln, profile), width)),
+        F.flatten(F.transform(s["lines"], lambda ln: F.array(
+            _row(ln["label"], _line_value(ln, profile), width), F.lit("")))),
         F.array(F.lit(SECTION_RULE), _row("Total", s["total"], width)),
     ))
     operator = lambda o: F.flatten(F.array(
         F.array(F.concat(F.lit("Operator : "), _s(o["emp"]))),
         F.transform(o["lines"], lambda ln: F.concat(F.lit("  "),
                                                     _row(ln["label"], ln["amount"], width))),
+        F.array(F.lit("")),
     ))
     return _lines(
         *_header_block(doc, STARS_PLAIN, centred=True),
