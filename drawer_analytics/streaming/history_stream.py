@@ -1,94 +1,87 @@
 """Each request's status history kept current while events stream in.
 
-Events are read as a file stream and grouped by request id into
-``applyInPandasWithState``: the state of a request is its distinct events
-(``seq`` to time, status and message), a handful per request, so a copy or
-a late, out-of-order event updates it exactly. After every batch the
-requests it touched are emitted with their complete history and upserted
-by id into the result table. State and progress live in the stream
-checkpoint, so a restart loses nothing and counts nothing twice.
+Events are read as a file stream. Each micro-batch:
+
+1. removes copies within the batch with ``distinct`` (combined map-side,
+   so even a flood of copies of one event reaches a reducer once per map
+   task);
+2. merges the batch into the event store, a table of distinct events
+   bucketed by ranges of the request id: the touched buckets are rewritten
+   as their stored events plus the new ones, de-duplicated, so a copy or a
+   late event arriving in a later batch counts once;
+3. recomputes the history of the requests the batch touched from the event
+   store with the same aggregation as the batch job, and upserts it by id.
+
+Every step is a function of the stored tables and the batch, so a batch run
+again after a failure leaves the same tables; progress lives in the stream
+checkpoint, so a restart loses nothing and counts nothing twice. Work per
+batch grows with the requests it touches, not with the history.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-from ..plans.requests import COMPLETED, CRLF, RUNNING
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ..plans.requests import history_aggs
 from ..sources.schemas import QUEUE_EVENTS
-from .sink import read_keyed, upsert_by_key
-
-HISTORY = StructType([
-    StructField("id", LongType()), StructField("status", StringType()),
-    StructField("run_at", TimestampType()), StructField("completed_at", TimestampType()),
-    StructField("log", StringType()), StructField("events", LongType()),
-])
-STATE = StructType([StructField("events_json", StringType())])
-
-
-def _history(request_id: int, events: dict[str, list]) -> dict:
-    """History of one request from its distinct events ``{seq: [ts_ns, status, message]}``."""
-    ordered = sorted(((int(s), v) for s, v in events.items()), key=lambda x: x[0])
-    first = {}
-    for _, (ts, status, _msg) in ordered:
-        if status in (RUNNING, COMPLETED) and (status not in first or ts < first[status]):
-            first[status] = ts
-    messages = [m for _, (_ts, _st, m) in ordered if m is not None]
-    stamp = (lambda ns: pd.Timestamp(ns) if ns is not None else None)
-    return {
-        "id": request_id,
-        "status": ordered[-1][1][1],
-        "run_at": stamp(first.get(RUNNING)),
-        "completed_at": stamp(first.get(COMPLETED)),
-        "log": CRLF.join(messages) if messages else None,
-        "events": len(ordered),
-    }
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        ts = pdf["ts"].astype("int64")
-        for seq, t, status, message in zip(pdf["seq"], ts, pdf["status"], pdf["message"]):
-            events[str(int(seq))] = [int(t), status, None if pd.isna(message) else message]
-    state.update((json.dumps(events),))
-    yield pd.DataFrame([_history(int(key[0]), events)])
-
-
-def history_stream(spark: SparkSession, landing: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(QUEUE_EVENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(landing).select("request_id", "seq", "ts", "status", "message")
-    return events.groupBy("request_id").applyInPandasWithState(
-        _update, outputStructType=HISTORY, stateStructType=STATE,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+from ..sources.staging import read_staged
+from .sink import read_keyed, replace_partitions, upsert_by_key
+
+EVENT_COLUMNS = ("request_id", "seq", "ts", "status", "message")
+BUCKET_WIDTH = 100_000
+_EVENT_STORE = StructType([f for f in QUEUE_EVENTS.fields if f.name in EVENT_COLUMNS]
+                          + [StructField("_bucket", LongType())])
+
+
+def _bucket(c: str = "request_id"):
+    return F.floor(F.col(c) / F.lit(BUCKET_WIDTH)).cast("bigint")
+
+
+class HistoryBatch:
+    """The ``foreachBatch`` function of the history stream."""
+
+    def __init__(self, root: str):
+        root = root.rstrip("/")
+        self.events_path = f"{root}/events"
+        self.history_path = f"{root}/history"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(*EVENT_COLUMNS).distinct().withColumn("_bucket", _bucket()).persist()
+        try:
+            touched = new.select("_bucket").distinct()
+            stored = read_staged(spark, self.events_path, _EVENT_STORE)
+            merged = (stored.join(touched, "_bucket", "left_semi").unionByName(new)
+                      .distinct().checkpoint(eager=True))
+            replace_partitions(merged, self.events_path, ["_bucket"])
+            ids = new.select("request_id").distinct()
+            events = merged.join(ids, "request_id", "left_semi")
+            history = events.groupBy(F.col("request_id").alias("id")).agg(*history_aggs())
+            upsert_by_key(history, self.history_path, "id", BUCKET_WIDTH)
+        finally:
+            new.unpersist()
 
 
 def start_history_stream(spark: SparkSession, landing: str, root: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream (available-now); result and checkpoint under ``root``."""
+    """Start the stream (available-now); tables and checkpoint under ``root``."""
     root = root.rstrip("/")
-    out = f"{root}/history"
-    return (history_stream(spark, landing, max_files_per_trigger).writeStream
-            .outputMode("update")
-            .foreachBatch(lambda df, _id: upsert_by_key(df, out, "id"))
+    reader = spark.readStream.schema(QUEUE_EVENTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(landing).writeStream
+            .foreachBatch(HistoryBatch(root))
             .option("checkpointLocation", f"{root}/_stream_checkpoint")
             .trigger(availableNow=True).start())
 
 
+def history_schema(spark: SparkSession) -> StructType:
+    empty = spark.createDataFrame([], QUEUE_EVENTS).select(*EVENT_COLUMNS)
+    return empty.groupBy(F.col("request_id").alias("id")).agg(*history_aggs()).schema
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    return read_keyed(spark, f"{root.rstrip('/')}/history", HISTORY)
+    return read_keyed(spark, f"{root.rstrip('/')}/history", history_schema(spark))
