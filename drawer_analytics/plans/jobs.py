@@ -323,12 +323,13 @@ def request_drawer_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     queue = read_table(spark, data_dir, "report_queue")
     wanted = (requests.requested_drawers(queue).where(F.col("status") == requests.WAITING)
               .select("store", F.col("day").alias("dt"), "ws").distinct())
+    bounds = requests.drawer_bounds(wanted)
     cut = requests.restrict_to_drawers
     measures = summary.drawer_summary(
-        cut(inv_pay, "pay_date", "workstation_id", wanted),
-        cut(invoice, "date_sent", "ship_dest", wanted),
-        cut(pay_out, "pay_date", "wsid", wanted),
-        cut(action_log, "act_date", "ws", wanted))
+        cut(inv_pay, "pay_date", "workstation_id", wanted, bounds),
+        cut(invoice, "date_sent", "ship_dest", wanted, bounds),
+        cut(pay_out, "pay_date", "wsid", wanted, bounds),
+        cut(action_log, "act_date", "ws", wanted, bounds))
     return requests.request_drawer_summaries(measures, queue)
 
 
@@ -338,11 +339,12 @@ def _documents(spark: SparkSession, data_dir: str, drawers: DataFrame | None = N
                profile=summary.STANDARD) -> DataFrame:
     inv_pay, invoice, pay_out, action_log = _facts(spark, data_dir)
     if drawers is not None:
+        bounds = requests.drawer_bounds(drawers)
         cut = requests.restrict_to_drawers
-        inv_pay = cut(inv_pay, "pay_date", "workstation_id", drawers)
-        invoice = cut(invoice, "date_sent", "ship_dest", drawers)
-        pay_out = cut(pay_out, "pay_date", "wsid", drawers)
-        action_log = cut(action_log, "act_date", "ws", drawers)
+        inv_pay = cut(inv_pay, "pay_date", "workstation_id", drawers, bounds)
+        invoice = cut(invoice, "date_sent", "ship_dest", drawers, bounds)
+        pay_out = cut(pay_out, "pay_date", "wsid", drawers, bounds)
+        action_log = cut(action_log, "act_date", "ws", drawers, bounds)
     system_parm = read_table(spark, data_dir, "system_parm")
     return documents.report_document(inv_pay, invoice, pay_out, action_log, system_parm, profile)
 

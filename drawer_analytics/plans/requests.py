@@ -135,8 +135,29 @@ def drawer_slice(inv_pay: DataFrame, report_queue: DataFrame) -> DataFrame:
     return lines.join(wanted, list(K), "left_semi")
 
 
-def restrict_to_drawers(fact: DataFrame, dt: str, ws: str, drawers: DataFrame) -> DataFrame:
-    """Rows of ``fact`` whose drawer is in ``drawers`` (columns store, dt, ws)."""
+def drawer_bounds(drawers: DataFrame) -> tuple[list, list]:
+    """The stores and dates that ``drawers`` name.
+
+    Both lists are bounded by the number of stores and of business days,
+    whatever the number of drawers or requests.
+    """
+    row = drawers.agg(F.collect_set("store").alias("s"), F.collect_set("dt").alias("d")).first()
+    return list(row["s"]), list(row["d"])
+
+
+def restrict_to_drawers(fact: DataFrame, dt: str, ws: str, drawers: DataFrame,
+                        bounds: tuple[list, list] | None = None) -> DataFrame:
+    """Rows of ``fact`` whose drawer is in ``drawers`` (columns store, dt, ws).
+
+    ``bounds`` (from ``drawer_bounds``) adds ``store IN (...)`` and
+    ``dt IN (...)`` filters that reach the Parquet scan, so files and row
+    groups of other stores and days are skipped (whole partitions when the
+    facts are partitioned by store and date); the left-semi join then keeps
+    exactly the named drawers.
+    """
+    if bounds is not None:
+        stores, dates = bounds
+        fact = fact.where(F.col("store").isin(stores) & F.col(dt).isin(dates))
     keys = drawers.select(F.col("store").alias("_s"), F.col("dt").alias("_d"),
                           F.col("ws").alias("_w"))
     cond = ((fact["store"] == keys["_s"]) & (fact[dt] == keys["_d"])
