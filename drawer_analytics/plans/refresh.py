@@ -90,7 +90,9 @@ def staged_frames(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
     }
 
 
-def _restrict(df: DataFrame, dt: str, days: DataFrame) -> DataFrame:
+def _restrict(df: DataFrame, dt: str, days: DataFrame, stores: list, dates: list) -> DataFrame:
+    """Rows of ``df`` on ``days``; the IN lists reach the scan and prune it."""
+    df = df.where(F.col("store").isin(stores) & F.col(dt).isin(dates))
     keys = days.select(F.col("store").alias("_s"), F.col("dt").alias("_d"))
     return df.join(keys, (df["store"] == keys["_s"]) & (df[dt] == keys["_d"]), "left_semi")
 
@@ -116,7 +118,11 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         days = fact_store_days(*facts)
     else:
         days = store_days.select("store", "dt").distinct()
-        facts = tuple(_restrict(df, FACT_KEYS[n][1], days) for n, df in zip(FACT_TABLES, facts))
+        # The refreshed stores and dates: bounded by stores and business days.
+        bounds = days.agg(F.collect_set("store").alias("s"), F.collect_set("dt").alias("d")).first()
+        stores, dates = list(bounds["s"]), list(bounds["d"])
+        facts = tuple(_restrict(df, FACT_KEYS[n][1], days, stores, dates)
+                      for n, df in zip(FACT_TABLES, facts))
     frames = staged_frames(*facts, system_parm)
     header_days = system_parm.select("store").distinct().withColumn("dt", F.lit(None).cast("date"))
 
