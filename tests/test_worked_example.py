@@ -178,3 +178,17 @@ def test_results_ignore_partitioning(spark, small_dir):
     base = rows_of(summary.drawer_summary(*facts))
     shuffled = [f.repartition(7, F.rand(seed=3)) for f in facts]
     assert rows_of(summary.drawer_summary(*shuffled)) == base
+
+
+def test_register_profile_prints_counts_as_money_but_not_the_invoice_count(spark):
+    register = PROFILES["register"]
+    doc = documents.report_document(*worked.facts(spark), worked.settings(spark, []),
+                                    profile=register)
+    row = documents.format_document(doc, register).first()
+    m = row["measures"]
+    assert m["num_txn"] == 4 and m["delete_count"] == "2.00"
+    assert m["refund_amount"] == "12.50" and m["payout"] == "34.55"
+    counts = [ln["amount"] for op in row["operators"] for ln in op["lines"] if ln["kind"] == "count"]
+    assert counts and all(c.endswith(".00") for c in counts)
+    assert [s["label"] for s in row["payments"]] == ["CASHER:   E1", "CASHER:   E2",
+                                                     "SUMMARY:      ALL"]
