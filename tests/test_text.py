@@ -58,3 +58,9 @@ def test_report_name_by_type_ignoring_case(spark):
     names = [r[0] for r in df.select(text.report_name(
         F.lit("NE0001"), F.to_date(F.lit("2026-11-05")), F.lit("03"), F.col("t"))).collect()]
     assert names == ["NE0001_2026_11_05_03.txt", "NE0001_2026_11_05_03.pdf", None, None]
+
+
+def test_parse_money_gives_null_for_numbers_too_large_for_an_amount(spark):
+    values = ["9" * 16, "9" * 40, "123456789012345.12345"]
+    got = _one(spark, values, "string", text.parse_money)
+    assert got == [None, None, Decimal("123456789012345.1235")]
