@@ -3,18 +3,19 @@
 The four fact folders are read as file streams (declared schemas) and
 unioned into one query. Each micro-batch:
 
-1. merges its rows into the conformed fact store: for every store-day it
-   touches, the stored rows and the new rows are combined and de-duplicated
-   (so a copy arriving in a later batch counts once) and those store-day
-   partitions are replaced;
-2. recomputes the drawer summary of exactly those store-days from the fact
-   store and replaces their partitions of the summary table.
-
-Both steps are functions of the stored state and the batch, so running a
-batch again after a failure leaves the same tables; progress is kept in the
-stream checkpoint, so a restart resumes without loss or double counting.
-Late rows simply touch an older store-day. The work per batch grows with
-the store-days it touches, not with the history.
+1. appends to the conformed fact store the batch's rows (copies within the
+   batch removed) whose row id the store does not hold yet for that
+   store-day, found by an anti-join on the row ids of the touched
+   store-days only; so a copy arriving in a later batch counts once and no
+   stored file is rewritten;
+2. recomputes the drawer summary of exactly the touched store-days from the
+   fact store and replaces their partitions of the summary table.
+
+A batch run again after a failure appends nothing new and recomputes the
+same summary, so it leaves the same tables; progress is kept in the stream
+checkpoint, so a restart resumes without loss or double counting. Late rows
+simply touch an older store-day. The work per batch grows with the
+store-days it touches, not with the history.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ..plans.summary import SUMMARY_COLUMNS, drawer_summary
 from ..sources.schemas import FACT_KEYS, FACT_TABLES, TABLES
-from ..sources.staging import read_staged, write_store_days
+from ..sources.staging import append_rows, read_staged
 from .sink import replace_partitions
 
 
@@ -97,10 +98,14 @@ class SummaryBatch:
             stores, dates = list(keys["s"]), list(keys["d"])
             merged = {}
             for name, rows in new.items():
+                row_id = FACT_KEYS[name][0]
                 stored = _stored_fact(spark, self.facts_root, name)
                 fact_days = rows.select("store", "dt").distinct()
-                combined = _prune(stored, fact_days, stores, dates).unionByName(rows).distinct()
-                write_store_days(combined.checkpoint(eager=True), f"{self.facts_root}/{name}")
+                # Only the row ids of the touched store-days are read to find
+                # rows not stored yet; those are appended, nothing is rewritten.
+                known = _prune(stored, fact_days, stores, dates).select("store", "dt", row_id)
+                fresh = rows.distinct().join(known, ["store", "dt", row_id], "left_anti")
+                append_rows(fresh.checkpoint(eager=True), f"{self.facts_root}/{name}")
             for name in FACT_TABLES:
                 dt = FACT_KEYS[name][1]
                 stored = _stored_fact(spark, self.facts_root, name)
