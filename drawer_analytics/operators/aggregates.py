@@ -183,9 +183,11 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)
-    for name, kind in _TOTALS_INPUT:
-        if name not in rows.columns:
-            rows = rows.withColumn(name, F.lit(None).cast(kind))
+    present = set(rows.columns)
+    missing = [F.lit(None).cast(kind).alias(name) for name, kind in _TOTALS_INPUT
+               if name not in present]
+    if missing:
+        rows = rows.select("*", *missing)
     totals = rows.groupBy(*K).agg(
         F.count("is_pay").alias("n_pay"),
         F.count("is_inv").alias("n_inv"),

@@ -157,10 +157,11 @@ def payment_sections_of(sections: DataFrame, profile: Profile = STANDARD) -> Dat
              .where(~F.col("is_total") | (F.col("n_cashiers") >= profile.all_cashiers_min))
              .drop("n_cashiers"))
     order = Window.partitionBy(*K).orderBy(F.col("is_total").asc(), F.col("emp").asc_nulls_first())
-    return (shown
-            .withColumn("section_pos", F.row_number().over(order).cast("int"))
-            .withColumn("label", section_label(profile))
-            .withColumn("total", section_total()))
+    return shown.withColumns({
+        "section_pos": F.row_number().over(order).cast("int"),
+        "label": section_label(profile),
+        "total": section_total(),
+    })
 
 
 def payment_sections(inv_pay: DataFrame, pay_out: DataFrame,

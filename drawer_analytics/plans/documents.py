@@ -151,8 +151,8 @@ def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
              .join(invoice_part(invoice), list(K), "full"))
     zero_counts = ["n_pay", "n_pout", "n_debit", "n_credit", "n_inv"] + [
         f"{k}_count" for k, _ in ACTION_KINDS]
-    for c in zero_counts:
-        parts = parts.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+    parts = parts.withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in zero_counts})
     summary = measures(parts, profile, keep=("payments", "operators"))
     header = pivots.store_header(system_parm, profile).select(
         "store", F.struct(*pivots.HEADER_NAMES).alias("header"))

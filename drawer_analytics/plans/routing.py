@@ -35,8 +35,9 @@ def route(report_queue: DataFrame, printable: DataFrame,
            .where(F.col("kind").isin("receipt", "report")))
     docs = printable.drop("print_by", "print_at")
     rows = (req.join(docs, list(K), "left")
-            .withColumn("print_by", F.col("req_by"))
-            .withColumn("print_at", F.coalesce(F.col("req_at"), F.lit(requests.SNAPSHOT_TIME))))
+            .withColumns({"print_by": F.col("req_by"),
+                          "print_at": F.coalesce(F.col("req_at"),
+                                                 F.lit(requests.SNAPSHOT_TIME))}))
     if layouts is not None:
         lay = layouts.select(F.upper(F.col("store")).alias("_ls"), F.lower("layout").alias("layout"))
         rows = rows.join(lay, F.upper(rows["store"]) == lay["_ls"], "left").drop("_ls")
