@@ -35,23 +35,34 @@ def business_dates(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def ingest_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
+def ingest_facts(facts: dict[str, DataFrame], root: str,
+                 rows_per_file: int = 2_000_000) -> DataFrame:
     """Write the conformed fact store; return rows read and kept per store-day.
 
     Each fact keeps its declared columns, the business date becoming the
-    ``dt`` partition. Copies are removed by ``distinct``, which shuffles on
-    a hash of the whole row and so spreads evenly whatever the store; the
-    write then rebalances by store-day (``staging.clustered``), splitting a
-    large store's day over several tasks. Re-loading replaces the loaded
-    store-days only.
+    ``dt`` partition. A first, column-pruned pass counts the rows of each
+    store-day; each store-day then gets ``ceil(rows / rows_per_file)``
+    salt values, so a store holding a large share of the rows is spread over
+    proportionally many tasks while a small store-day stays in one. The one
+    shuffle of the fact rows, on store, date and a salt drawn from a hash of
+    the row id, both lays out the files and brings copies of a row together,
+    so ``dropDuplicates`` runs on that partitioning without another shuffle.
+    Re-loading replaces the loaded store-days only.
     """
     counts = []
     for name, df in business_dates(facts).items():
         path = f"{root.rstrip('/')}/{name}"
-        staging.write_store_days(df.distinct(), path)
+        row_id = FACT_KEYS[name][0]
+        read = df.groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_read"))
+        salts = read.select("store", "dt", F.greatest(
+            F.lit(1), F.ceil(F.col("rows_read") / F.lit(rows_per_file))).cast("int").alias("_n"))
+        keyed = df.join(salts, ["store", "dt"]).withColumn(
+            "_salt", F.pmod(F.xxhash64(row_id), F.col("_n")))
+        kept = (keyed.repartition("store", "dt", "_salt").dropDuplicates()
+                .drop("_salt", "_n"))
+        staging.write_store_days_clustered(kept, path)
         spark = df.sparkSession
         stored = staging.read_staged(spark, path, df.schema)
-        read = df.groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_read"))
         written = (stored.join(read.select("store", "dt"), ["store", "dt"], "left_semi")
                    .groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_kept")))
         counts.append(read.join(written, ["store", "dt"], "left")
