@@ -90,3 +90,18 @@ def test_delimited_export_has_one_header_per_file_and_values_as_stored(spark, od
     expected = staged.select(F.concat_ws("\t", *[
         F.coalesce(F.col(c).cast("string"), F.lit("")) for c in jobs.DELIMITED_COLUMNS]))
     assert rows_of(lines) == rows_of(expected)
+
+
+def test_ingest_spreads_a_large_store_day_and_removes_copies(spark, odd_dir):
+    root = _root(spark)
+    inv_pay = read_table(spark, odd_dir, "inv_pay")
+    out = refresh.ingest_facts({"inv_pay": inv_pay}, root, rows_per_file=40)
+    counts = {(r["store"], r["dt"]): (r["rows_read"], r["rows_kept"]) for r in out.collect()}
+    (store, day), (read, kept) = max(counts.items(), key=lambda kv: kv[1][0])
+    assert read > 80
+    files = (spark.read.parquet(f"{root}/inv_pay")
+             .where((F.col("store") == store) & (F.col("dt") == day))
+             .select(F.input_file_name()).distinct().count())
+    assert files >= 2
+    distinct = inv_pay.where((F.col("store") == store) & (F.col("pay_date") == day)).distinct()
+    assert kept == distinct.count()
