@@ -95,8 +95,15 @@ def test_delimited_export_has_one_header_per_file_and_values_as_stored(spark, od
 def test_ingest_spreads_a_large_store_day_and_removes_copies(spark, odd_dir):
     root = _root(spark)
     inv_pay = read_table(spark, odd_dir, "inv_pay")
-    out = refresh.ingest_facts({"inv_pay": inv_pay}, root, rows_per_file=40)
-    counts = {(r["store"], r["dt"]): (r["rows_read"], r["rows_kept"]) for r in out.collect()}
+    # At this size adaptive execution would merge all shuffle partitions into
+    # one task; switched off here so the layout itself can be observed.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        out = refresh.ingest_facts({"inv_pay": inv_pay}, root, rows_per_file=40)
+        counts = {(r["store"], r["dt"]): (r["rows_read"], r["rows_kept"]) for r in out.collect()}
+    finally:
+        spark.conf.unset(key)
     (store, day), (read, kept) = max(counts.items(), key=lambda kv: kv[1][0])
     assert read > 80
     files = (spark.read.parquet(f"{root}/inv_pay")
