@@ -583,3 +583,7 @@ def method_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_delays(*_facts(spark, data_dir))
+
+
+def payout_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.payout_reasons(read_table(spark, data_dir, "pay_out"))

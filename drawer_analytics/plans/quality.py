@@ -45,3 +45,18 @@ def load_delays(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
         rows = rows.unionByName(p)
     return (rows.distinct().groupBy("fact", "store", "dt", "delay_days")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def payout_reasons(pay_out: DataFrame) -> DataFrame:
+    """Cash paid out per store and reason, the reason compared without case
+    or surrounding blanks (accents and dashes kept): vouchers, lines, total
+    paid and the first and last business day it was used. A missing reason
+    is a group of its own."""
+    reason = F.lower(F.trim(F.col("reason")))
+    return (pay_out.select("store", reason.alias("reason"), "voucher_no", "line_amt",
+                           "pay_date")
+            .groupBy("store", "reason")
+            .agg(F.count_distinct("voucher_no").alias("vouchers"),
+                 F.count(F.lit(1)).alias("lines"),
+                 money(F.coalesce(F.sum("line_amt"), F.lit(0))).alias("paid_out"),
+                 F.min("pay_date").alias("first_day"), F.max("pay_date").alias("last_day")))
