@@ -16,7 +16,8 @@ def method_variants(inv_pay: DataFrame) -> DataFrame:
     blanks (``CASH``, ``cash ``), per store, day and canonical method.
 
     The reports match methods exactly, so these amounts count in the total
-    payment but in no cash, debit, credit or coupon figure.
+    payment but in no cash, debit, credit or coupon figure. ``spellings``
+    lists the distinct spellings seen, sorted and joined by ``|``.
     """
     clean = F.initcap(F.trim(F.col("method")))
     lines = (tenders(inv_pay)
@@ -25,7 +26,7 @@ def method_variants(inv_pay: DataFrame) -> DataFrame:
     return (lines.groupBy("store", "dt", "canonical")
             .agg(F.count(F.lit(1)).alias("lines"),
                  money(F.coalesce(F.sum("pay_amt"), F.lit(0))).alias("pay_amt"),
-                 F.sort_array(F.collect_set("method")).alias("spellings")))
+                 F.array_join(F.sort_array(F.collect_set("method")), "|").alias("spellings")))
 
 
 def load_delays(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,

@@ -6,7 +6,7 @@ v AS (SELECT store, pay_date AS dt,
       FROM ip)
 SELECT store, dt, canonical, count(*) AS lines,
        CAST(coalesce(sum(pay_amt), 0) AS DECIMAL(19,4)) AS pay_amt,
-       list_sort(list_distinct(list(method))) AS spellings
+       array_to_string(list_sort(list_distinct(list(method))), '|') AS spellings
 FROM v
 WHERE canonical IN ('Cash', 'Debit', 'Credit', 'Coupon')
   AND method NOT IN ('Cash', 'Debit', 'Credit', 'Coupon')
