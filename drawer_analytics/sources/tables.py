@@ -39,6 +39,11 @@ def read_store(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     return rows.withColumn("store", F.lit(store))
 
 
+def jdbc_column_types(name: str) -> str:
+    """The declared column types of a table as a JDBC ``customSchema`` text."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in TABLES[name].fields)
+
+
 def read_database_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
                         partition_column: str | None = None, lower: int | None = None,
                         upper: int | None = None, partitions: int = 1) -> DataFrame:
@@ -51,8 +56,7 @@ def read_database_table(spark: SparkSession, url: str, name: str, properties: di
     """
     use_utc(spark)
     schema = TABLES[name]
-    custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    reader = spark.read.option("customSchema", custom)
+    reader = spark.read.option("customSchema", jdbc_column_types(name))
     if partition_column is not None:
         return reader.jdbc(url, name, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions, properties=properties

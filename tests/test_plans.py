@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from drawer_analytics.plans import jobs, refresh
-from drawer_analytics.sources.tables import read_facts, read_store
+from drawer_analytics.sources.tables import jdbc_column_types, read_facts, read_store
 
 
 def _plan(df) -> str:
@@ -40,3 +40,9 @@ def test_one_store_source_reads_only_that_store(spark, small_dir):
     df = read_store(spark, small_dir, "NE0001")
     assert 'EqualTo(store,NE0001)' in _plan(df)
     assert {r["store"] for r in df.select("store").distinct().collect()} == {"NE0001"}
+
+
+def test_database_reads_declare_text_keys_and_money():
+    types = jdbc_column_types("inv_pay")
+    assert "workstation_id STRING" in types and "emp_num STRING" in types
+    assert "pay_amt DECIMAL(19,4)" in types and "pay_date DATE" in types
