@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..plans.requests import history_aggs
+from ..session import use_utc
 from ..sources.schemas import QUEUE_EVENTS
 from ..sources.staging import read_staged
 from .sink import read_keyed, replace_partitions, upsert_by_key
@@ -68,6 +69,7 @@ class HistoryBatch:
 def start_history_stream(spark: SparkSession, landing: str, root: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream (available-now); tables and checkpoint under ``root``."""
+    use_utc(spark)
     root = root.rstrip("/")
     reader = spark.readStream.schema(QUEUE_EVENTS)
     if max_files_per_trigger:

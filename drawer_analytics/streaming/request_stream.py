@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..plans.requests import WAITING
+from ..session import use_utc
 from ..sources.schemas import REPORT_QUEUE
 from .sink import read_keyed, upsert_by_key
 
@@ -27,6 +28,7 @@ def start_request_stream(spark: SparkSession, landing: str, root: str, router: R
     """``router`` maps a static DataFrame of queue rows to routed outputs with
     a ``request_id`` column (``plans.jobs.route_queue`` binds it to a table
     folder)."""
+    use_utc(spark)
     root = root.rstrip("/")
     out = f"{root}/outputs"
     reader = spark.readStream.schema(REPORT_QUEUE)

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..plans.summary import SUMMARY_COLUMNS, drawer_summary
+from ..session import use_utc
 from ..sources.schemas import FACT_KEYS, FACT_TABLES, TABLES
 from ..sources.staging import append_rows, read_staged
 from .sink import replace_partitions
@@ -34,6 +35,7 @@ from .sink import replace_partitions
 def fact_stream(spark: SparkSession, landing: dict[str, str],
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """All four fact streams as one, tagged by ``fact``."""
+    use_utc(spark)
     parts = []
     for name in FACT_TABLES:
         reader = spark.readStream.schema(TABLES[name])
