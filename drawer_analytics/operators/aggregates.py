@@ -144,7 +144,8 @@ def _amount_if(cond: Column, amount: str) -> Column:
 
 def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
                   pay_out: DataFrame | None = None,
-                  action_log: DataFrame | None = None) -> DataFrame:
+                  action_log: DataFrame | None = None,
+                  deduplicated: bool = False) -> DataFrame:
     """Every raw drawer sum, for every drawer seen in any fact, in one shuffle.
 
     Columns: the drawer key; ``n_pay, n_inv, n_pout, n_act`` row counts per
@@ -158,7 +159,7 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
     code = F.col("action_code")
     parts = []
     if inv_pay is not None:
-        parts.append(tenders(inv_pay).select(
+        parts.append(tenders(inv_pay, deduplicated=deduplicated).select(
             *K, F.lit(1).alias("is_pay"),
             F.col("pay_amt").alias("total"),
             _amount_if(m == CASH, "pay_amt").alias("cash"),
@@ -174,7 +175,7 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
         parts.append(invoices(invoice).select(*K, F.lit(1).alias("is_inv"), "invoice_time",
                                               F.col("emp").alias("inv_emp"), "tax1", "tax2"))
     if action_log is not None:
-        parts.append(actions(action_log).select(
+        parts.append(actions(action_log, deduplicated=deduplicated).select(
             *K, F.lit(1).alias("is_act"),
             *[F.when(code == c, F.lit(1)).alias(f"{kind}_one") for kind, c in ACTION_KINDS],
             *[_amount_if(code == c, "affected_amt").alias(f"{kind}_amt")

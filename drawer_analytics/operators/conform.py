@@ -29,15 +29,20 @@ def decode_action(code: Column) -> Column:
     return out
 
 
-def tenders(inv_pay: DataFrame, *extra: str) -> DataFrame:
-    """Distinct tender lines: pay_id, store, dt, ws, emp, method, pay_amt, payment_discount."""
-    return inv_pay.select(
+def tenders(inv_pay: DataFrame, *extra: str, deduplicated: bool = False) -> DataFrame:
+    """Distinct tender lines: pay_id, store, dt, ws, emp, method, pay_amt, payment_discount.
+
+    ``deduplicated`` says the input holds no copies already (the conformed
+    fact store), which saves the de-duplication shuffle.
+    """
+    rows = inv_pay.select(
         "pay_id", "store",
         F.col("pay_date").alias("dt"),
         F.col("workstation_id").alias("ws"),
         F.col("emp_num").alias("emp"),
         "method", "pay_amt", "payment_discount", *extra,
-    ).distinct()
+    )
+    return rows if deduplicated else rows.distinct()
 
 
 def invoices(invoice: DataFrame, *extra: str) -> DataFrame:
@@ -62,16 +67,17 @@ def payouts(pay_out: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def actions(action_log: DataFrame, *extra: str) -> DataFrame:
+def actions(action_log: DataFrame, *extra: str, deduplicated: bool = False) -> DataFrame:
     """Distinct operator actions: log_id, store, dt, ws, emp, action_code, affected_amt."""
-    return action_log.select(
+    rows = action_log.select(
         "log_id", "store",
         F.col("act_date").alias("dt"),
         "ws",
         F.col("operator_id").alias("emp"),
         F.col("action").alias("action_code"),
         "affected_amt", *extra,
-    ).distinct()
+    )
+    return rows if deduplicated else rows.distinct()
 
 
 def conform_facts(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,

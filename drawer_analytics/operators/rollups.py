@@ -175,14 +175,14 @@ ACTION_COLUMNS = (("delete_items", "delete_amt"), ("refund_items", "refund_amt")
                   ("void_items", "void_amt"), ("disc_txns", "disc_amt"))
 
 
-def action_matrix(action_log: DataFrame) -> DataFrame:
+def action_matrix(action_log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per drawer and operator, count and amount of each action type, zero-filled."""
     code = F.col("action_code")
     aggs = []
     for (kind, value), (items, amt) in zip(ACTION_KINDS, ACTION_COLUMNS):
         aggs.append(F.count(F.when(code == value, F.lit(1))).alias(items))
         aggs.append(money(_zero(F.sum(F.when(code == value, F.col("affected_amt"))))).alias(amt))
-    return actions(action_log).groupBy(*K, "emp").agg(*aggs)
+    return actions(action_log, deduplicated=deduplicated).groupBy(*K, "emp").agg(*aggs)
 
 
 # The eight report lines of an operator, in print order.

@@ -56,10 +56,10 @@ SUMS = ("total", "cash", "debit", "credit", "coupon", "discount", "line_amt", "p
 COUNTS = ("n_pay", "n_pout", "n_debit", "n_credit")
 
 
-def _tender_rows(inv_pay: DataFrame, pay_out: DataFrame) -> DataFrame:
+def _tender_rows(inv_pay: DataFrame, pay_out: DataFrame, deduplicated: bool) -> DataFrame:
     m = F.col("method")
     amount = F.col("pay_amt")
-    pay = tenders(inv_pay).select(
+    pay = tenders(inv_pay, deduplicated=deduplicated).select(
         *K, "emp", F.lit(1).alias("is_pay"), amount.alias("total"),
         F.when(m == CASH, amount).alias("cash"), F.when(m == DEBIT, amount).alias("debit"),
         F.when(m == CREDIT, amount).alias("credit"), F.when(m == COUPON, amount).alias("coupon"),
@@ -70,7 +70,8 @@ def _tender_rows(inv_pay: DataFrame, pay_out: DataFrame) -> DataFrame:
     return pay.unionByName(pout, allowMissingColumns=True)
 
 
-def tender_part(inv_pay: DataFrame, pay_out: DataFrame, profile: Profile = STANDARD) -> DataFrame:
+def tender_part(inv_pay: DataFrame, pay_out: DataFrame, profile: Profile = STANDARD,
+                deduplicated: bool = False) -> DataFrame:
     """Per drawer with tender or payout lines: ``payments`` and the raw drawer sums.
 
     One aggregation with two grouping sets gives every cashier section and
@@ -80,7 +81,7 @@ def tender_part(inv_pay: DataFrame, pay_out: DataFrame, profile: Profile = STAND
     picks the drawer sums, so the tender lines are shuffled once.
     """
     zero = F.lit(0).cast(MONEY)
-    sec = (_tender_rows(inv_pay, pay_out)
+    sec = (_tender_rows(inv_pay, pay_out, deduplicated)
            .groupingSets([[*K, "emp"], list(K)], *K, "emp")
            .agg(F.count("is_pay").alias("n_pay"), F.count("is_pout").alias("n_pout"),
                 F.count("is_debit").alias("n_debit"), F.count("is_credit").alias("n_credit"),
@@ -114,10 +115,10 @@ def tender_part(inv_pay: DataFrame, pay_out: DataFrame, profile: Profile = STAND
         *[F.max(F.when(total_row, F.col(f"raw_{c}"))).alias(c) for c in SUMS + COUNTS])
 
 
-def operator_part(action_log: DataFrame) -> DataFrame:
+def operator_part(action_log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per drawer with actions: ``operators`` (eight lines each, by operator)
     and the drawer's count and amount of each action kind."""
-    matrix = rollups.action_matrix(action_log)
+    matrix = rollups.action_matrix(action_log, deduplicated)
     op = F.struct(F.col("emp").isNull().alias("_null_last"), "emp",
                   rollups.action_line_array().alias("lines"))
     ordered = F.array_sort(F.collect_list(op))
@@ -139,15 +140,17 @@ def invoice_part(invoice: DataFrame) -> DataFrame:
 
 def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
                     action_log: DataFrame, system_parm: DataFrame,
-                    profile: Profile = STANDARD) -> DataFrame:
+                    profile: Profile = STANDARD, deduplicated: bool = False) -> DataFrame:
     """One nested report record per drawer seen in any fact.
 
+    ``deduplicated`` is for facts read from the conformed fact store.
+
     The three drawer-grain parts are each hash-partitioned on the drawer
     key by their own last aggregation, so their full outer joins need no
     further shuffle of fact rows.
     """
-    parts = (tender_part(inv_pay, pay_out, profile)
-             .join(operator_part(action_log), list(K), "full")
+    parts = (tender_part(inv_pay, pay_out, profile, deduplicated)
+             .join(operator_part(action_log, deduplicated), list(K), "full")
              .join(invoice_part(invoice), list(K), "full"))
     zero_counts = ["n_pay", "n_pout", "n_debit", "n_credit", "n_inv"] + [
         f"{k}_count" for k, _ in ACTION_KINDS]

@@ -88,9 +88,15 @@ def measures(totals: DataFrame, profile: Profile = STANDARD,
 
 
 def drawer_summary(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
-                   action_log: DataFrame, profile: Profile = STANDARD) -> DataFrame:
-    """One flat row per drawer seen in any fact, under ``profile``."""
-    return measures(drawer_totals(inv_pay, invoice, pay_out, action_log), profile)
+                   action_log: DataFrame, profile: Profile = STANDARD,
+                   deduplicated: bool = False) -> DataFrame:
+    """One flat row per drawer seen in any fact, under ``profile``.
+
+    ``deduplicated`` is for facts read from the conformed fact store, which
+    holds no copies: the de-duplication shuffle is then skipped.
+    """
+    return measures(drawer_totals(inv_pay, invoice, pay_out, action_log,
+                                  deduplicated=deduplicated), profile)
 
 
 def with_control_totals(summary: DataFrame, control_totals: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..session import use_utc
-from .schemas import TABLES
+from .schemas import FACT_KEYS, TABLES
+from .staging import read_staged
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,14 +30,28 @@ def read_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "inv_pay", "invoice", "pay_out", "action_log")
 
 
+def read_fact_store(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One fact of the conformed fact store, with its declared columns.
+
+    The store (written by the ingest job) holds each fact without copies,
+    partitioned by store and business date; filters on either prune whole
+    folders. Jobs given these facts can skip their own de-duplication.
+    """
+    use_utc(spark)
+    schema = TABLES[name]
+    dt = FACT_KEYS[name][1]
+    stored = StructType([f for f in schema.fields if f.name != dt]
+                        + [StructField("dt", DateType())])
+    rows = read_staged(spark, f"{root.rstrip('/')}/{name}", stored)
+    return rows.withColumnRenamed("dt", dt).select(*schema.fieldNames())
+
+
 def read_store(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """The tender lines of one store as its own source, tagged with the store.
 
     Stands for reading one store's till database: the filter reaches the
     Parquet scan, so only that store's row groups are read.
     """
-    from pyspark.sql import functions as F
-
     rows = read_table(spark, data_dir, "inv_pay").where(F.col("store") == F.lit(store))
     return rows.withColumn("store", F.lit(store))
 

@@ -10,9 +10,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from drawer_analytics.operators import aggregates as agg
-from drawer_analytics.plans import jobs, refresh
+from drawer_analytics.plans import documents, jobs, refresh, summary
 from drawer_analytics.sources import staging
-from drawer_analytics.sources.tables import read_facts, read_table
+from drawer_analytics.sources.tables import read_fact_store, read_facts, read_table
 
 from .compare import rows_of
 
@@ -112,3 +112,23 @@ def test_ingest_spreads_a_large_store_day_and_removes_copies(spark, odd_dir):
     assert files >= 2
     distinct = inv_pay.where((F.col("store") == store) & (F.col("pay_date") == day)).distinct()
     assert kept == distinct.count()
+
+
+def test_reports_from_the_fact_store_skip_deduplication_and_agree(spark, odd_dir):
+    root = _root(spark)
+    raw = read_facts(spark, odd_dir)
+    names = ("inv_pay", "invoice", "pay_out", "action_log")
+    refresh.ingest_facts(dict(zip(names, raw)), root).collect()
+    stored = [read_fact_store(spark, root, n) for n in names]
+    def exchanges(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange hashpartitioning(")
+
+    fast = summary.drawer_summary(*stored, deduplicated=True)
+    # Without the two de-duplication shuffles (tender and action lines).
+    assert exchanges(fast) == exchanges(summary.drawer_summary(*raw)) - 2
+    assert rows_of(fast) == rows_of(summary.drawer_summary(*raw))
+    parm = read_table(spark, odd_dir, "system_parm")
+    doc_fast = documents.report_document(*stored, parm, deduplicated=True)
+    assert rows_of(doc_fast.select("store", "dt", "ws", "measures.*")) == rows_of(
+        documents.report_document(*raw, parm).select("store", "dt", "ws", "measures.*"))
