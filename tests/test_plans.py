@@ -46,3 +46,11 @@ def test_database_reads_declare_text_keys_and_money():
     types = jdbc_column_types("inv_pay")
     assert "workstation_id STRING" in types and "emp_num STRING" in types
     assert "pay_amt DECIMAL(19,4)" in types and "pay_date DATE" in types
+
+
+def test_document_deduplicates_each_fact_once(spark, small_dir):
+    plan = _plan(jobs.report_document(spark, small_dir))
+    # The de-duplication shuffles are the ones keyed by a row id.
+    keys = [k.split(")")[0] for k in plan.split("Exchange hashpartitioning(")[1:]]
+    assert sum("pay_id" in k for k in keys) == 1
+    assert sum("log_id" in k for k in keys) == 1
