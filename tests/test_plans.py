@@ -48,8 +48,9 @@ def test_database_reads_declare_text_keys_and_money():
     assert "pay_amt DECIMAL(19,4)" in types and "pay_date DATE" in types
 
 
-def test_document_deduplicates_each_fact_once(spark, small_dir):
-    plan = _plan(jobs.report_document(spark, small_dir))
+@pytest.mark.parametrize("name", ["report_document", "drawer_summary", "receipt_xml"])
+def test_each_fact_is_deduplicated_once(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
     # The de-duplication shuffles are the ones keyed by a row id.
     keys = [k.split(")")[0] for k in plan.split("Exchange hashpartitioning(")[1:]]
     assert sum("pay_id" in k for k in keys) == 1
