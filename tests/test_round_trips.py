@@ -45,3 +45,21 @@ def test_saved_documents_import_with_their_schema(spark, small_dir):
     back = jobs.report_json_import(spark, small_dir, saved=saved)
     assert back.schema.simpleString() == docs.schema.simpleString()
     assert back.exceptAll(docs).count() == 0 and docs.exceptAll(back).count() == 0
+
+
+def test_cashier_days_equal_cashier_rows_summed_over_workstations(spark, odd_dir):
+    rec = jobs.cashier_reconciliation(spark, odd_dir).where(~F.col("is_total"))
+    summed = rec.groupBy("store", "dt", "emp").agg(
+        *[F.sum(c).cast("decimal(19,4)").alias(c)
+          for c in ("cash", "debit", "credit", "payout", "net_cash", "total")],
+        F.count(F.lit(1)).alias("workstations"))
+    days = jobs.cashier_day_totals(spark, odd_dir).select(*summed.columns)
+    assert rows_of(days) == rows_of(summed)
+
+
+def test_store_days_add_up_to_their_drawers(spark, odd_dir):
+    per_day = jobs.store_day_totals(spark, odd_dir).groupBy("store").agg(
+        F.sum("net_sales").alias("n"), F.sum("num_txn").alias("t"))
+    per_drawer = jobs.drawer_summary(spark, odd_dir).groupBy("store").agg(
+        F.sum("net_sales").alias("n"), F.sum("num_txn").alias("t"))
+    assert rows_of(per_day) == rows_of(per_drawer)
