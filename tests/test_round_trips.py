@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from drawer_analytics.plans import documents, jobs, refresh
+from drawer_analytics.plans import documents, jobs, queue_table, refresh
 from drawer_analytics.session import new_work_dir
 from drawer_analytics.sources import exports
 from drawer_analytics.sources.tables import read_facts, read_table
@@ -63,3 +63,14 @@ def test_store_days_add_up_to_their_drawers(spark, odd_dir):
     per_drawer = jobs.drawer_summary(spark, odd_dir).groupBy("store").agg(
         F.sum("net_sales").alias("n"), F.sum("num_txn").alias("t"))
     assert rows_of(per_day) == rows_of(per_drawer)
+
+
+def test_queue_merge_in_place_is_idempotent(spark, odd_dir):
+    path = new_work_dir(spark, "queue") + "/report_queue"
+    read_table(spark, odd_dir, "report_queue").write.parquet(path)
+    events = read_table(spark, odd_dir, "queue_events")
+    once = rows_of(queue_table.upsert_status(spark, path, events))
+    twice = rows_of(queue_table.upsert_status(spark, path, events))
+    assert once == twice
+    queue_ids = {r["id"] for r in read_table(spark, odd_dir, "report_queue").collect()}
+    assert sum(once.values()) == len(queue_ids)
