@@ -32,12 +32,14 @@ def parse_money(c: Column) -> Column:
     """Read the leading number of a text, commas dropped; no number gives 0.
 
     Leading white space is skipped; NULL gives NULL; rounded half away from
-    zero to four decimals. A number too large for an amount gives NULL
+    zero to four decimals, once: decimals past the fifth are cut first, as they
+    cannot change the result. A number too large for an amount gives NULL
     rather than failing the query.
     """
     text = F.regexp_replace(F.regexp_replace(c, ",", ""), r"^\s+", "")
     number = F.regexp_replace(F.regexp_extract(text, _LEADING_NUMBER, 0), "_", "")
-    value = number.try_cast("decimal(38,10)").try_cast(MONEY)
+    fifth = F.regexp_replace(number, r"(\.\d{5})\d+$", "$1")
+    value = fifth.try_cast("decimal(38,10)").try_cast(MONEY)
     return (F.when(c.isNull(), F.lit(None).cast(MONEY))
             .when(number == "", F.lit(0).cast(MONEY))
             .otherwise(value))

@@ -145,9 +145,12 @@ def _amount_if(cond: Column, amount: str) -> Column:
 def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
                   pay_out: DataFrame | None = None,
                   action_log: DataFrame | None = None,
-                  deduplicated: bool = False) -> DataFrame:
+                  deduplicated: bool = False, action_sums: bool = True) -> DataFrame:
     """Every raw drawer sum, for every drawer seen in any fact, in one shuffle.
 
+    Without ``action_sums`` the action log only names drawers: its rows are
+    combined before the shuffle and need no de-duplication.
+
     Columns: the drawer key; ``n_pay, n_inv, n_pout, n_act`` row counts per
     fact; tender sums ``total, cash, debit, credit, coupon, discount``;
     payout sums ``line_amt, pay_total``; invoice ``tax1, tax2``, the earliest
@@ -174,7 +177,10 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
     if invoice is not None:
         parts.append(invoices(invoice).select(*K, F.lit(1).alias("is_inv"), "invoice_time",
                                               F.col("emp").alias("inv_emp"), "tax1", "tax2"))
-    if action_log is not None:
+    if action_log is not None and not action_sums:
+        parts.append(action_log.select("store", F.col("act_date").alias("dt"), "ws",
+                                       F.lit(1).alias("is_act")))
+    elif action_log is not None:
         parts.append(actions(action_log, deduplicated=deduplicated).select(
             *K, F.lit(1).alias("is_act"),
             *[F.when(code == c, F.lit(1)).alias(f"{kind}_one") for kind, c in ACTION_KINDS],

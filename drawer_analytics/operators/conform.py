@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.schemas import FACT_KEYS
+from ..sources.schemas import FACT_KEYS, REPEATED_FACTS
 
 # Operator action codes and their report names, as the tills store them.
 ACTION_NAMES = {"1": "Delete", "2": "Refund", "3": "Void", "9": "Discount"}
@@ -88,18 +88,19 @@ def conform_facts(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
     parts = []
     for name, df in frames.items():
         row_id, dt, ws, emp = FACT_KEYS[name]
-        parts.append(df.select(
+        rows = df.select(
             F.lit(name).alias("fact"),
             F.col(row_id).alias("row_id"),
             "store",
             F.col(dt).alias("dt"),
             F.col(ws).alias("ws"),
             F.col(emp).alias("emp"),
-        ))
+        )
+        parts.append(rows.distinct() if name in REPEATED_FACTS else rows)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.distinct()
+    return out
 
 
 def decode_actions(action_log: DataFrame) -> DataFrame:

@@ -2,16 +2,15 @@
 
 ``nest_by_keys`` turns ``(k1, ..., kn, v...)`` rows into
 ``{k1: {k2: ... {kn: leaf}}}`` where the leaf is a struct of the remaining
-columns, or, when no column remains, the last key itself is the value
-(``nest_to_lookup``). Duplicate keys keep the row that comes last by an
-explicit order.
+columns or, when no column remains, the last key again. ``nest_to_lookup``
+ends one level earlier, with the last key as a plain value. Duplicate keys keep
+the row that comes last by an explicit order.
 
-The nesting is done with one ``groupBy`` per level, innermost first, each
-turning ``collect_list`` of ``(key, value)`` entries into a map. The outer
-``group`` columns are never nested: each output row is one such group,
-so callers choose a group (a drawer, a store) whose rows are bounded, and
-no row ever holds a whole table. Map keys cannot be NULL in Spark; a NULL
-key is written as empty text, as JSON objects show it.
+Rows are brought together by outer group once; every level then nests within
+that partitioning, innermost first. The outer ``group`` columns are never
+nested: callers choose a group (a drawer, a store) whose rows are bounded, and
+no row ever holds a whole table. Map keys cannot be NULL in Spark, so a NULL key
+is written ``\\N``; a key that itself starts with a backslash gets one more.
 """
 
 from __future__ import annotations
@@ -23,7 +22,23 @@ from pyspark.sql import functions as F
 
 
 def _key(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit(""))
+    text = F.col(c).cast("string")
+    return (F.when(text.isNull(), F.lit("\\N"))
+            .when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text))
+
+
+def _nest(df: DataFrame, group: Sequence[str], keys: Sequence[str], leaf: Column,
+          order: Sequence[str], name: str) -> DataFrame:
+    levels = [f"_k{i}" for i in range(len(keys))]
+    cur = (df.select(*group, *[_key(k).alias(a) for k, a in zip(keys, levels)],
+                     leaf.alias("_v"), F.struct(*order).alias("_o"))
+           .repartition(*group)
+           .groupBy(*group, *levels).agg(F.max_by("_v", "_o").alias("_v")))
+    for depth in reversed(range(len(levels))):
+        entry = F.struct(F.col(levels[depth]).alias("key"), F.col("_v").alias("value"))
+        cur = (cur.groupBy(*group, *levels[:depth])
+               .agg(F.map_from_entries(F.collect_list(entry)).alias("_v")))
+    return cur.select(*group, F.col("_v").alias(name))
 
 
 def nest_by_keys(df: DataFrame, group: Sequence[str], keys: Sequence[str],
@@ -31,46 +46,22 @@ def nest_by_keys(df: DataFrame, group: Sequence[str], keys: Sequence[str],
     """One row per ``group`` with ``name``: maps nested by ``keys``.
 
     ``order`` decides which duplicate is last: the row with the greatest
-    ``order`` values wins. Leaves are structs of the columns outside
-    ``group`` and ``keys``.
+    ``order`` values wins. Leaves are structs of the columns outside ``group``
+    and ``keys``, or the last key where there are none.
     """
-    group, keys = list(group), list(keys)
-    rest = [c for c in df.columns if c not in group and c not in keys]
     if not keys:
         raise ValueError("nest_by_keys needs at least one key column")
-    rank = F.struct(*[F.col(c) for c in order])
-    if rest:
-        leaf = F.struct(*[F.col(c) for c in rest])
-        inner_keys = keys
-    else:
-        # Every column is a key: the last key is the value of the one before.
-        leaf = F.col(keys[-1])
-        inner_keys = keys[:-1]
-        if not inner_keys:
-            raise ValueError("a lookup needs two or more key columns")
-    level_keys = [f"_k{i}" for i in range(len(inner_keys))]
-    cur = (df.select(*group, *[_key(k).alias(a) for k, a in zip(inner_keys, level_keys)],
-                     leaf.alias("_v"), rank.alias("_o"))
-           .groupBy(*group, *level_keys)
-           .agg(F.max_by("_v", "_o").alias("_v")))
-    for depth in range(len(level_keys) - 1, -1, -1):
-        outer = level_keys[:depth]
-        cur = (cur.groupBy(*group, *outer)
-               .agg(F.map_from_entries(F.collect_list(
-                   F.struct(F.col(level_keys[depth]).alias("key"), F.col("_v").alias("value"))))
-                   .alias("_v")))
-    return cur.select(*group, F.col("_v").alias(name))
+    rest = [c for c in df.columns if c not in group and c not in keys]
+    leaf = F.struct(*rest) if rest else F.col(keys[-1])
+    return _nest(df, group, keys, leaf, order, name)
 
 
 def nest_to_lookup(df: DataFrame, group: Sequence[str], keys: Sequence[str],
                    name: str = "lookup") -> DataFrame:
-    """As ``nest_by_keys`` with every non-group column a key.
+    """Nest by all ``keys`` but the last, which is the plain value.
 
-    The last key becomes the plain value under the one before it; among
-    duplicates the greatest value wins.
+    Among duplicates the greatest value wins. Other columns are left out.
     """
-    keys = list(keys)
-    missing = [c for c in df.columns if c not in group and c not in keys]
-    if missing:
-        df = df.drop(*missing)
-    return nest_by_keys(df, group, keys, order=[keys[-1]], name=name)
+    if len(keys) < 2:
+        raise ValueError("a lookup needs two or more key columns")
+    return _nest(df, group, keys[:-1], F.col(keys[-1]), [keys[-1]], name)

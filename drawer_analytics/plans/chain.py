@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import K
-from ..operators.aggregates import CASH, CREDIT, DEBIT, money
+from ..operators.aggregates import CASH, COUPON, CREDIT, DEBIT, money
 from ..operators.conform import actions, payouts, tenders
 from ..sources.schemas import MONEY
 from .summary import average
@@ -102,3 +102,42 @@ def top_refund_operators(action_log: DataFrame, n: int = 5) -> DataFrame:
             .withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= n)
             .select("store", "rank", "emp", "refund_count", "refund_total"))
+
+
+def cash_count_variance(balance: DataFrame, cash_counts: DataFrame) -> DataFrame:
+    """Per drawer, the cash last counted less the cash that should be there.
+
+    ``balance`` holds ``cash_in_drawer`` per drawer. Counts without an amount
+    are ignored; counted drawers without facts should hold nothing.
+    """
+    counted = F.when(F.col("counted_amt").isNotNull(), F.col("counted_at"))
+    latest = cash_counts.groupBy(*K).agg(
+        F.max_by(F.struct("counted_amt", "counted_by", "counted_at"), counted).alias("count"))
+    return (balance.select(*K, "cash_in_drawer").join(latest, list(K), "full")
+            .withColumn("cash_in_drawer", F.coalesce("cash_in_drawer", F.lit(0)).cast(MONEY))
+            .select(*K, "cash_in_drawer", "count.counted_amt", "count.counted_by",
+                    "count.counted_at",
+                    (F.col("count.counted_amt") - F.col("cash_in_drawer")).cast(MONEY)
+                    .alias("variance")))
+
+
+def hourly_sales(inv_pay: DataFrame, invoice: DataFrame) -> DataFrame:
+    """Invoices, open tills and retail sales per store, business date and hour.
+
+    Tender lines take the hour of their invoice, also where it was booked to
+    another store or day; NULL when there is none.
+    """
+    hours = invoice.select("invoice_no", "store", F.col("date_sent").alias("dt"),
+                           F.hour("invoice_time").alias("hour"), "ship_dest")
+    rung = hours.groupBy("store", "dt", "hour").agg(
+        F.count(F.lit(1)).alias("num_txn"), F.count_distinct("ship_dest").alias("tills"))
+    retail = F.when(F.col("method").eqNullSafe(COUPON), F.lit(0)).otherwise(F.col("pay_amt"))
+    paid = (inv_pay.select("pay_id", "invoice_no", "store", F.col("pay_date").alias("dt"),
+                           retail.alias("amount")).distinct()
+            .join(hours.select("invoice_no", "hour"), "invoice_no", "left")
+            .groupBy("store", "dt", "hour").agg(F.sum("amount").alias("retail_sales")))
+    both = rung.unionByName(paid, allowMissingColumns=True)
+    return both.groupBy("store", "dt", "hour").agg(
+        F.coalesce(F.sum("num_txn"), F.lit(0)).alias("num_txn"),
+        F.coalesce(F.sum("tills"), F.lit(0)).alias("tills"),
+        F.coalesce(F.sum("retail_sales"), F.lit(0)).cast(MONEY).alias("retail_sales"))

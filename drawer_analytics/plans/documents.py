@@ -140,9 +140,12 @@ def invoice_part(invoice: DataFrame) -> DataFrame:
 
 def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
                     action_log: DataFrame, system_parm: DataFrame,
-                    profile: Profile = STANDARD, deduplicated: bool = False) -> DataFrame:
+                    profile: Profile = STANDARD, deduplicated: bool = False,
+                    drawers: DataFrame | None = None) -> DataFrame:
     """One nested report record per drawer seen in any fact.
 
+    ``drawers`` (distinct ``store, dt, ws``) adds drawers to report on without
+    facts; their sums and counts are zero.
     ``deduplicated`` is for facts read from the conformed fact store.
 
     The three drawer-grain parts are each hash-partitioned on the drawer
@@ -152,6 +155,8 @@ def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
     parts = (tender_part(inv_pay, pay_out, profile, deduplicated)
              .join(operator_part(action_log, deduplicated), list(K), "full")
              .join(invoice_part(invoice), list(K), "full"))
+    if drawers is not None:
+        parts = parts.join(drawers.select(*K), list(K), "full")
     zero_counts = ["n_pay", "n_pout", "n_debit", "n_credit", "n_inv"] + [
         f"{k}_count" for k, _ in ACTION_KINDS]
     parts = parts.withColumns(
@@ -259,14 +264,14 @@ def _merge(left: Column, right: Column, lt: DataType | None, rt: DataType | None
         return F.when(gone, F.lit(None)).otherwise(F.struct(*fields))
     if isinstance(lt, MapType) and isinstance(rt, MapType):
         return (F.when(~has_right, left).when(right.isNull() | left.isNull(), right)
-                .otherwise(_map_merge(left, right)))
+                .otherwise(_map_merge(left, right, lt.valueType, rt.valueType)))
     return F.when(has_right, right).otherwise(left)
 
 
-def _map_merge(left: Column, right: Column) -> Column:
-    """Keys of both maps; a key in the right map takes its right value, NULL included."""
-    keep_left = F.map_filter(left, lambda k, _v: ~F.map_contains_key(right, k))
-    return F.map_concat(keep_left, right)
+def _map_merge(left: Column, right: Column, lt: DataType, rt: DataType) -> Column:
+    """Keys of both maps; values under a key of the right map merge with the left one's."""
+    return F.map_zip_with(left, right, lambda k, a, b: _merge(
+        a, b, lt, rt, F.map_contains_key(right, k)))
 
 
 def merge_documents(left: DataFrame, right: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -156,6 +156,11 @@ def _measures(totals: DataFrame, *cols: str, profile=summary.STANDARD) -> DataFr
     return summary.measures(totals, profile).select(*K, *cols)
 
 
+def _sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawer totals without action sums; drawers with actions only are there too."""
+    return agg.drawer_totals(*_facts(spark, data_dir), action_sums=False)
+
+
 def tender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = agg.drawer_totals(read_table(spark, data_dir, "inv_pay"))
     return _measures(totals, "cash_amount", "debit_amount", "credit_amount",
@@ -179,7 +184,7 @@ def signed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = agg.drawer_totals(*_facts(spark, data_dir))
+    totals = _sales_totals(spark, data_dir)
     zero = summary.zero
     return totals.select(*K, agg.money(zero("total")).alias("gross_sales"),
                          agg.money(zero("coupon")).alias("coupon"),
@@ -189,15 +194,15 @@ def default_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _measures(agg.drawer_totals(*_facts(spark, data_dir)), "net_sales")
+    return _measures(_sales_totals(spark, data_dir), "net_sales")
 
 
 def average_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _measures(agg.drawer_totals(*_facts(spark, data_dir)), "avg_txn_amt")
+    return _measures(_sales_totals(spark, data_dir), "avg_txn_amt")
 
 
 def drawer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _measures(agg.drawer_totals(*_facts(spark, data_dir)),
+    return _measures(_sales_totals(spark, data_dir),
                      "cash_in_drawer", "total_in_drawer")
 
 
@@ -214,7 +219,7 @@ def drawer_summary_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drawer_summary_gross(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (summary.drawer_summary(*_facts(spark, data_dir), profile=GROSS)
+    return (summary.measures(_sales_totals(spark, data_dir), GROSS)
             .select(*K, "payout", "retail_sales", "rounding", "net_sales", "avg_txn_amt",
                     "cash_in_drawer", "total_in_drawer"))
 
@@ -231,7 +236,7 @@ def assemble_drawer(spark: SparkSession, data_dir: str) -> DataFrame:
     both when its fragment has no row and when the row's sum is NULL, so
     only the invoice count needs its own test.
     """
-    totals = agg.drawer_totals(*_facts(spark, data_dir))
+    totals = _sales_totals(spark, data_dir)
     return totals.select(
         *K,
         F.col("total").alias("gross_sales"),
@@ -265,7 +270,7 @@ def cashier_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chain.control_variance(summary.drawer_summary(*_facts(spark, data_dir)),
+    return chain.control_variance(summary.measures(_sales_totals(spark, data_dir)),
                                   read_table(spark, data_dir, "control_totals"))
 
 
@@ -273,6 +278,20 @@ def top_refund_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.top_refund_operators(read_table(spark, data_dir, "action_log"))
 
 
+def drawer_cash_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.cash_count_variance(drawer_balance(spark, data_dir),
+                                     read_table(spark, data_dir, "cash_counts"))
+
+
+def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.hourly_sales(*read_tables(spark, data_dir, "inv_pay", "invoice"))
+
+
+def incomplete_drawers(spark: SparkSession, data_dir: str, print_time=refresh.LAST_RUN) -> DataFrame:
+    return quality.incomplete_drawers(*read_tables(spark, data_dir, "inv_pay", "invoice"),
+                                      print_time)
+
+
 # Text and dates ------------------------------------------------------------
 
 def format_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +328,11 @@ def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_history(read_table(spark, data_dir, "queue_events"))
 
 
+def request_service_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    queue, events = read_tables(spark, data_dir, "report_queue", "queue_events")
+    return requests.service_times(requests.queue_status_upsert(queue, events))
+
+
 def pending_requests(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return requests.pending_requests(read_table(spark, data_dir, "report_queue"), n)
 
@@ -346,7 +370,8 @@ def _documents(spark: SparkSession, data_dir: str, drawers: DataFrame | None = N
         pay_out = cut(pay_out, "pay_date", "wsid", drawers, bounds)
         action_log = cut(action_log, "act_date", "ws", drawers, bounds)
     system_parm = read_table(spark, data_dir, "system_parm")
-    return documents.report_document(inv_pay, invoice, pay_out, action_log, system_parm, profile)
+    return documents.report_document(inv_pay, invoice, pay_out, action_log, system_parm, profile,
+                                     drawers=drawers)
 
 
 def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,20 +507,28 @@ def report_json_import(spark: SparkSession, data_dir: str, saved: str | None = N
 
 
 def route_queue(spark: SparkSession, data_dir: str, queue: DataFrame,
-                layouts: DataFrame | None = None) -> DataFrame:
+                match_case: bool = False) -> DataFrame:
     """Outputs of the requests in ``queue`` from the tables of ``data_dir``.
 
     Only the drawers the requests name are documented: the facts are cut to
-    them first.
+    them first. Drawers without facts print zeros.
     """
     wanted = (requests.requested_drawers(queue)
               .select("store", F.col("day").alias("dt"), "ws").distinct())
-    return routing.route(queue, _printable(spark, data_dir, wanted), layouts)
+    return routing.route(queue, _printable(spark, data_dir, wanted),
+                         read_table(spark, data_dir, "store_layouts"), match_case)
 
 
-def route_requests(spark: SparkSession, data_dir: str, layouts: DataFrame | None = None) -> DataFrame:
+def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's output, chosen by request type and store layout."""
-    return route_queue(spark, data_dir, read_table(spark, data_dir, "report_queue"), layouts)
+    return route_queue(spark, data_dir, read_table(spark, data_dir, "report_queue"))
+
+
+def routed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``route_requests``, for types spelt exactly ``Receipt`` or ``Report``."""
+    queue = read_table(spark, data_dir, "report_queue")
+    return route_queue(spark, data_dir, queue, match_case=True).select(
+        "request_id", *K, "format", "layout", "body")
 
 
 # Staging and refresh -------------------------------------------------------

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import K
 from ..operators.aggregates import CASH, COUPON, CREDIT, DEBIT, money
 from ..operators.conform import tenders
+from ..sources.schemas import MONEY, REPEATED_FACTS
 
 CANONICAL_METHODS = (CASH, DEBIT, CREDIT, COUPON)
 
@@ -38,13 +40,14 @@ def load_delays(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
                                  ("invoice", invoice, "date_sent", "invoice_no"),
                                  ("pay_out", pay_out, "pay_date", "payout_id"),
                                  ("action_log", action_log, "act_date", "log_id")):
-        parts.append(df.select(F.lit(name).alias("fact"), F.col(row_id).alias("row_id"), "store",
+        part = df.select(F.lit(name).alias("fact"), F.col(row_id).alias("row_id"), "store",
                                F.col(dt).alias("dt"),
-                               F.datediff(F.to_date("loaded_at"), F.col(dt)).alias("delay_days")))
+                               F.datediff(F.to_date("loaded_at"), F.col(dt)).alias("delay_days"))
+        parts.append(part.distinct() if name in REPEATED_FACTS else part)
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return (rows.distinct().groupBy("fact", "store", "dt", "delay_days")
+    return (rows.groupBy("fact", "store", "dt", "delay_days")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
@@ -61,3 +64,29 @@ def payout_reasons(pay_out: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines"),
                  money(F.coalesce(F.sum("line_amt"), F.lit(0))).alias("paid_out"),
                  F.min("pay_date").alias("first_day"), F.max("pay_date").alias("last_day")))
+
+
+def incomplete_drawers(inv_pay: DataFrame, invoice: DataFrame, print_time) -> DataFrame:
+    """Drawers with invoices or tender lines whose counterpart has not arrived.
+
+    Rows loaded before ``print_time`` have arrived. Both tables are reduced to
+    one row per invoice number and drawer, which meet in one aggregation.
+    """
+    arrived = F.col("loaded_at") < F.lit(print_time)
+    zero = F.lit(0).cast(MONEY)
+    rung = invoice.where(arrived).select(
+        "invoice_no", "store", F.col("date_sent").alias("dt"), F.col("ship_dest").alias("ws"),
+        (F.coalesce("tax1", zero) + F.coalesce("tax2", zero)).alias("tax"))
+    paid = inv_pay.where(arrived).select(
+        "pay_id", "invoice_no", "store", F.col("pay_date").alias("dt"),
+        F.col("workstation_id").alias("ws"), "pay_amt").distinct().drop("pay_id")
+    matched = (rung.withColumn("rung", F.lit(1))
+               .unionByName(paid.withColumn("paid", F.lit(1)), allowMissingColumns=True)
+               .groupBy("invoice_no", *K).agg(
+                   F.count("rung").alias("rung"), F.count("paid").alias("paid"),
+                   F.sum("tax").alias("tax"), F.sum("pay_amt").alias("amount")))
+    return (matched.where("rung = 0 or paid = 0").groupBy(*K).agg(
+        F.sum("rung").alias("untendered"),
+        F.coalesce(F.sum("tax"), zero).cast(MONEY).alias("untendered_tax"),
+        F.sum("paid").alias("uninvoiced"),
+        F.coalesce(F.sum("amount"), zero).cast(MONEY).alias("uninvoiced_amt")))

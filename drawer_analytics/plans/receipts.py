@@ -71,13 +71,13 @@ def plain_lines(doc: str = "doc", profile: Profile = STANDARD, width: int = 30)
     m = F.col(f"{doc}.measures")
     payments = F.col(f"{doc}.payments")
     operators = F.col(f"{doc}.operators")
-    # Each tender line is followed by a blank line, as the printer layout
-    # leaves one; each operator block ends with one.
+    # The printer layout leaves a blank line after each tender line and operator
+    # block, and two after each section.
     section = lambda s: F.flatten(F.array(
-        F.array(F.lit(""), F.concat(F.lit(" "), _s(s["label"]))),
+        F.array(F.concat(F.lit(" "), _s(s["label"]))),
         F.flatten(F.transform(s["lines"], lambda ln: F.array(
             _row(ln["label"], _line_value(ln, profile), width), F.lit("")))),
-        F.array(F.lit(SECTION_RULE), _row("Total", s["total"], width)),
+        F.array(F.lit(SECTION_RULE), _row("Total", s["total"], width), F.lit(""), F.lit("")),
     ))
     operator = lambda o: F.flatten(F.array(
         F.array(F.concat(F.lit("Operator : "), _s(o["emp"]))),
@@ -93,9 +93,9 @@ def plain_lines(doc: str = "doc", profile: Profile = STANDARD, width: int = 30)
         F.array(F.lit("")),
         _one("Printed on ", print_stamp(F.col("print_at"), profile.stamp_separator)),
         _one("PRINTED BY: ", F.col("print_by")),
-        _one("========== PAYMENT SUMMARY ========"),
+        F.array(F.lit("========== PAYMENT SUMMARY ========"), F.lit("")),
         F.flatten(F.transform(payments, section)),
-        F.array(F.lit(""), F.lit("=========== SALES SUMMARY =========")),
+        F.array(F.lit("=========== SALES SUMMARY =========")),
         F.array(_row(" Num of Txn", m["num_txn"], width), F.lit(""),
                 _row(" Start Time", m["start_time"], width), F.lit(""),
                 _row(" Pay Out", m["payout"], width), F.lit(""),
@@ -106,7 +106,7 @@ def plain_lines(doc: str = "doc", profile: Profile = STANDARD, width: int = 30)
                 _row("5c Rounding", m["rounding"], width), F.lit(""), F.lit(""),
                 _row("Coupon :", m["coupon"], width), F.lit(""), F.lit("")),
         F.flatten(F.transform(operators, operator)),
-        F.array(F.lit(""), F.lit("<center>THANK YOU FOR SHOPPING AT")),
+        F.array(F.lit(""), F.lit(""), F.lit("<center>THANK YOU FOR SHOPPING AT")),
         _one("<center>******** ", F.col(f"{doc}.header.title"), " ********"),
         F.array(F.lit("<cut>")),
     )
@@ -181,10 +181,19 @@ def xml_lines(doc: str = "doc", profile: Profile = STANDARD, width: int = 34,
     )
 
 
+# The first line is the title, the next three are the store's address.
+TITLE_STYLE = ' font_family="Arial" font_size="13.5" font_style="bold" align="center" ls="24"'
+ADDRESS_STYLE = ' align="center"'
+
+
 def xml_document(lines: Column) -> Column:
     """``<doc><page>`` text with one escaped ``<l t="..."/>`` per line."""
-    elements = F.transform(lines, lambda t: F.concat(F.lit('    <l t="'), xml_attr(t),
-                                                     F.lit('"/>')))
+    def element(t: Column, i: Column) -> Column:
+        style = (F.when(i == 0, F.lit(TITLE_STYLE)).when(i <= 3, F.lit(ADDRESS_STYLE))
+                 .otherwise(F.lit("")))
+        return F.concat(F.lit('    <l t="'), xml_attr(t), F.lit('"'), style, F.lit("/>"))
+
+    elements = F.transform(lines, element)
     return F.concat(
         F.lit('<doc>\n  <default font_family="Courier New" ls="13.2"/>\n'
               '  <page width="280" height="2000">\n'),

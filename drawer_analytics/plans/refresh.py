@@ -121,7 +121,8 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
     (``dt`` NULL) and are refreshed for every store with settings. Returns
     ``staged_table, store, dt, rows`` for the refreshed store-days.
 
-    ``whole_tables`` overwrites each staged table entirely instead, dropping
+    A refresh of everything also covers store-days that are staged but have left
+    all facts, so their old rows go. ``whole_tables`` overwrites each staged table entirely instead, dropping
     store-days the input no longer has (a full rebuild).
     """
     facts = (inv_pay, invoice, pay_out, action_log)
@@ -141,6 +142,8 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         df = frames[name]
         covered = header_days if name == "header_params" else days
         path = f"{root.rstrip('/')}/{name}"
+        if store_days is None and not whole_tables:
+            covered = staging.staged_days(spark, path, df.schema, covered)
         if whole_tables:
             staging.overwrite_table(df, path)
         else:

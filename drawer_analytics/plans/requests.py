@@ -187,3 +187,22 @@ def request_drawer_summaries(summary: DataFrame, report_queue: DataFrame) -> Dat
         else:
             cols.append(F.coalesce(F.col(c), F.lit(0).cast(MONEY)).alias(c))
     return joined.select("request_id", *K, *cols)
+
+
+def service_times(queue: DataFrame) -> DataFrame:
+    """Per submission date, request counts by status and waiting and run seconds.
+
+    ``queue`` is ``queue_status_upsert`` output. Percentiles are values that
+    occur: the smallest one that the given share of values does not exceed.
+    """
+    def seconds(start: str, end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+
+    times = queue.select(F.to_date("submitted_at").alias("submitted_on"), "status",
+                         seconds("submitted_at", "run_at").alias("wait"),
+                         seconds("run_at", "completed_at").alias("run"))
+    return times.groupBy("submitted_on").agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (WAITING, RUNNING, COMPLETED)],
+        *[F.expr(f"percentile_disc({p}) within group (order by {c})").alias(f"{c}_p{n}")
+          for c in ("wait", "run") for p, n in ((0.5, 50), (0.95, 95))])

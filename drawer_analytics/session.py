@@ -20,7 +20,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``. Where the session names none, a
     folder under the SQL warehouse is used and registered as the checkpoint
-    folder, so that every executor sees the same place.
+    folder; that is allowed in local mode only, as executors of a cluster may
+    not see the warehouse's default place.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
@@ -28,6 +29,8 @@ def shared_root(spark: SparkSession) -> str:
         if checkpoint:
             # The context names the folder with a random child; use its parent.
             root = checkpoint.rsplit("/", 1)[0]
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_drawer_analytics"

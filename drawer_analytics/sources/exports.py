@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import K
 
@@ -64,7 +64,3 @@ def delimited_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     """Data lines of delimited files, header lines left out."""
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     return lines.where(F.col("line") != F.lit(header))
-
-
-DATE_KEYS = StructType([StructField("store", StringType()), StructField("dt", DateType()),
-                        StructField("ws", StringType())])

@@ -8,7 +8,6 @@ timestamps are UTC.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -113,6 +112,20 @@ CONTROL_TOTALS = _schema(
     ("total_sales", MONEY),
 )
 
+CASH_COUNTS = _schema(
+    ("store", StringType()),
+    ("dt", DateType()),
+    ("ws", StringType()),
+    ("counted_amt", MONEY),
+    ("counted_by", StringType()),
+    ("counted_at", TimestampType()),
+)
+
+STORE_LAYOUTS = _schema(
+    ("store", StringType()),
+    ("layout", StringType()),
+)
+
 TABLES: dict[str, StructType] = {
     "inv_pay": INV_PAY,
     "invoice": INVOICE,
@@ -122,10 +135,15 @@ TABLES: dict[str, StructType] = {
     "report_queue": REPORT_QUEUE,
     "queue_events": QUEUE_EVENTS,
     "control_totals": CONTROL_TOTALS,
+    "cash_counts": CASH_COUNTS,
+    "store_layouts": STORE_LAYOUTS,
 }
 
 FACT_TABLES = ("inv_pay", "invoice", "pay_out", "action_log")
 
+# Facts whose rows can be delivered twice; row ids of the others are unique.
+REPEATED_FACTS = ("inv_pay", "action_log")
+
 # Columns naming a fact row's business date and workstation, per fact table.
 FACT_KEYS: dict[str, tuple[str, str, str, str]] = {
     # table: (row id, business date, workstation, employee)
@@ -134,14 +152,3 @@ FACT_KEYS: dict[str, tuple[str, str, str, str]] = {
     "pay_out": ("payout_id", "pay_date", "wsid", "cashier"),
     "action_log": ("log_id", "act_date", "ws", "operator_id"),
 }
-
-# Staged line of the report document: position, kind (money, count or rule),
-# label and a typed amount.
-REPORT_LINE = _schema(
-    ("pos", IntegerType()),
-    ("kind", StringType()),
-    ("label", StringType()),
-    ("amount", MONEY),
-)
-
-BOOLEAN = BooleanType()

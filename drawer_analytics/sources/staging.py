@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 PARTITION_COLUMNS = ("store", "dt")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +26,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A staged table read with its schema, columns in the schema's order."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -78,6 +78,14 @@ def _partition_path(path: str, store: str, dt) -> str:
     return f"{path.rstrip('/')}/store={store_part}/dt={dt_part}"
 
 
+def staged_days(spark: SparkSession, path: str, schema: StructType,
+                days: DataFrame) -> DataFrame:
+    """``days`` (``store, dt``) and those the table at ``path`` holds already."""
+    if not exists(spark, path):
+        return days
+    return days.unionByName(read_staged(spark, path, schema).select(*PARTITION_COLUMNS)).distinct()
+
+
 def replace_store_days(spark: SparkSession, df: DataFrame, path: str,
                        store_days: DataFrame) -> DataFrame:
     """Make the table at ``path`` hold exactly ``df`` for every store-day in
@@ -91,7 +99,7 @@ def replace_store_days(spark: SparkSession, df: DataFrame, path: str,
     try:
         covered = store_days.select(*PARTITION_COLUMNS).distinct()
         gone = []
-        if _exists(spark, path):
+        if exists(spark, path):
             old = read_staged(spark, path, schema).select(*PARTITION_COLUMNS).distinct()
             fresh = df.select(*PARTITION_COLUMNS).distinct()
             emptied = (old.join(covered, same_store_day(old, covered), "left_semi")

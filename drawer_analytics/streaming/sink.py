@@ -11,16 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..sources.staging import read_staged
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+from ..sources.staging import exists, read_staged
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -40,7 +33,7 @@ def upsert_by_key(batch: DataFrame, path: str, key: str, bucket_width: int = 100
     spark = batch.sparkSession
     bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint")
     new = batch.withColumn("_bucket", bucket)
-    if _exists(spark, path):
+    if exists(spark, path):
         touched = new.select("_bucket").distinct()
         old = (read_staged(spark, path, new.schema)
                .join(touched, "_bucket", "left_semi")
@@ -54,6 +47,6 @@ def upsert_by_key(batch: DataFrame, path: str, key: str, bucket_width: int = 100
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     """The current rows of an ``upsert_by_key`` table."""
     full = StructType(list(schema.fields) + [StructField("_bucket", LongType())])
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(full).parquet(path).drop("_bucket")

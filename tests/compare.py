@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("inv_pay", "invoice", "pay_out", "action_log", "system_parm", "report_queue",
-          "queue_events", "control_totals")
+          "queue_events", "control_totals", "cash_counts", "store_layouts")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

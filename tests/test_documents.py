@@ -104,3 +104,10 @@ def test_money_text_examples_in_documents(spark):
                                "store string, a decimal(19,4), b decimal(19,4)")
     row = documents.format_document(df).first()
     assert (row["a"], row["b"]) == ("0.00", "1,234.57")
+
+
+def test_nested_maps_merge_at_every_level(spark):
+    left = spark.sql("SELECT 1 AS id, map('a', map('x', 1, 'z', 3), 'b', map('x', 5)) AS m")
+    right = spark.sql("SELECT 1 AS id, map('a', map('y', 2, 'z', CAST(NULL AS INT))) AS m")
+    assert documents.merge_documents(left, right, ["id"]).first()["m"] == {
+        "a": {"x": 1, "y": 2, "z": None}, "b": {"x": 5}}

@@ -10,17 +10,23 @@ from drawer_analytics.plans import jobs
 from drawer_analytics.sources.tables import read_table
 
 
-def test_last_duplicate_wins_and_null_keys_become_empty_text(spark):
+def test_last_duplicate_wins_and_null_keys_stay_apart(spark):
     rows = [("d1", "a", "x", 1, 10), ("d1", "a", "x", 2, 20), ("d1", None, "y", 1, 30),
+            ("d1", "", "y", 1, 31), ("d1", "\\N", "y", 1, 32),
             ("d2", "b", "z", 5, 40)]
     df = spark.createDataFrame(rows, "g string, k1 string, k2 string, o int, v int")
     out = {r["g"]: r["nested"] for r in
            nest_by_keys(df, ["g"], ["k1", "k2"], ["o"]).collect()}
     assert out["d1"]["a"]["x"]["v"] == 20
-    assert out["d1"][""]["y"]["v"] == 30
+    assert [out["d1"][k]["y"]["v"] for k in ("\\N", "", "\\\\N")] == [30, 31, 32]
     assert out["d2"]["b"]["z"].asDict() == {"o": 5, "v": 40}
 
 
+def test_last_key_is_the_leaf_when_every_column_is_a_key(spark):
+    df = spark.createDataFrame([("g", "a", "x")], "g string, k1 string, k2 string")
+    assert nest_by_keys(df, ["g"], ["k1", "k2"], ["k2"]).first()["nested"] == {"a": {"x": "x"}}
+
+
 def test_lookup_collapses_the_last_level(spark):
     df = spark.createDataFrame([("S1", "K1", "v1"), ("S1", "K2", "v2"), ("S2", "K1", None)],
                                "store string, field_id string, field_value string")
@@ -40,8 +46,8 @@ def test_nested_tenders_flatten_back_to_the_last_line_per_key(spark, odd_dir):
     inv_pay = read_table(spark, odd_dir, "inv_pay")
     key = ["store", "pay_date", "workstation_id", "emp", "method", "invoice_no"]
     expected = (inv_pay.select("store", "pay_date", "workstation_id",
-                               F.coalesce("emp_num", F.lit("")).alias("emp"),
-                               F.coalesce("method", F.lit("")).alias("method"),
+                               F.coalesce("emp_num", F.lit("\\N")).alias("emp"),
+                               F.coalesce("method", F.lit("\\N")).alias("method"),
                                "invoice_no", "loaded_at", "pay_id")
                 .groupBy(*key).agg(F.max_by("pay_id", F.struct("loaded_at", "pay_id")).alias("pay_id")))
     assert rows_of(flat) == rows_of(expected)

@@ -15,6 +15,7 @@ from drawer_analytics.sources import staging
 from drawer_analytics.sources.tables import read_fact_store, read_facts, read_table
 
 from .compare import rows_of
+from .worked import facts, settings
 
 CUT = dt.datetime(2026, 11, 20, tzinfo=dt.timezone.utc)
 
@@ -132,3 +133,12 @@ def test_reports_from_the_fact_store_skip_deduplication_and_agree(spark, odd_dir
     doc_fast = documents.report_document(*stored, parm, deduplicated=True)
     assert rows_of(doc_fast.select("store", "dt", "ws", "measures.*")) == rows_of(
         documents.report_document(*raw, parm).select("store", "dt", "ws", "measures.*"))
+
+
+def test_full_refresh_clears_a_store_day_that_left_all_facts(spark, tmp_path):
+    both = [a.unionByName(b) for a, b in zip(facts(spark), facts(spark, store="S2"))]
+    empty = settings(spark, [])
+    refresh.refresh_store_days(spark, *both, empty, str(tmp_path))
+    refresh.refresh_store_days(spark, *facts(spark), empty, str(tmp_path))
+    table = spark.read.parquet(str(tmp_path / "invoice_stats"))
+    assert {r["store"] for r in table.where("num_txn is not null").collect()} == {"S1"}

@@ -64,3 +64,9 @@ def test_parse_money_gives_null_for_numbers_too_large_for_an_amount(spark):
     values = ["9" * 16, "9" * 40, "123456789012345.12345"]
     got = _one(spark, values, "string", text.parse_money)
     assert got == [None, None, Decimal("123456789012345.1235")]
+
+
+def test_parse_money_rounds_once(spark):
+    values = ["0.00004999999999", "1.23454999999999", "1.23455", "-0.00005", "1.5e3"]
+    got = _one(spark, values, "string", text.parse_money)
+    assert [str(v) for v in got] == ["0.0000", "1.2345", "1.2346", "-0.0001", "1500.0000"]
