@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import read, stored
-from .tokens import TextEncoder, default_vocabulary
+from .tokens import default_vocabulary, text_encoder
 
 SMALL = 8
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0,
     vocabulary = vocabulary or default_vocabulary()
 
     def cut(batches):
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

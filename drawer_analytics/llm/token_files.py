@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from drawer_analytics.session import new_work_dir
 
 from .tables import read, stored
-from .tokens import TextEncoder, default_vocabulary
+from .tokens import default_vocabulary, text_encoder
 
 ROWS_PER_BATCH = 64
 
@@ -152,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, length: int = 2048, end_id:
 
     def write(batches):
         part = TaskContext.get().partitionId()
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path, recursive=True)
         name = f"tokens-{part:06d}-{uuid.uuid4().hex[:8]}.arrow"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import regex
@@ -18,6 +19,12 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@cache
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """One encoder per process, so that later tasks find its words known."""
+    return TextEncoder(vocabulary)
+
+
 class TextEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
