@@ -11,13 +11,15 @@ counter, two arrays of equal rank are merged into one of the next rank, so a
 corpus of n batches is held in about log n arrays.
 
 All starts of a passage that share a sampled suffix form a run.  Runs whose whole
-text occurs twice are settled at once.  Only where runs share the suffix but
-differ further out are their starts compared one by one.
+text occurs twice are settled at once.  Where runs share the suffix but differ
+further out, parts of ``PART`` starts are compared in the same way, and only
+those that differ again start by start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ WINDOW = 256
 LOW = np.uint64((1 << 32) - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STRETCH = 1 << 20
-SUFFIXES = "near long, run long, text_key long, low int, high int"
+PART = 16
+PLACE = "text_key long, low int, high int, suffix int"
 
 
 def sampled_runs(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
@@ -61,28 +64,45 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data)
 
 
-def _longs(values: list[int]) -> pa.Array:
-    return pa.array(np.array(values, "u8").view("i8"))
+def _table(hashes: dict[str, list[int]], places: list[tuple], **more: pa.Array) -> pa.RecordBatch:
+    """Columns of unsigned hashes and of places (text key, low, high, suffix)."""
+    columns = {name: pa.array(np.array(values, "u8").view("i8")) for name, values in hashes.items()}
+    key, *at = zip(*places) if places else [()] * 4
+    columns["text_key"] = pa.array(key, pa.int64())
+    columns |= {n: pa.array(v, pa.int32()) for n, v in zip(("low", "high", "suffix"), at)}
+    return pa.RecordBatch.from_pydict(columns | more)
 
 
 def suffix_array(texts: DataFrame, length: int) -> DataFrame:
     """The sampled suffixes of ``texts`` (``text_key``, ``text``) with their runs, in order."""
     def sample(batches):
         for batch in batches:
-            near, run, keys, lows, highs = [], [], [], [], []
+            near, run, places = [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = (text.as_py() or "").encode()
                 for low, high, at in sampled_runs(data, length):
                     near.append(_hash(data[at:at + length - WINDOW + 1]))
                     run.append(_hash(data[low:high + length]))
-                    keys.append(key)
-                    lows.append(low)
-                    highs.append(high)
-            yield pa.record_batch([_longs(near), _longs(run), pa.array(keys, pa.int64()),
-                                   pa.array(lows, pa.int32()), pa.array(highs, pa.int32())],
-                                  ["near", "run", "text_key", "low", "high"])
+                    places.append((key, low, high, at))
+            yield _table({"near": near, "whole": run}, places)
 
-    return texts.mapInArrow(sample, SUFFIXES).sortWithinPartitions("near", "run")
+    return texts.mapInArrow(sample, f"near long, whole long, {PLACE}").sortWithinPartitions(
+        "near", "whole")
+
+
+def settle(rows: DataFrame, *shared: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows with equal ``shared`` hashes by whether their ``whole`` text recurs.
+
+    Returns the ranges of starts that are repeated, and the places still open:
+    where texts differ and one is single, one place of each text.
+    """
+    text = [*shared, "whole"]
+    kinds = rows.groupBy(text).agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "low", "high", "suffix")).alias("one"))
+    repeated = rows.join(kinds.where("n > 1").select(text), text).select("text_key", "low", "high")
+    mixed = (kinds.groupBy(*shared).agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+             .where("kinds > 1 and least = 1").select(*shared))
+    return repeated, kinds.join(mixed, [*shared]).select("near", "one.*")
 
 
 class SuffixIndex:
@@ -96,8 +116,8 @@ class SuffixIndex:
         """Index a batch (``text_key``, ``text``); batches should be of similar size."""
         array, rank = stored(suffix_array(texts, self.length), "suffixes"), 0
         while rank < len(self.levels) and (equal := self.levels[rank]) is not None:
-            array = stored(array.unionByName(equal).repartition("near", "run")
-                           .sortWithinPartitions("near", "run"), "suffixes")
+            array = stored(array.unionByName(equal).repartition("near")
+                           .sortWithinPartitions("near", "whole"), "suffixes")
             self.levels[rank] = None
             rank += 1
         self.levels[rank:rank + 1] = [array]
@@ -113,39 +133,69 @@ class SuffixIndex:
 
         ``texts`` holds all documents that were added.
         """
-        suffixes, length = self.suffixes(), self.length
-        one = F.min(F.struct("text_key", "low", "high")).alias("one")
-        runs = stored(suffixes.groupBy("near", "run").agg(F.count("*").alias("n"), one),
-                      "suffix-runs")
-        whole = suffixes.join(runs.where("n > 1").select("near", "run"), ["near", "run"]).select(
-            "text_key", "low", "high")
-        mixed = (runs.groupBy("near").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-                 .where("kinds > 1 and least = 1").select("near"))
-        unsettled = (runs.join(mixed, "near").select("near", "one.*").groupBy("text_key")
-                     .agg(F.collect_list(F.struct("near", "low", "high")).alias("runs")))
-
-        def passages(batches):
+        length = self.length
+        suffixes = self.suffixes()
+        shared = suffixes.groupBy("near").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        whole, unsettled = settle(stored(suffixes.join(shared, "near"), "shared-suffixes"), "near")
+
+        def cut_out(batches):
             for batch in batches:
-                near, found, keys, starts = [], [], [], []
+                near, places, found = [], [], []
                 for key, text, runs in zip(*(batch.column(i) for i in range(3))):
                     if runs.is_valid:
                         data = text.as_py().encode()
                         for run in runs.as_py():
-                            at = range(run["low"], run["high"] + 1)
-                            found += [_hash(data[i:i + length]) for i in at]
-                            starts += at
-                            near += [run["near"]] * len(at)
-                            keys += [key.as_py()] * len(at)
-                yield pa.record_batch([pa.array(near, pa.int64()), _longs(found),
-                                       pa.array(keys, pa.int64()), pa.array(starts, pa.int32())],
-                                      ["near", "passage", "text_key", "low"])
-
-        single = stored(_with(texts, unsettled).mapInArrow(
-            passages, "near long, passage long, text_key long, low int"), "passages")
-        again = (single.groupBy("near", "passage").agg(F.count("*").alias("n"))
-                 .where("n > 1").drop("n"))
-        return whole.unionByName(single.join(again, ["near", "passage"]).select(
-            "text_key", "low", F.col("low").alias("high")))
+                            low, high = run["low"], run["high"]
+                            near.append(run["near"] % (1 << 64))
+                            places.append((key.as_py(), low, high, run["suffix"]))
+                            found.append(data[low:high + length])
+                yield _table({"near": near}, places, found=pa.array(found, pa.binary()))
+
+        def parts(batches):
+            for near, (key, low, high, at), found in _places(batches):
+                for first in range(at - (at - low) // PART * PART, high + PART, PART):
+                    # ``first`` is the last start that the part can hold.
+                    a, b = max(low, first - PART + 1), min(high, first)
+                    core = found[first - low:first - PART + 1 + length - low]
+                    yield (near, _hash(core), _hash(found[a - low:b + length - low])), (key, a, b, at)
+
+        def starts(batches):
+            for near, (key, low, high, at), found in _places(batches):
+                for i in range(high - low + 1):
+                    yield (near, _hash(found[i:i + length])), (key, low + i, low + i, at)
+
+        runs = unsettled.groupBy("text_key").agg(
+            F.collect_list(F.struct("near", "low", "high", "suffix")).alias("runs"))
+        texts_of_runs = stored(_with(texts, runs).mapInArrow(
+            cut_out, f"near long, {PLACE}, found binary"), "open-runs")
+        some, unsettled = settle(stored(_hashed(texts_of_runs, parts, "near", "core", "whole"),
+                                        "run-parts"), "near", "core")
+        inside = F.col("p.low").between(F.col("r.low"), F.col("r.high"))
+        texts_of_parts = unsettled.alias("p").join(
+            texts_of_runs.alias("r"), (F.col("p.text_key") == F.col("r.text_key"))
+            & (F.col("p.suffix") == F.col("r.suffix")) & inside).select(
+            "p.*", F.substring("r.found", F.col("p.low") - F.col("r.low") + 1,
+                               F.col("p.high") - F.col("p.low") + length).alias("found"))
+        single, _ = settle(stored(_hashed(texts_of_parts, starts, "near", "whole"),
+                                  "single-starts"), "near")
+        return whole.unionByName(some).unionByName(single)
+
+
+def _places(batches) -> Iterator[tuple[int, tuple[int, int, int, int], bytes]]:
+    for batch in batches:
+        near, *place, found = (c.to_pylist() for c in batch.columns)
+        yield from zip((n % (1 << 64) for n in near), zip(*place), found)
+
+
+def _hashed(found: DataFrame, split, *names: str) -> DataFrame:
+    """Rows of hashes and places that ``split`` makes of texts, a bounded number at a time."""
+    def scan(batches):
+        for rows in batched(split(batches), 100_000):
+            hashes, places = zip(*rows)
+            yield _table(dict(zip(names, zip(*hashes))), places)
+
+    return found.select("near", "text_key", "low", "high", "suffix", "found").mapInArrow(
+        scan, ", ".join(f"{n} long" for n in names) + f", {PLACE}")
 
 
 def _with(texts: DataFrame, found: DataFrame) -> DataFrame:
