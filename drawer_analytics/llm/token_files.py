@@ -2,15 +2,16 @@
 
 A file is in the Arrow IPC file format.  Each row is one sequence:
 
-``tokens``      fixed-size list of unsigned 32-bit ids, padded with zero
-``mask``        fixed-size list of bytes, 1 where ``tokens`` holds an id
+``tokens``      fixed-size list of unsigned ids, padded with zero; 16 bits wide if
+                the vocabulary allows, else 32
+``mask``        fixed-size list of booleans, true where ``tokens`` holds an id
 ``doc_ids``     the documents that begin in the sequence
 ``doc_starts``  where in the sequence each of them begins
 
 Documents follow each other without gaps and run on from one sequence to the
 next; only the last sequence of a file is padded.  All batches of a file but
 the last hold the same number of rows, so a sequence is found by its number
-and read from a memory-mapped file without copying.
+and its ids are read from a memory-mapped file without copying.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ from .tokens import default_vocabulary, text_encoder
 ROWS_PER_BATCH = 64
 
 
-def sequence_schema(length: int) -> pa.Schema:
+def sequence_schema(length: int, vocabulary_size: int) -> pa.Schema:
     return pa.schema([
-        ("tokens", pa.list_(pa.uint32(), length)),
-        ("mask", pa.list_(pa.uint8(), length)),
+        ("tokens", pa.list_(pa.uint16() if vocabulary_size <= 1 << 16 else pa.uint32(), length)),
+        ("mask", pa.list_(pa.bool_(), length)),
         ("doc_ids", pa.list_(pa.int64())),
         ("doc_starts", pa.list_(pa.int32())),
     ])
@@ -46,12 +47,12 @@ def sequence_schema(length: int) -> pa.Schema:
 class SequenceWriter:
     """Writes documents to one file, holding one batch of sequences at a time."""
 
-    def __init__(self, sink, length: int):
+    def __init__(self, sink, length: int, vocabulary_size: int):
         self._length = length
-        self._schema = sequence_schema(length)
+        self._schema = sequence_schema(length, vocabulary_size)
         self._file = pa.ipc.new_file(sink, self._schema)
         self._room = ROWS_PER_BATCH * length
-        self._ids = np.zeros(self._room, "<u4")
+        self._ids = np.zeros(self._room, self._schema.field("tokens").type.value_type.to_pandas_dtype())
         self._filled = 0
         self._begun: list[tuple[int | None, int]] = []
 
@@ -70,7 +71,7 @@ class SequenceWriter:
         rows = -(-self._filled // self._length)
         size = rows * self._length
         self._ids[self._filled: size] = 0
-        mask = (np.arange(size) < self._filled).astype("u1")
+        mask = np.arange(size) < self._filled
         starts = np.array([at for _, at in self._begun], "i8")
         cuts = pa.array(np.searchsorted(starts, np.arange(rows + 1) * self._length), pa.int32())
         docs = pa.array([d for d, _ in self._begun], pa.int64())
@@ -91,7 +92,7 @@ class SequenceWriter:
 class SequenceFile:
     """Random access to the sequences of one file.
 
-    A local file is memory-mapped: the arrays returned are views of it.
+    A local file is memory-mapped: the ids returned are views of it.
     """
 
     def __init__(self, uri: str):
@@ -114,15 +115,15 @@ class SequenceFile:
             raise IndexError(number)
         batch = self._file.get_batch(number // ROWS_PER_BATCH)
         row = batch.slice(number % ROWS_PER_BATCH, 1)
-        return tuple(row.column(c).flatten().to_numpy(zero_copy_only=True)
-                     for c in ("tokens", "mask"))
+        return (row.column("tokens").flatten().to_numpy(zero_copy_only=True),
+                row.column("mask").flatten().to_numpy(zero_copy_only=False))
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Each document's id, its start in the file and its token ids, in order."""
         base, open_doc, parts = 0, None, []
         for batch in self.batches():
             ids = batch.column("tokens").flatten().to_numpy()
-            ids = ids[: int(batch.column("mask").flatten().to_numpy().sum())]
+            ids = ids[: batch.column("mask").flatten().true_count].astype("<u4")
             rows = np.repeat(np.arange(batch.num_rows), batch.column("doc_ids").value_lengths())
             starts = rows * self.length + batch.column("doc_starts").flatten().to_numpy()
             edges = [*starts.tolist(), len(ids)]
@@ -161,7 +162,7 @@ def write_token_files(docs: DataFrame, folder: str, length: int = 2048, end_id:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if writer is None:
                     sink = system.open_output_stream(f"{path}/{name}")
-                    writer = SequenceWriter(sink, length)
+                    writer = SequenceWriter(sink, length, encoder.size)
                 ids = np.append(encoder.ids(text.as_py()), np.uint32(end_id))
                 writer.add(doc_id, ids)
                 n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)

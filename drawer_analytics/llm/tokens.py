@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 # Where the vocabulary cuts a text before it merges bytes; no merge crosses a cut.
 CUTS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def default_vocabulary() -> str:
@@ -33,9 +33,10 @@ class TextEncoder:
     which the common words are among.
     """
 
-    def __init__(self, vocabulary: str, memory: int = 400_000):
+    def __init__(self, vocabulary: str, memory: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True
+        self.size = self._tokenizer.get_vocab_size()
         self._memory = memory
         self._known: dict[str, bytes] = {}
 
