@@ -97,8 +97,10 @@ def settle(rows: DataFrame, *shared: str) -> tuple[DataFrame, DataFrame]:
     where texts differ and one is single, one place of each text.
     """
     text = [*shared, "whole"]
-    kinds = rows.groupBy(text).agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "low", "high", "suffix")).alias("one"))
+    # Stored tables on both sides let Spark split a join at a text with very many places.
+    kinds = stored(rows.groupBy(text).agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "low", "high", "suffix")).alias("one")),
+        "text-kinds")
     repeated = rows.join(kinds.where("n > 1").select(text), text).select("text_key", "low", "high")
     mixed = (kinds.groupBy(*shared).agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
              .where("kinds > 1 and least = 1").select(*shared))
@@ -135,7 +137,8 @@ class SuffixIndex:
         """
         length = self.length
         suffixes = self.suffixes()
-        shared = suffixes.groupBy("near").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        shared = stored(suffixes.groupBy("near").agg(F.count("*").alias("n"))
+                        .where("n > 1").drop("n"), "shared-keys")
         whole, unsettled = settle(stored(suffixes.join(shared, "near"), "shared-suffixes"), "near")
 
         def cut_out(batches):
