@@ -142,10 +142,11 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         df = frames[name]
         covered = header_days if name == "header_params" else days
         path = f"{root.rstrip('/')}/{name}"
-        if store_days is None and not whole_tables:
-            covered = staging.staged_days(spark, path, df.schema, covered)
         if whole_tables:
             staging.overwrite_table(df, path)
+        elif store_days is None:
+            staging.replace_store_days(
+                spark, df, path, staging.staged_days(spark, path, df.schema, covered))
         else:
             staging.replace_store_days(spark, df, path, covered)
         stored = staging.read_staged(spark, path, df.schema)
