@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import connected_components, roots
+from .components import connected_components
 from .tables import read, stored
 
 FEW = 1 << 16
