@@ -11,7 +11,6 @@ such as workstation ``01`` or dates are never re-inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PARTITION_COLUMNS = ("store", "dt")
