@@ -4,10 +4,11 @@ The staged tables (tenders per cashier and method, payouts per cashier,
 sales and rounding, invoice statistics, first employee, actions per operator
 and code, coupons) are each a single ``groupBy`` over the drawer key.
 
-``drawer_totals`` computes every drawer-level sum the reports need with ONE
-shuffle on the drawer key: the four facts are projected to a common shape,
-unioned and aggregated together, so no fact is joined to another and no
-amount can be multiplied by a join. Partial aggregation runs before the
+``drawer_totals`` computes every drawer-level sum the reports need: tender,
+payout and action lines are projected to a common shape, unioned and
+aggregated together, and invoices are summed apart, since the name of who
+opened the drawer would make Spark sort. Both meet at one row per drawer, so
+no amount can be multiplied by a join. Partial aggregation runs before each
 shuffle, so a large store or drawer reaches its reducer as one row per map
 task.
 """
@@ -46,10 +47,24 @@ def payouts_by_cashier(pay_out: DataFrame) -> DataFrame:
             .agg(money(F.sum("line_amt")).alias("payout")))
 
 
+def tender_sums(inv_pay: DataFrame) -> DataFrame:
+    """Amount and cash rounding per drawer, cashier and method.
+
+    These few rows give the same sums per drawer as the tender lines do.
+    """
+    return (tenders(inv_pay).groupBy(*K, "emp", "method")
+            .agg(money(F.sum("pay_amt")).alias("pay_amt"),
+                 money(F.sum("payment_discount")).alias("payment_discount")))
+
+
 def sales_and_rounding(inv_pay: DataFrame) -> DataFrame:
     """All tenders of a drawer, coupons included, and its cash rounding."""
-    return (tenders(inv_pay)
-            .groupBy(*K)
+    return drawer_sales(tenders(inv_pay))
+
+
+def drawer_sales(lines: DataFrame) -> DataFrame:
+    """``sales_and_rounding`` of distinct tender lines or of ``tender_sums``."""
+    return (lines.groupBy(*K)
             .agg(money(F.sum("pay_amt")).alias("gross_sales"),
                  money(F.sum("payment_discount")).alias("payment_discount")))
 
@@ -75,15 +90,31 @@ def invoice_stats(invoice: DataFrame) -> DataFrame:
                  money(F.sum("tax2")).alias("tax2")))
 
 
+def invoice_totals(invoice: DataFrame) -> DataFrame:
+    """Per drawer ``n_inv``, ``first_time``, ``first_emp``, ``tax1`` and ``tax2``, in one scan.
+
+    Invoices are summed per cashier first, without sorting; the opener is then
+    picked from those few rows.
+    """
+    per_cashier = invoices(invoice).groupBy(*K, "emp").agg(
+        F.count(F.lit(1)).alias("n_inv"), F.min("invoice_time").alias("first_time"),
+        F.sum("tax1").alias("tax1"), F.sum("tax2").alias("tax2"))
+    return (per_cashier.groupBy(*K)
+            .agg(F.sum("n_inv").alias("n_inv"),
+                 first_invoice(F.col("first_time"), F.col("emp")).alias("f"),
+                 money(F.sum("tax1")).alias("tax1"), money(F.sum("tax2")).alias("tax2"))
+            .select(*K, "n_inv", F.col("f.t").alias("first_time"),
+                    F.col("f.emp").alias("first_emp"), "tax1", "tax2"))
+
+
 def first_employee(invoice: DataFrame) -> DataFrame:
     """Who rang each drawer's earliest invoice of its own day."""
-    first = first_invoice(F.col("invoice_time"), F.col("emp")).alias("f")
-    return (invoices(invoice)
-            .where(F.col("invoice_time").isNotNull())
-            .select(*K, "invoice_time", "emp")
-            .groupBy(*K).agg(first)
-            .where(F.col("f").isNotNull())
-            .select(*K, F.col("f.t").alias("first_time"), F.col("f.emp").alias("first_emp")))
+    return opener(invoice_totals(invoice))
+
+
+def opener(totals: DataFrame) -> DataFrame:
+    """``first_employee`` from ``invoice_totals``; drawers without a timed invoice have none."""
+    return totals.where(F.col("first_time").isNotNull()).select(*K, "first_time", "first_emp")
 
 
 def actions_by_operator(action_log: DataFrame) -> DataFrame:
@@ -99,8 +130,12 @@ def actions_by_operator(action_log: DataFrame) -> DataFrame:
 
 def coupon_totals(inv_pay: DataFrame) -> DataFrame:
     """Coupon tenders per drawer; drawers without coupons get no row."""
-    return (tenders(inv_pay)
-            .where(F.col("method") == "Coupon")
+    return drawer_coupons(tenders(inv_pay))
+
+
+def drawer_coupons(lines: DataFrame) -> DataFrame:
+    """``coupon_totals`` of distinct tender lines or of ``tender_sums``."""
+    return (lines.where(F.col("method") == "Coupon")
             .groupBy(*K)
             .agg(money(F.sum("pay_amt")).alias("coupon")))
 
@@ -129,10 +164,9 @@ ACTION_KINDS = (("delete", "1"), ("refund", "2"), ("void", "3"), ("discount", "9
 
 
 _TOTALS_INPUT = (
-    [(c, "int") for c in ("is_pay", "is_inv", "is_pout", "is_act")]
+    [(c, "int") for c in ("is_pay", "is_pout", "is_act")]
     + [(c, "decimal(19,4)") for c in ("total", "cash", "debit", "credit", "coupon", "discount",
-                                      "line_amt", "pay_total", "tax1", "tax2")]
-    + [("invoice_time", "timestamp"), ("inv_emp", "string")]
+                                      "line_amt", "pay_total")]
     + [(f"{k}_one", "int") for k, _ in ACTION_KINDS]
     + [(f"{k}_amt", "decimal(19,4)") for k, _ in ACTION_KINDS]
 )
@@ -146,7 +180,7 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
                   pay_out: DataFrame | None = None,
                   action_log: DataFrame | None = None,
                   deduplicated: bool = False, action_sums: bool = True) -> DataFrame:
-    """Every raw drawer sum, for every drawer seen in any fact, in one shuffle.
+    """Every raw drawer sum, for every drawer seen in any fact given.
 
     Without ``action_sums`` the action log only names drawers: its rows are
     combined before the shuffle and need no de-duplication.
@@ -174,9 +208,6 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
     if pay_out is not None:
         parts.append(payouts(pay_out).select(*K, F.lit(1).alias("is_pout"),
                                              "line_amt", "pay_total"))
-    if invoice is not None:
-        parts.append(invoices(invoice).select(*K, F.lit(1).alias("is_inv"), "invoice_time",
-                                              F.col("emp").alias("inv_emp"), "tax1", "tax2"))
     if action_log is not None and not action_sums:
         parts.append(action_log.select("store", F.col("act_date").alias("dt"), "ws",
                                        F.lit(1).alias("is_act")))
@@ -195,21 +226,22 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
                if name not in present]
     if missing:
         rows = rows.select("*", *missing)
+    counts = ("n_pay", "n_pout", "n_act", *(f"{kind}_count" for kind, _ in ACTION_KINDS))
     totals = rows.groupBy(*K).agg(
         F.count("is_pay").alias("n_pay"),
-        F.count("is_inv").alias("n_inv"),
         F.count("is_pout").alias("n_pout"),
         F.count("is_act").alias("n_act"),
         *[money(F.sum(c)).alias(c) for c in ("total", "cash", "debit", "credit", "coupon",
-                                             "discount", "line_amt", "pay_total", "tax1", "tax2")],
-        F.min("invoice_time").alias("first_time"),
+                                             "discount", "line_amt", "pay_total")],
         *[F.count(f"{kind}_one").alias(f"{kind}_count") for kind, _ in ACTION_KINDS],
         *[money(F.sum(f"{kind}_amt")).alias(f"{kind}_amount") for kind, _ in ACTION_KINDS],
     )
     if invoice is None:
-        return totals.withColumn("first_emp", F.lit(None).cast("string"))
-    # The opener needs a string-valued minimum, which Spark aggregates by
-    # sorting; keeping it apart confines that sort to the timed invoices'
-    # three key columns, time and employee, and leaves the totals above a
-    # hash aggregate. Both sides come out hash-partitioned on the drawer key.
-    return totals.join(first_employee(invoice).drop("first_time"), list(K), "left")
+        return totals.select(
+            "*", F.lit(0).cast("bigint").alias("n_inv"),
+            F.lit(None).cast("timestamp").alias("first_time"),
+            F.lit(None).cast("string").alias("first_emp"),
+            *[F.lit(None).cast(MONEY).alias(c) for c in ("tax1", "tax2")])
+    # Both sides come out hash-partitioned on the drawer key.
+    return totals.join(invoice_totals(invoice), list(K), "full").withColumns(
+        {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in (*counts, "n_inv")})

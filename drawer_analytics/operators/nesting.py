@@ -30,9 +30,9 @@ def _key(c: str) -> Column:
 def _nest(df: DataFrame, group: Sequence[str], keys: Sequence[str], leaf: Column,
           order: Sequence[str], name: str) -> DataFrame:
     levels = [f"_k{i}" for i in range(len(keys))]
-    cur = (df.select(*group, *[_key(k).alias(a) for k, a in zip(keys, levels)],
+    rows = df.select(*group, *[_key(k).alias(a) for k, a in zip(keys, levels)],
                      leaf.alias("_v"), F.struct(*order).alias("_o"))
-           .repartition(*group)
+    cur = ((rows.repartition(*group) if group else rows)
            .groupBy(*group, *levels).agg(F.max_by("_v", "_o").alias("_v")))
     for depth in reversed(range(len(levels))):
         entry = F.struct(F.col(levels[depth]).alias("key"), F.col("_v").alias("value"))

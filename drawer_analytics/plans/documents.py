@@ -12,8 +12,7 @@ A document is one row per drawer::
 Each fact runs through one linear pipeline to drawer grain: tender and
 payout lines through one grouping-set aggregate that yields both the
 sections and the drawer sums (``tender_part``), action lines through the
-operator matrix (``operator_part``), invoices through their statistics
-(``invoice_part``). Every fact is de-duplicated and shuffled once, and the
+operator matrix (``operator_part``), invoices through their totals. Every fact is de-duplicated and shuffled once, and the
 parts meet in full outer joins on the drawer key, so no join can multiply
 amounts. The header is joined by store; Spark broadcasts it when its
 statistics show it small.
@@ -43,10 +42,10 @@ from ..operators.aggregates import (
     COUPON,
     CREDIT,
     DEBIT,
-    first_employee,
+    invoice_totals,
     money,
 )
-from ..operators.conform import invoices, payouts, tenders
+from ..operators.conform import payouts, tenders
 from ..sources.schemas import MONEY
 from .profiles import STANDARD, Profile
 from .summary import SUMMARY_COLUMNS, measures
@@ -130,14 +129,6 @@ def operator_part(action_log: DataFrame, deduplicated: bool = False) -> DataFram
           for (kind, _), (_items, amt) in zip(ACTION_KINDS, rollups.ACTION_COLUMNS)])
 
 
-def invoice_part(invoice: DataFrame) -> DataFrame:
-    """Per drawer with invoices: count, first time, taxes and the opener."""
-    stats = invoices(invoice).groupBy(*K).agg(
-        F.count(F.lit(1)).alias("n_inv"), F.min("invoice_time").alias("first_time"),
-        money(F.sum("tax1")).alias("tax1"), money(F.sum("tax2")).alias("tax2"))
-    return stats.join(first_employee(invoice).drop("first_time"), list(K), "left")
-
-
 def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
                     action_log: DataFrame, system_parm: DataFrame,
                     profile: Profile = STANDARD, deduplicated: bool = False,
@@ -154,7 +145,7 @@ def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
     """
     parts = (tender_part(inv_pay, pay_out, profile, deduplicated)
              .join(operator_part(action_log, deduplicated), list(K), "full")
-             .join(invoice_part(invoice), list(K), "full"))
+             .join(invoice_totals(invoice), list(K), "full"))
     if drawers is not None:
         parts = parts.join(drawers.select(*K), list(K), "full")
     zero_counts = ["n_pay", "n_pout", "n_debit", "n_credit", "n_inv"] + [

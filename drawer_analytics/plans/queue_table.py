@@ -1,31 +1,53 @@
-"""The request queue as a table updated in place from its event log."""
+"""The request queue as a table kept up to date from its event log.
+
+Each merge writes a whole new copy of the queue beside the current one and
+leaves the current one alone, so a merge that fails costs nothing. Two copies,
+``<path>.a`` and ``<path>.b``, take turns; the current one is the last that
+was finished.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.schemas import REPORT_QUEUE
-from ..sources.staging import read_staged
 from .requests import queue_status_upsert
 
 QUEUE_COLUMNS = ("id", "store", "dt", "ws", "type", "status", "submitted_at", "run_at",
                  "completed_at", "log")
 
 
+def _copies(spark: SparkSession, path: str) -> list[str]:
+    """Both copies' folders, the current one first; ``path`` itself before any merge."""
+    finished = {}
+    for folder in (f"{path}.a", f"{path}.b"):
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        files = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        finished[folder] = files.getFileStatus(mark).getModificationTime() \
+            if files.exists(mark) else -1
+    if max(finished.values()) < 0:
+        return [path, f"{path}.a"]
+    return sorted(finished, key=finished.get, reverse=True)
+
+
+def read_queue(spark: SparkSession, path: str) -> DataFrame:
+    """The queue as the last finished merge left it."""
+    return spark.read.parquet(_copies(spark, path)[0])
+
+
+def replace_queue(spark: SparkSession, path: str, queue: DataFrame) -> None:
+    """Make ``queue``, which may be read from the table itself, the current copy."""
+    queue.write.mode("overwrite").parquet(_copies(spark, path)[1])
+
+
 def upsert_status(spark: SparkSession, path: str, queue_events: DataFrame) -> DataFrame:
     """Merge the events' latest status, times and log into the queue at ``path``.
 
-    The merged table is checkpointed to the shared checkpoint folder first,
-    which cuts its lineage to the old files, and then written over the
-    table. Unknown ids add nothing; merging the same events again gives the
-    same table.
+    Unknown ids add nothing; merging the same events again gives the same table.
     """
-    current = spark.read.parquet(path)
-    base = current.select(*REPORT_QUEUE.fieldNames())
-    merged = queue_status_upsert(base, queue_events)
+    current = read_queue(spark, path)
+    merged = queue_status_upsert(current.select(*REPORT_QUEUE.fieldNames()), queue_events)
     if "print_at" in current.columns:
-        extra = current.select("id", "print_at", "print_by")
-        merged = merged.join(extra, "id", "left")
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return read_staged(spark, path, merged.schema).select(*QUEUE_COLUMNS)
+        merged = merged.join(current.select("id", "print_at", "print_by"), "id", "left")
+    replace_queue(spark, path, merged)
+    return read_queue(spark, path).select(*QUEUE_COLUMNS)

@@ -15,10 +15,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import K
 from ..operators import aggregates as agg
 from ..operators import conform
 from ..sources import staging
-from ..sources.schemas import FACT_KEYS, FACT_TABLES
+from ..sources.schemas import FACT_KEYS, FACT_TABLES, conformed_names
 
 # Staged tables a refresh rebuilds, in refresh order.
 STAGED_TABLES = ("payments_by_method", "payouts_by_cashier", "sales_and_rounding",
@@ -26,48 +27,25 @@ STAGED_TABLES = ("payments_by_method", "payouts_by_cashier", "sales_and_rounding
                  "header_params")
 
 
-def business_dates(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each fact with its business date as ``dt`` (the original column dropped)."""
-    out = {}
-    for name, df in facts.items():
-        dt = FACT_KEYS[name][1]
-        out[name] = df.withColumnRenamed(dt, "dt")
-    return out
-
-
-def ingest_facts(facts: dict[str, DataFrame], root: str,
-                 rows_per_file: int = 2_000_000) -> DataFrame:
+def ingest_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the conformed fact store; return rows read and kept per store-day.
 
-    Each fact keeps its declared columns, the business date becoming the
-    ``dt`` partition. A first, column-pruned pass counts the rows of each
-    store-day; each store-day then gets ``ceil(rows / rows_per_file)``
-    salt values, so a store holding a large share of the rows is spread over
-    proportionally many tasks while a small store-day stays in one. The one
-    shuffle of the fact rows, on store, date and a salt drawn from a hash of
-    the row id, both lays out the files and brings copies of a row together,
-    so ``dropDuplicates`` runs on that partitioning without another shuffle.
-    Re-loading replaces the loaded store-days only.
+    Each fact names its business date, workstation and employee ``dt``, ``ws``
+    and ``emp``; other columns are as declared. Copies of a row are combined
+    before the shuffle that removes them, and the write splits a store-day too
+    large for one task by its size. Re-loading replaces the loaded store-days
+    only.
     """
     counts = []
-    for name, df in business_dates(facts).items():
+    for name, raw in facts.items():
         path = f"{root.rstrip('/')}/{name}"
-        row_id = FACT_KEYS[name][0]
+        df = raw.withColumnsRenamed(conformed_names(name))
+        staging.write_store_days(df.distinct(), path)
         read = df.groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_read"))
-        salts = read.select("store", "dt", F.greatest(
-            F.lit(1), F.ceil(F.col("rows_read") / F.lit(rows_per_file))).cast("int").alias("_n"))
-        keyed = df.join(salts, ["store", "dt"]).withColumn(
-            "_salt", F.pmod(F.xxhash64(row_id), F.col("_n")))
-        kept = (keyed.repartition("store", "dt", "_salt").dropDuplicates()
-                .drop("_salt", "_n"))
-        staging.write_store_days_clustered(kept, path)
-        spark = df.sparkSession
-        stored = staging.read_staged(spark, path, df.schema)
-        written = (stored.join(read.select("store", "dt"), ["store", "dt"], "left_semi")
+        written = (staging.read_staged(df.sparkSession, path, df.schema)
                    .groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_kept")))
         counts.append(read.join(written, ["store", "dt"], "left")
-                      .select(F.lit(name).alias("fact"), "store", "dt", "rows_read",
-                              F.coalesce("rows_kept", F.lit(0)).alias("rows_kept")))
+                      .select(F.lit(name).alias("fact"), "store", "dt", "rows_read", "rows_kept"))
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)
@@ -88,14 +66,22 @@ def fact_store_days(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
 def staged_frames(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
                   action_log: DataFrame, system_parm: DataFrame) -> dict[str, DataFrame]:
     """The staged aggregates, each exactly as its own job computes it."""
+    return _staged(agg.tender_sums(inv_pay), agg.invoice_totals(invoice), pay_out, action_log,
+                   system_parm)
+
+
+def _staged(tenders: DataFrame, invoices: DataFrame, pay_out: DataFrame,
+            action_log: DataFrame, system_parm: DataFrame) -> dict[str, DataFrame]:
     return {
-        "payments_by_method": agg.payments_by_method(inv_pay),
+        "payments_by_method": tenders.drop("payment_discount"),
         "payouts_by_cashier": agg.payouts_by_cashier(pay_out),
-        "sales_and_rounding": agg.sales_and_rounding(inv_pay),
-        "invoice_stats": agg.invoice_stats(invoice),
-        "first_employee": agg.first_employee(invoice),
+        "sales_and_rounding": agg.drawer_sales(tenders),
+        "invoice_stats": invoices.select(
+            *K, F.col("n_inv").alias("num_txn"), agg.hhmmss(F.col("first_time")).alias("start_time"),
+            "tax1", "tax2"),
+        "first_employee": agg.opener(invoices),
         "actions_by_operator": agg.actions_by_operator(action_log),
-        "coupon_totals": agg.coupon_totals(inv_pay),
+        "coupon_totals": agg.drawer_coupons(tenders),
         "header_params": conform.header_params(system_parm)
         .withColumn("dt", F.lit(None).cast("date")),
     }
@@ -122,8 +108,8 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
     ``staged_table, store, dt, rows`` for the refreshed store-days.
 
     A refresh of everything also covers store-days that are staged but have left
-    all facts, so their old rows go. ``whole_tables`` overwrites each staged table entirely instead, dropping
-    store-days the input no longer has (a full rebuild).
+    all facts, so their old rows go. ``whole_tables`` overwrites each staged
+    table entirely instead (a full rebuild).
     """
     facts = (inv_pay, invoice, pay_out, action_log)
     if store_days is None:
@@ -135,7 +121,9 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         stores, dates = list(bounds["s"]), list(bounds["d"])
         facts = tuple(_restrict(df, FACT_KEYS[n][1], days, stores, dates)
                       for n, df in zip(FACT_TABLES, facts))
-    frames = staged_frames(*facts, system_parm)
+    # Three tables read the tender sums and two the invoice totals: computed once.
+    shared = [agg.tender_sums(facts[0]).persist(), agg.invoice_totals(facts[1]).persist()]
+    frames = _staged(*shared, *facts[2:], system_parm)
     header_days = system_parm.select("store").distinct().withColumn("dt", F.lit(None).cast("date"))
 
     def rebuild(name: str) -> DataFrame:
@@ -158,6 +146,8 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
     # Spark jobs, sharing the cluster rather than waiting on each other.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         results = list(pool.map(rebuild, STAGED_TABLES))
+    for sums in shared:
+        sums.unpersist()
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

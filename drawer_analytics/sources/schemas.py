@@ -152,3 +152,8 @@ FACT_KEYS: dict[str, tuple[str, str, str, str]] = {
     "pay_out": ("payout_id", "pay_date", "wsid", "cashier"),
     "action_log": ("log_id", "act_date", "ws", "operator_id"),
 }
+
+
+def conformed_names(name: str) -> dict[str, str]:
+    """The common names of a fact's date, workstation and employee columns."""
+    return dict(zip(FACT_KEYS[name][1:], ("dt", "ws", "emp")))

@@ -2,18 +2,21 @@
 
 Staged tables are written with Spark's dynamic partition overwrite, so a
 refresh replaces exactly the store-days present in the new rows and leaves
-every other store-day as it was. A store-day that the refresh covers but
-that no longer has rows is cleared by overwriting its partition with an
-empty result. Reads always use the declared schema, so partition values
-such as workstation ``01`` or dates are never re-inferred.
+every other store-day as it was. Such a write cannot leave a store-day empty,
+so one that the refresh covers but that no longer has rows is replaced by a
+single row marked ``_emptied``, which ``read_staged`` leaves out. Reads always
+use the declared schema, so partition values such as workstation ``01`` or
+dates are never re-inferred.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 PARTITION_COLUMNS = ("store", "dt")
+EMPTIED = "_emptied"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,7 +30,9 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A staged table read with its schema, columns in the schema's order."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    marked = StructType([*schema.fields, StructField(EMPTIED, BooleanType())])
+    return (spark.read.schema(marked).parquet(path).where(F.col(EMPTIED).isNull())
+            .select(*schema.fieldNames()))
 
 
 def clustered(df: DataFrame) -> DataFrame:
@@ -71,12 +76,6 @@ def same_store_day(a: DataFrame, b: DataFrame):
     return (a["store"] == b["store"]) & a["dt"].eqNullSafe(b["dt"])
 
 
-def _partition_path(path: str, store: str, dt) -> str:
-    store_part = "__HIVE_DEFAULT_PARTITION__" if store is None else store
-    dt_part = "__HIVE_DEFAULT_PARTITION__" if dt is None else dt.isoformat()
-    return f"{path.rstrip('/')}/store={store_part}/dt={dt_part}"
-
-
 def staged_days(spark: SparkSession, path: str, schema: StructType,
                 days: DataFrame) -> DataFrame:
     """``days`` (``store, dt``) and those the table at ``path`` holds already."""
@@ -86,32 +85,24 @@ def staged_days(spark: SparkSession, path: str, schema: StructType,
 
 
 def replace_store_days(spark: SparkSession, df: DataFrame, path: str,
-                       store_days: DataFrame) -> DataFrame:
+                       store_days: DataFrame) -> None:
     """Make the table at ``path`` hold exactly ``df`` for every store-day in
     ``store_days`` (columns ``store, dt``); other store-days keep their rows.
 
-    Returns the store-days that were cleared because they have no new rows.
-    Store codes are path-safe upper-case codes and dates are ISO dates.
+    One write replaces filled and emptied store-days together, however many
+    there are.
     """
-    schema = df.schema
+    if not exists(spark, path):
+        write_store_days(df, path)
+        return
     df = df.persist()
     try:
         covered = store_days.select(*PARTITION_COLUMNS).distinct()
-        gone = []
-        if exists(spark, path):
-            old = read_staged(spark, path, schema).select(*PARTITION_COLUMNS).distinct()
-            fresh = df.select(*PARTITION_COLUMNS).distinct()
-            emptied = (old.join(covered, same_store_day(old, covered), "left_semi")
-                       .join(fresh, same_store_day(old, fresh), "left_anti"))
-            # Emptied store-days are few (a day whose rows all went away);
-            # their list is the only thing the driver sees.
-            gone = emptied.collect()
-        write_store_days(df, path)
-        empty = spark.createDataFrame([], StructType(
-            [f for f in schema.fields if f.name not in PARTITION_COLUMNS]))
-        for row in gone:
-            empty.write.mode("overwrite").parquet(_partition_path(path, row["store"], row["dt"]))
+        old = read_staged(spark, path, df.schema).select(*PARTITION_COLUMNS).distinct()
+        fresh = df.select(*PARTITION_COLUMNS).distinct()
+        emptied = (old.join(covered, same_store_day(old, covered), "left_semi")
+                   .join(fresh, same_store_day(old, fresh), "left_anti")
+                   .withColumn(EMPTIED, F.lit(True)))
+        write_store_days(df.unionByName(emptied, allowMissingColumns=True), path)
     finally:
         df.unpersist()
-    return spark.createDataFrame(gone, StructType(
-        [f for f in schema.fields if f.name in PARTITION_COLUMNS]))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from ..session import use_utc
-from .schemas import FACT_KEYS, TABLES
+from .schemas import TABLES, conformed_names
 from .staging import read_staged
 
 
@@ -38,12 +38,11 @@ def read_fact_store(spark: SparkSession, root: str, name: str) -> DataFrame:
     folders. Jobs given these facts can skip their own de-duplication.
     """
     use_utc(spark)
-    schema = TABLES[name]
-    dt = FACT_KEYS[name][1]
-    stored = StructType([f for f in schema.fields if f.name != dt]
-                        + [StructField("dt", DateType())])
+    names = conformed_names(name)
+    stored = StructType([StructField(names.get(f.name, f.name), f.dataType)
+                         for f in TABLES[name].fields])
     rows = read_staged(spark, f"{root.rstrip('/')}/{name}", stored)
-    return rows.withColumnRenamed("dt", dt).select(*schema.fieldNames())
+    return rows.withColumnsRenamed({common: own for own, common in names.items()})
 
 
 def read_store(spark: SparkSession, data_dir: str, store: str) -> DataFrame:

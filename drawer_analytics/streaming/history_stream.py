@@ -5,10 +5,9 @@ Events are read as a file stream. Each micro-batch:
 1. removes copies within the batch with ``distinct`` (combined map-side,
    so even a flood of copies of one event reaches a reducer once per map
    task);
-2. merges the batch into the event store, a table of distinct events
-   bucketed by ranges of the request id: the touched buckets are rewritten
-   as their stored events plus the new ones, de-duplicated, so a copy or a
-   late event arriving in a later batch counts once;
+2. appends to the event store, a table of distinct events bucketed by ranges
+   of the request id, the events it does not hold yet, so a copy arriving in a
+   later batch counts once and no stored file is rewritten;
 3. recomputes the history of the requests the batch touched from the event
    store with the same aggregation as the batch job, and upserts it by id.
 
@@ -29,7 +28,7 @@ from ..plans.requests import history_aggs
 from ..session import use_utc
 from ..sources.schemas import QUEUE_EVENTS
 from ..sources.staging import read_staged
-from .sink import read_keyed, replace_partitions, upsert_by_key
+from .sink import read_keyed, touched_buckets, upsert_by_key
 
 EVENT_COLUMNS = ("request_id", "seq", "ts", "status", "message")
 BUCKET_WIDTH = 100_000
@@ -53,18 +52,22 @@ class HistoryBatch:
         spark = batch.sparkSession
         new = batch.select(*EVENT_COLUMNS).distinct().withColumn("_bucket", _bucket()).persist()
         try:
-            touched = new.select("_bucket").distinct()
-            stored = read_staged(spark, self.events_path, _EVENT_STORE)
-            merged = (stored.join(touched, "_bucket", "left_semi").unionByName(new)
-                      .distinct().checkpoint(eager=True))
-            replace_partitions(merged, self.events_path, ["_bucket"])
+            buckets = touched_buckets(new)
+            known = self._stored(spark, buckets).select("request_id", "seq")
+            (new.join(known, ["request_id", "seq"], "left_anti")
+             .hint("rebalance", "_bucket").write.mode("append")
+             .partitionBy("_bucket").parquet(self.events_path))
             ids = new.select("request_id").distinct()
-            events = merged.join(ids, "request_id", "left_semi")
+            events = self._stored(spark, buckets).join(ids, "request_id", "left_semi")
             history = events.groupBy(F.col("request_id").alias("id")).agg(*history_aggs())
             upsert_by_key(history, self.history_path, "id", BUCKET_WIDTH)
         finally:
             new.unpersist()
 
+    def _stored(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
+        events = read_staged(spark, self.events_path, _EVENT_STORE)
+        return events.where(F.col("_bucket").isin(buckets))
+
 
 def start_history_stream(spark: SparkSession, landing: str, root: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -2,9 +2,9 @@
 
 A micro-batch may run again after a failure, so every sink rewrites the
 partitions its rows belong to with the complete new content of those
-partitions rather than appending. The new content is checkpointed to the
-shared checkpoint folder before the table is overwritten: that cuts the
-lineage to the files being replaced and survives lost executors.
+partitions rather than appending. The new content is held in the shared folder
+while the table is overwritten: it then depends on no file being replaced and
+outlives lost executors.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..session import held
 from ..sources.staging import exists, read_staged
 
 
@@ -32,16 +33,23 @@ def upsert_by_key(batch: DataFrame, path: str, key: str, bucket_width: int = 100
     """
     spark = batch.sparkSession
     bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint")
-    new = batch.withColumn("_bucket", bucket)
-    if exists(spark, path):
-        touched = new.select("_bucket").distinct()
+    with held(batch.withColumn("_bucket", bucket), "upsert") as new:
+        if not exists(spark, path):
+            replace_partitions(new, path, ["_bucket"])
+            return
         old = (read_staged(spark, path, new.schema)
-               .join(touched, "_bucket", "left_semi")
+               .where(F.col("_bucket").isin(touched_buckets(new)))
                .join(new.select(key), key, "left_anti"))
-        merged = old.unionByName(new)
-    else:
-        merged = new
-    replace_partitions(merged.checkpoint(eager=True), path, ["_bucket"])
+        with held(old.unionByName(new), "upserted") as merged:
+            replace_partitions(merged, path, ["_bucket"])
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The buckets of a batch: few, as each spans many keys.
+
+    As a list they prune the table's folders, with no join on a hot bucket.
+    """
+    return [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
 
 
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:

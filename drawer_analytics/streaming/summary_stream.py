@@ -107,13 +107,13 @@ class SummaryBatch:
                 # rows not stored yet; those are appended, nothing is rewritten.
                 known = _prune(stored, fact_days, stores, dates).select("store", "dt", row_id)
                 fresh = rows.distinct().join(known, ["store", "dt", row_id], "left_anti")
-                append_rows(fresh.checkpoint(eager=True), f"{self.facts_root}/{name}")
+                append_rows(fresh, f"{self.facts_root}/{name}")
             for name in FACT_TABLES:
                 dt = FACT_KEYS[name][1]
                 stored = _stored_fact(spark, self.facts_root, name)
                 merged[name] = _prune(stored, touched, stores, dates).withColumnRenamed("dt", dt)
             summary = drawer_summary(*[merged[n] for n in FACT_TABLES])
-            replace_partitions(summary.checkpoint(eager=True), self.summary_path, ["store", "dt"])
+            replace_partitions(summary, self.summary_path, ["store", "dt"])
         finally:
             touched.unpersist()
 

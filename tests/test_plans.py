@@ -55,3 +55,9 @@ def test_each_fact_is_deduplicated_once(spark, small_dir, name):
     keys = [k.split(")")[0] for k in plan.split("Exchange hashpartitioning(")[1:]]
     assert sum("pay_id" in k for k in keys) == 1
     assert sum("log_id" in k for k in keys) == 1
+
+
+@pytest.mark.parametrize("name", ["report_document", "drawer_summary", "drawer_balance"])
+def test_each_fact_is_read_once(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == (5 if name == "report_document" else 4)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from drawer_analytics.plans import documents, jobs, queue_table, refresh
@@ -74,3 +75,17 @@ def test_queue_merge_in_place_is_idempotent(spark, odd_dir):
     assert once == twice
     queue_ids = {r["id"] for r in read_table(spark, odd_dir, "report_queue").collect()}
     assert sum(once.values()) == len(queue_ids)
+
+
+def test_a_failed_queue_merge_leaves_the_queue_as_it_was(spark, odd_dir):
+    path = new_work_dir(spark, "queue") + "/report_queue"
+    read_table(spark, odd_dir, "report_queue").write.parquet(path)
+    events = read_table(spark, odd_dir, "queue_events")
+    for _ in range(3):
+        before = rows_of(queue_table.upsert_status(spark, path, events))
+        broken = queue_table.read_queue(spark, path).withColumn(
+            "log", F.raise_error(F.lit("made up for the test")).cast("string"))
+        with pytest.raises(Exception, match="made up for the test"):
+            queue_table.replace_queue(spark, path, broken)
+        after = queue_table.read_queue(spark, path).select(*queue_table.QUEUE_COLUMNS)
+        assert rows_of(after) == before

@@ -96,15 +96,17 @@ def test_delimited_export_has_one_header_per_file_and_values_as_stored(spark, od
 def test_ingest_spreads_a_large_store_day_and_removes_copies(spark, odd_dir):
     root = _root(spark)
     inv_pay = read_table(spark, odd_dir, "inv_pay")
-    # At this size adaptive execution would merge all shuffle partitions into
-    # one task; switched off here so the layout itself can be observed.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(key, "false")
+    # A store-day is split when it outgrows a task; here a task holds very little.
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
     try:
-        out = refresh.ingest_facts({"inv_pay": inv_pay}, root, rows_per_file=40)
+        out = refresh.ingest_facts({"inv_pay": inv_pay}, root)
         counts = {(r["store"], r["dt"]): (r["rows_read"], r["rows_kept"]) for r in out.collect()}
     finally:
-        spark.conf.unset(key)
+        for key in small:
+            spark.conf.unset(key)
     (store, day), (read, kept) = max(counts.items(), key=lambda kv: kv[1][0])
     assert read > 80
     files = (spark.read.parquet(f"{root}/inv_pay")
@@ -142,3 +144,28 @@ def test_full_refresh_clears_a_store_day_that_left_all_facts(spark, tmp_path):
     refresh.refresh_store_days(spark, *facts(spark), empty, str(tmp_path))
     table = spark.read.parquet(str(tmp_path / "invoice_stats"))
     assert {r["store"] for r in table.where("num_txn is not null").collect()} == {"S1"}
+
+
+def test_loading_again_replaces_the_loaded_store_days_only(spark, tmp_path):
+    first, other = facts(spark)[0], facts(spark, store="S2")[0]
+    refresh.ingest_facts({"inv_pay": first.unionByName(other)}, str(tmp_path))
+    fewer = other.where("pay_id <= 2")
+    counts = refresh.ingest_facts({"inv_pay": fewer.unionByName(fewer)}, str(tmp_path)).collect()
+    assert [(r["store"], r["rows_read"], r["rows_kept"]) for r in counts] == [("S2", 4, 2)]
+    stored = read_fact_store(spark, str(tmp_path), "inv_pay")
+    assert rows_of(stored) == rows_of(first.unionByName(fewer))
+    raw = spark.read.parquet(str(tmp_path / "inv_pay"))
+    assert {"store", "dt", "ws", "emp"} <= set(raw.columns)
+
+
+def test_emptied_store_days_are_cleared_in_the_same_write(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = [(f"S{i}", dt.date(2014, 1, 4), i) for i in range(6)]
+    schema = "store string, dt date, n int"
+    staging.write_store_days(spark.createDataFrame(rows, schema), path)
+    covered = spark.createDataFrame(rows[:5], schema)
+    new = spark.createDataFrame([("S0", dt.date(2014, 1, 4), 10)], schema)
+    for _ in range(2):
+        staging.replace_store_days(spark, new, path, covered)
+        left = staging.read_staged(spark, path, new.schema).collect()
+        assert sorted((r["store"], r["n"]) for r in left) == [("S0", 10), ("S5", 5)]
