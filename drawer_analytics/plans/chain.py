@@ -6,7 +6,7 @@ so the second ``groupBy`` moves a few rows per drawer, never fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import K
@@ -121,6 +121,36 @@ def cash_count_variance(balance: DataFrame, cash_counts: DataFrame) -> DataFrame
                     .alias("variance")))
 
 
+def closed_drawers(summary: DataFrame, cash_counts: DataFrame,
+                   control_totals: DataFrame) -> DataFrame:
+    """Per drawer with facts or a cash count, its cash and sales against count and reading.
+
+    ``summary`` should be a stored table, since it is read twice. ``has_reading``
+    tells whether the till was read; readings of other drawers are ignored.
+    """
+    readings = control_totals.select(*K, F.lit(True).alias("has_reading"),
+                                     F.col("net_sales").alias("_read"))
+    return (cash_count_variance(summary, cash_counts)
+            .join(summary.select(*K, "net_sales"), list(K), "left")
+            .join(readings, list(K), "left")
+            .withColumn("has_reading", F.coalesce("has_reading", F.lit(False)))
+            .withColumn("net_sales_diff", money(F.col("net_sales") - F.col("_read")))
+            .drop("_read"))
+
+
+def store_day_close(drawers: DataFrame) -> DataFrame:
+    """``closed_drawers`` added up per store-day, with those not counted or not read."""
+    def total(c: str) -> Column:
+        return money(F.coalesce(F.sum(c), F.lit(0))).alias(c)
+
+    return drawers.groupBy("store", "dt").agg(
+        F.count(F.lit(1)).alias("drawers"),
+        F.count_if(F.col("counted_amt").isNull()).alias("uncounted"),
+        F.count_if(~F.col("has_reading")).alias("unread"),
+        *[total(c) for c in ("net_sales", "cash_in_drawer", "counted_amt")],
+        total("variance").alias("cash_variance"), total("net_sales_diff"))
+
+
 def hourly_sales(inv_pay: DataFrame, invoice: DataFrame) -> DataFrame:
     """Invoices, open tills and retail sales per store, business date and hour.
 

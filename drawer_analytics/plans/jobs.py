@@ -608,6 +608,35 @@ def queue_status_upsert(spark: SparkSession, data_dir: str, root: str | None = N
     return queue_table.upsert_status(spark, path, events)
 
 
+def report_queue_claims(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The waiting requests shared out among three workers, ten at a time; the
+    job-owned copy of the queue then shows them as running."""
+    root = root or new_work_dir(spark, "claims")
+    path = f"{root}/report_queue"
+    read_table(spark, data_dir, "report_queue").write.mode("overwrite").parquet(path)
+    return queue_table.claim_waiting(spark, path, f"{root}/claims")
+
+
+def close_store_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Close every store-day; a second run over the same ``root`` replaces the first.
+
+    Under ``root`` it leaves the refreshed ``staged`` tables, a ``summary`` row
+    and a receipt (``receipts``) per drawer, and the drawers still to be counted
+    or read (``open_drawers``). Returns one row per store-day.
+    """
+    root = root or new_work_dir(spark, "close")
+    refresh_store_day(spark, data_dir, f"{root}/staged")
+    summaries = drawer_summary(spark, data_dir)
+    summaries.write.mode("overwrite").parquet(f"{root}/summary")
+    store_day_receipts(spark, data_dir, f"{root}/receipts")
+    drawers = chain.closed_drawers(
+        spark.read.schema(summaries.schema).parquet(f"{root}/summary"),
+        *read_tables(spark, data_dir, "cash_counts", "control_totals"))
+    (drawers.where(F.col("counted_amt").isNull() | ~F.col("has_reading"))
+     .write.mode("overwrite").parquet(f"{root}/open_drawers"))
+    return chain.store_day_close(drawers)
+
+
 # Data quality --------------------------------------------------------------
 
 def method_variants(spark: SparkSession, data_dir: str) -> DataFrame:

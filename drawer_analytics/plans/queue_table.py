@@ -8,10 +8,12 @@ was finished.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from ..session import held
 from ..sources.schemas import REPORT_QUEUE
-from .requests import queue_status_upsert
+from .requests import RUNNING, WAITING, queue_status_upsert
 
 QUEUE_COLUMNS = ("id", "store", "dt", "ws", "type", "status", "submitted_at", "run_at",
                  "completed_at", "log")
@@ -51,3 +53,36 @@ def upsert_status(spark: SparkSession, path: str, queue_events: DataFrame) -> Da
         merged = merged.join(current.select("id", "print_at", "print_by"), "id", "left")
     replace_queue(spark, path, merged)
     return read_queue(spark, path).select(*QUEUE_COLUMNS)
+
+
+def claim_waiting(spark: SparkSession, path: str, claims_path: str, workers: int = 3,
+                  per_claim: int = 10) -> DataFrame:
+    """Deal the waiting requests of the queue at ``path`` out to workers, oldest first.
+
+    Workers take turns; each turn claims the next ``per_claim`` requests. All
+    claims are made at once, so no two workers share a request. They are written
+    to ``claims_path`` and returned, and claimed requests become running. Requests
+    are numbered in ranges of their order, so no task holds the whole queue.
+    """
+    queue = read_queue(spark, path)
+    order = ("submitted_at", "id")
+    ranges = (queue.where(F.col("status") == WAITING).repartitionByRange(*order)
+              .select("id", "submitted_at", "store", "dt", "ws", "type",
+                      F.spark_partition_id().alias("_range")))
+    with held(ranges, "waiting-requests") as waiting:
+        earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        before = waiting.groupBy("_range").count().select(
+            "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+        place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+        numbered = (waiting.join(before, "_range").withColumn("_place", place + F.col("_before"))
+                    .withColumn("_turn", F.floor(F.col("_place") / per_claim)))
+        numbered.select(
+            "id", (F.col("_turn") + 1).alias("claim"),
+            (F.col("_turn") % workers + 1).cast("int").alias("worker"),
+            (F.col("_place") % per_claim + 1).cast("int").alias("pos"),
+            "store", "dt", "ws", "type").write.mode("overwrite").parquet(claims_path)
+    claims = spark.read.parquet(claims_path)
+    claimed = claims.select("id", F.lit(RUNNING).alias("_status"))
+    replace_queue(spark, path, queue.join(claimed, "id", "left")
+                  .withColumn("status", F.coalesce("_status", "status")).select(queue.columns))
+    return claims

@@ -89,3 +89,17 @@ def test_a_failed_queue_merge_leaves_the_queue_as_it_was(spark, odd_dir):
             queue_table.replace_queue(spark, path, broken)
         after = queue_table.read_queue(spark, path).select(*queue_table.QUEUE_COLUMNS)
         assert rows_of(after) == before
+
+
+def test_claims_take_every_waiting_request_once_and_set_it_running(spark, small_dir, tmp_path):
+    claims = jobs.report_queue_claims(spark, small_dir, str(tmp_path)).collect()
+    queue = read_table(spark, small_dir, "report_queue").collect()
+    oldest = sorted((r["submitted_at"], r["id"]) for r in queue if r["status"] == "waiting")
+    dealt = sorted(claims, key=lambda r: (r["claim"], r["pos"]))
+    assert [r["id"] for r in dealt] == [i for _, i in oldest]
+    assert [(r["claim"], r["worker"], r["pos"]) for r in dealt] == [
+        (i // 10 + 1, i // 10 % 3 + 1, i % 10 + 1) for i in range(len(oldest))]
+    after = {r["id"]: r["status"] for r in
+             queue_table.read_queue(spark, f"{tmp_path}/report_queue").collect()}
+    assert after == {r["id"]: "running" if r["status"] == "waiting" else r["status"]
+                     for r in queue}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from drawer_analytics.operators import aggregates as agg
 from drawer_analytics.plans import documents, jobs, refresh, summary
 from drawer_analytics.sources import staging
+from drawer_analytics.sources.schemas import FACT_TABLES, TABLES
 from drawer_analytics.sources.tables import read_fact_store, read_facts, read_table
 
 from .compare import rows_of
@@ -169,3 +170,15 @@ def test_emptied_store_days_are_cleared_in_the_same_write(spark, tmp_path):
         staging.replace_store_days(spark, new, path, covered)
         left = staging.read_staged(spark, path, new.schema).collect()
         assert sorted((r["store"], r["n"]) for r in left) == [("S0", 10), ("S5", 5)]
+
+
+def test_closing_twice_replaces_and_never_adds(spark, tmp_path):
+    for name, schema in TABLES.items():
+        rows = facts(spark)[FACT_TABLES.index(name)] if name in FACT_TABLES \
+            else spark.createDataFrame([], schema)
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    root = str(tmp_path / "close")
+    first, second = (rows_of(jobs.close_store_days(spark, str(tmp_path), root)) for _ in range(2))
+    assert first == second and sum(first.values()) == 1
+    assert spark.read.parquet(f"{root}/open_drawers").count() == 1
+    assert spark.read.text(f"{root}/receipts", wholetext=True).count() == 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from drawer_analytics.operators import aggregates, pivots, rollups
 from drawer_analytics.operators.nesting import nest_to_lookup
-from drawer_analytics.plans import documents, receipts, requests, summary
+from drawer_analytics.plans import chain, documents, receipts, requests, summary
 from drawer_analytics.plans.profiles import PROFILES
 from drawer_analytics.sources.schemas import TABLES
 from drawer_analytics.sources.tables import read_facts
@@ -192,3 +192,18 @@ def test_register_profile_prints_counts_as_money_but_not_the_invoice_count(spark
     assert counts and all(c.endswith(".00") for c in counts)
     assert [s["label"] for s in row["payments"]] == ["CASHER:   E1", "CASHER:   E2",
                                                      "SUMMARY:      ALL"]
+
+
+def test_closing_a_day_names_uncounted_and_unread_drawers(spark):
+    drawers = summary.drawer_summary(*worked.facts(spark))
+    day, at = worked.DAY, worked.at(22, 0, 0)
+    counts = spark.createDataFrame(
+        [("S1", day, "01", D("1190.00"), None, at), ("S1", day, "02", None, "x", at)],
+        TABLES["cash_counts"])
+    readings = spark.createDataFrame(
+        [("S1", day, "01", D("1550.00"), None, None, None),
+         ("S1", day, "09", D("5.00"), None, None, None)], TABLES["control_totals"])
+    row = chain.store_day_close(chain.closed_drawers(drawers, counts, readings)).collect()
+    assert [tuple(r) for r in row] == [
+        ("S1", day, 2, 1, 1, D("1558.0400"), D("1200.0000"), D("1190.0000"), D("-10.0000"),
+         D("8.0400"))]
