@@ -33,22 +33,57 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 # Elements that hold text; all others but inline ones count as containers.
 TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr".split())
-BOILERPLATE_TAGS = frozenset("head nav footer aside form button select menu dialog".split())
+BOILERPLATE_TAGS = frozenset("head nav footer aside button select menu dialog".split())
+PAGE_TAGS = frozenset("html body main".split())
+COMMENT_NAMES = frozenset("comment comments respond disqus".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored banner promo nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar footer cookie cookies consent notice newsletter subscribe "
-    "signup login search popup modal share sharing social related comment comments respond "
-    "disqus".split())
+    "signup login search popup modal share sharing social related".split()) | COMMENT_NAMES
 MOST = 0.8
+# Comments follow an article: a comments element after this many characters is no page wrapper.
+ARTICLE_CHARS = 200
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, int]]:
+def blocks(html: str) -> list[tuple[str, str, int]]:
     """Each text block outside boilerplate: its container's path, raw text, characters in links.
 
-    Headers count as boilerplate unless they stand inside an article.
+    Headers count as boilerplate unless they stand inside an article.  Forms and
+    elements with a boilerplate name do unless they hold most of the page's text.
     """
-    # Open elements: tag, path of the container, whether inside boilerplate.
-    stack = [("", "", False)]
+    doubtful: list[bool] = []
+    found = list(_blocks(html, doubtful))
+    sizes, before, total = _sizes(found)
+    dropped = {e for e in sizes if doubtful[e] and before[e] >= ARTICLE_CHARS}
+    sizes, _, total = _sizes([b for b in found if dropped.isdisjoint(b[3])])
+    dropped |= {e for e, size in sizes.items() if 2 * size <= total}
+    return [b[:3] for b in found if dropped.isdisjoint(b[3])]
+
+
+def own_text(text: str, linked: int) -> int:
+    """How much a block counts as text of the page: links count against it."""
+    return max(0, len(text.strip()) - 2 * linked)
+
+
+def _sizes(found: list[tuple]) -> tuple[dict[int, int], dict[int, int], int]:
+    """Text in and before each doubtful element, and in all blocks."""
+    sizes, before, total = {}, {}, 0
+    for _, text, linked, around in found:
+        size = own_text(text, linked)
+        for element in around:
+            before.setdefault(element, total)
+            sizes[element] = sizes.get(element, 0) + size
+        total += size
+    return sizes, before, total
+
+
+def _blocks(html: str, doubtful: list[bool]) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
+    """Blocks outside sure boilerplate, each with the numbers of the doubtful elements around it.
+
+    Adds to ``doubtful``, for each such element, whether it is named for comments.
+    """
+    # Open elements: tag, path of the container, whether inside boilerplate, doubtful ones around.
+    stack = [("", "", False, ())]
     parts, linked, in_link, at = [], 0, False, 0
     for match in MARKUP.finditer(html):
         if match.start() > at and not stack[-1][2]:
@@ -66,7 +101,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
             parts.append("\n")
             continue
         if parts:
-            yield stack[-1][1], "".join(parts), linked
+            yield stack[-1][1], "".join(parts), linked, stack[-1][3]
             parts, linked = [], 0
         if closing:
             for depth in range(len(stack) - 1, 0, -1):
@@ -77,21 +112,25 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
             # A paragraph ends where the next block begins, a list item or cell at the next.
             if stack[-1][0] == "p" or stack[-1][0] == tag and tag in TEXT:
                 stack.pop()
-            _, path, skip = stack[-1]
+            _, path, skip, around = stack[-1]
             attrs = match["attrs"]
             skip = skip or tag in BOILERPLATE_TAGS or tag == "header" and "/article" not in path
-            if attrs and not skip:
+            # An article inside another one may be a comment on it.
+            if not skip and tag not in PAGE_TAGS and (tag != "article" or "/article" in path):
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(attrs)).lower()
-                skip = not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+                words = re.split(r"[^a-z]+", names)
+                if tag == "form" or not BOILERPLATE_NAMES.isdisjoint(words):
+                    around = *around, len(doubtful)
+                    doubtful.append(not COMMENT_NAMES.isdisjoint(words))
             if tag not in TEXT:
                 found = CLASS.search(attrs)
                 classes = re.sub(r"\d+", "", found[1] or found[2] or found[3] or "") if found else ""
                 path = f"{path}/{'.'.join([tag, *sorted(set(classes.split()))])}"
-            stack.append((tag, path, skip))
+            stack.append((tag, path, skip, around))
     if not stack[-1][2]:
         parts.append(html[at:])
     if parts:
-        yield stack[-1][1], "".join(parts), linked
+        yield stack[-1][1], "".join(parts), linked, stack[-1][3]
 
 
 def clean(text: str) -> str:
@@ -103,7 +142,7 @@ def best_path(found: list[tuple[str, str, int]]) -> tuple[str, int]:
     scores: Counter = Counter()
     for path, text, linked in found:
         steps = path.split("/")
-        score = max(0, len(text.strip()) - 2 * linked)
+        score = own_text(text, linked)
         for depth in range(1, len(steps) + 1):
             scores["/".join(steps[:depth])] += score
     enough = [p for p, s in scores.items() if s and s >= MOST * scores[""]]
@@ -124,7 +163,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if host:
                     hosts.append(host)
-                    votes.append(best_path(list(blocks(html.as_py() or ""))))
+                    votes.append(best_path(blocks(html.as_py() or "")))
             yield pa.record_batch([pa.array(hosts, pa.string()),
                                    pa.array([p for p, _ in votes], pa.string()),
                                    pa.array([n for _, n in votes], pa.int64())],
@@ -153,7 +192,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
         texts = []
         for html, path in zip(pages, paths):
-            found = list(blocks(html or ""))
+            found = blocks(html or "")
             texts.append(path and text_at(found, path) or text_at(found, best_path(found)[0]))
         return pd.Series(texts, dtype=object)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from drawer_analytics.llm.embedding_dedup import close_pairs, link_embeddings
-from drawer_analytics.llm.main_text import extract_main_text
+from drawer_analytics.llm.main_text import blocks, extract_main_text
 from drawer_analytics.llm.quality_rules import document_figures, judge
 from drawer_analytics.llm.url_filter import filter_urls
 
@@ -94,6 +94,20 @@ def test_article_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+LEAD, BODY = "What it is about.", "A long story. " * 40
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}<div class='sidebar'>More</div>", "<main class=no-sidebar>{}</main>",
+    "<article class='post comments-open'>{}</article>", "<form id=f><div>{}</div></form>",
+    "<div class='cookie'>Accept</div><div class='with-sidebar'>{}</div>",
+    "<div class='with-sidebar'>{}</div><div id=comments>" + "<p>I disagree.</p>" * 99 + "</div>",
+    "<article>{}<article class=comment>I disagree.</article></article>"])
+def test_named_wrappers_keep_their_text(page):
+    found = blocks(page.format(f"<p>{LEAD}</p><p>{BODY}</p>"))
+    assert [text for _, text, _ in found if text] == [LEAD, BODY]
+
+
 def test_pipeline_stages_keep_the_columns(spark, documents, odd_documents):
     good = documents(*((i, f"{WORDS} own{i}\nline number {i}", "a") for i in range(10, 14)))
     for docs in (good.unionByName(odd_documents), odd_documents.limit(0)):
