@@ -1,9 +1,11 @@
 """The article text of web pages, found by agreement among a host's pages.
 
 Pages of a host share a layout.  Each page scores its containers by the text in
-them that is no link and no boilerplate, and votes for the path of the smallest
-one with most of that text.  A path lists tags with their classes, digits left
-out.  The host's winning path then says what to extract from all its pages.
+them that is no link and no boilerplate, and finds the smallest one with most of
+that text.  Headline and lead may stand outside it, so the page votes for the path
+of the article or main element around it, or else for the whole page.  A path lists
+tags with their classes, digits left out.  The host's winning path then says what
+to extract from all its pages.
 """
 
 from __future__ import annotations
@@ -138,7 +140,11 @@ def clean(text: str) -> str:
 
 
 def best_path(found: list[tuple[str, str, int]]) -> tuple[str, int]:
-    """The path of the smallest container with most of a page's own text, and how much that is."""
+    """The path of the container to extract from a page, and how much text the page has.
+
+    That is the outermost article or main element around most of the text; the
+    path is empty, for all blocks, where there is none.
+    """
     scores: Counter = Counter()
     for path, text, linked in found:
         steps = path.split("/")
@@ -146,11 +152,15 @@ def best_path(found: list[tuple[str, str, int]]) -> tuple[str, int]:
         for depth in range(1, len(steps) + 1):
             scores["/".join(steps[:depth])] += score
     enough = [p for p, s in scores.items() if s and s >= MOST * scores[""]]
-    return (max(enough, key=lambda p: p.count("/")), scores[""]) if enough else ("", 0)
+    steps = max(enough, key=lambda p: p.count("/"), default="").split("/")
+    for depth, step in enumerate(steps, 1):
+        if step.split(".")[0] in ("article", "main"):
+            return "/".join(steps[:depth]), scores[""]
+    return "", scores[""]
 
 
 def text_at(found: list[tuple[str, str, int]], path: str) -> str:
-    """The text of all blocks in containers with this path."""
+    """The text of all blocks in containers with this path; of all blocks if it is empty."""
     lines = (clean(text) for own, text, _ in found if own == path or own.startswith(f"{path}/"))
     return "\n".join(filter(None, lines))
 

@@ -108,6 +108,15 @@ def test_named_wrappers_keep_their_text(page):
     assert [text for _, text, _ in found if text] == [LEAD, BODY]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_headline_and_lead_outside_the_body_stay(spark, tag):
+    page = f"<body><{tag}><h1>Title</h1><p>{LEAD}</p><div class=entry><p>{BODY}</div></{tag}>"
+    pages = spark.createDataFrame([(i, f"http://h/{i}", page) for i in range(3)],
+                                  "page_id long, url string, html string")
+    assert {r["text"] for r in extract_main_text(pages).collect()} == {
+        f"Title\n{LEAD}\n{BODY.strip()}"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, documents, odd_documents):
     good = documents(*((i, f"{WORDS} own{i}\nline number {i}", "a") for i in range(10, 14)))
     for docs in (good.unionByName(odd_documents), odd_documents.limit(0)):
