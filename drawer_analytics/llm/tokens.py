@@ -28,20 +28,25 @@ def text_encoder(vocabulary: str) -> TextEncoder:
 class TextEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
-    The ids equal those of encoding the text in one call without special
-    tokens.  At most ``memory`` words are remembered, the first ones met,
+    The ids equal those of encoding the text in one call with
+    ``add_special_tokens=False``.  Tokens added to the vocabulary, such as
+    ``<|endoftext|>``, may span words, so a text that holds one is encoded in
+    one call.  At most ``memory`` words are remembered, the first ones met,
     which the common words are among.
     """
 
     def __init__(self, vocabulary: str, memory: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = regex.compile("|".join(map(regex.escape, added))) if added else None
         self.size = self._tokenizer.get_vocab_size()
         self._memory = memory
         self._known: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> np.ndarray:
         """The token ids of ``text`` as unsigned 32-bit integers; none for null."""
+        if text and self._added and self._added.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         words = CUTS.findall(text or "")
         known = self._known
         new = list(set(words).difference(known))

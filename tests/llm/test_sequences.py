@@ -21,11 +21,11 @@ from drawer_analytics.llm.tokens import TextEncoder, default_vocabulary
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(default_vocabulary())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@given(st.lists(st.text(st.sampled_from("ab1é \n\t\x1c\x85\u00a0'st.#日<|>")), max_size=5))
+@given(st.lists(st.lists(st.sampled_from([*"ab1é \n\t\x1c\x85\u00a0'st.#日<|>", "<|endoftext|>"]))
+                .map("".join), max_size=5))
 @settings(max_examples=150, deadline=None)
 def test_ids_equal_those_of_encoding_at_once(plain, texts):
     for memory in (0, 1000):
@@ -33,6 +33,10 @@ def test_ids_equal_those_of_encoding_at_once(plain, texts):
         assert [encoder.ids(t).tolist() for t in texts] == [plain(t) for t in texts]
 
 
+def test_added_tokens_keep_their_ids():
+    assert TextEncoder(default_vocabulary()).ids("a<|endoftext|>b").tolist() == [64, 50256, 65]
+
+
 def test_token_files_give_back_every_document(odd_documents, plain, tmp_path):
     files = write_token_files(odd_documents, str(tmp_path), length=16)
     rows = sorted(read_token_files(files).collect(), key=lambda r: r["start"])
