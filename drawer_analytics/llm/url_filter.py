@@ -5,7 +5,8 @@ addresses share (numbers, titles) become the wildcard ``*``, so a branch reads
 like ``/en/*``.  The addresses that a rule decides label the branches: a branch
 whose share of blocked ones does not differ significantly from its siblings'
 is merged with them, and a template is blocked where that share, smoothed by
-the overall one, is above a limit.
+the overall one, is above a limit.  A branch without a blocked address of its own
+is allowed, whatever its siblings are.
 """
 
 from __future__ import annotations
@@ -83,7 +84,8 @@ def template_verdicts(labelled: DataFrame, max_blocked: float = 0.8, prior: floa
     Needs ``template`` and the counts ``n_allowed`` and ``n_blocked`` of labelled
     addresses.  A branch and its siblings, which differ in the last segment that
     is no wildcard, are told apart by a two-proportion test at ``z``.  ``prior``
-    labels at the overall share of blocked ones are added to each count.
+    labels at the overall share of blocked ones are added to each count.  Templates
+    without blocked addresses are allowed.
     """
     n = F.col("n_allowed") + F.col("n_blocked")
     branches = (labelled.groupBy("template")
@@ -105,7 +107,8 @@ def template_verdicts(labelled: DataFrame, max_blocked: float = 0.8, prior: floa
     smoothed = (F.when(own, F.col("blocked")).otherwise(F.col("all_blocked")) + prior * share) / (
         F.when(own, F.col("n")).otherwise(F.col("all_n")) + prior)
     return branches.join(parents, "parent").select(
-        "template", F.when(smoothed > max_blocked, "block").otherwise("allow").alias("verdict"))
+        "template", F.when((F.col("blocked") > 0) & (smoothed > max_blocked), "block")
+        .otherwise("allow").alias("verdict"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:

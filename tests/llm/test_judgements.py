@@ -94,6 +94,14 @@ def test_article_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_branches_without_labels_are_allowed(spark):
+    urls = [f"x://h.com/{part}/{i}" for part, n in (("de", 60), ("en", 30), ("es", 30), ("fr", 1))
+            for i in range(n)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {r["url"] for r in filter_urls(pages).where("verdict = 'block'").collect()}
+    assert blocked == set(urls[:60])
+
+
 LEAD, BODY = "What it is about.", "A long story. " * 40
 
 
