@@ -31,10 +31,18 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).select(F.col("component_id").alias("_first")).distinct()
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Different texts all stay, also where they share an id or have none; a
+    document without an id is kept only if none of its group has one.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(groups, "_row")
+            .groupBy("component_id").agg(first.alias("_first")).select("_first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

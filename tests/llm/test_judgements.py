@@ -125,6 +125,15 @@ def test_headline_and_lead_outside_the_body_stay(spark, tag):
         f"Title\n{LEAD}\n{BODY.strip()}"}
 
 
+def test_different_texts_stay_without_or_with_equal_ids(spark, documents):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "abcdef"]
+    docs = documents(*zip([None, None, None, 7, 7, 8], texts), (None, texts[5]), (9, texts[5]),
+                     (None, texts[0]))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == list(
+        zip(texts, [None, None, None, 7, 7, 8]))
+
+
 def test_pipeline_stages_keep_the_columns(spark, documents, odd_documents):
     good = documents(*((i, f"{WORDS} own{i}\nline number {i}", "a") for i in range(10, 14)))
     for docs in (good.unionByName(odd_documents), odd_documents.limit(0)):
