@@ -245,3 +245,14 @@ def drawer_totals(inv_pay: DataFrame | None, invoice: DataFrame | None = None,
     # Both sides come out hash-partitioned on the drawer key.
     return totals.join(invoice_totals(invoice), list(K), "full").withColumns(
         {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in (*counts, "n_inv")})
+
+
+def merge_totals(parts: DataFrame) -> DataFrame:
+    """One row per drawer from ``drawer_totals`` of different rows, as if computed from all of them."""
+    counts = ("n_pay", "n_pout", "n_act", "n_inv", *(f"{kind}_count" for kind, _ in ACTION_KINDS))
+    amounts = ("total", "cash", "debit", "credit", "coupon", "discount", "line_amt", "pay_total",
+               "tax1", "tax2", *(f"{kind}_amount" for kind, _ in ACTION_KINDS))
+    return parts.groupBy(*K).agg(
+        *(F.sum(c).alias(c) for c in counts), *(money(F.sum(c)).alias(c) for c in amounts),
+        first_invoice(F.col("first_time"), F.col("first_emp")).alias("_first"),
+    ).withColumns({"first_time": F.col("_first.t"), "first_emp": F.col("_first.emp")}).drop("_first")

@@ -1,20 +1,9 @@
-"""Each request's status history kept current while events stream in.
-
-Events are read as a file stream. Each micro-batch:
-
-1. removes copies within the batch with ``distinct`` (combined map-side,
-   so even a flood of copies of one event reaches a reducer once per map
-   task);
-2. appends to the event store, a table of distinct events bucketed by ranges
-   of the request id, the events it does not hold yet, so a copy arriving in a
-   later batch counts once and no stored file is rewritten;
-3. recomputes the history of the requests the batch touched from the event
-   store with the same aggregation as the batch job, and upserts it by id.
-
-Every step is a function of the stored tables and the batch, so a batch run
-again after a failure leaves the same tables; progress lives in the stream
-checkpoint, so a restart loses nothing and counts nothing twice. Work per
-batch grows with the requests it touches, not with the history.
+"""Each request's status history kept current while events stream in late and out of order.
+
+Each micro-batch adds what its new events say about their requests: the latest
+status, the first run and completion, and the log lines. A request's history is put
+together from these parts when it is read, so an event costs the same however long
+the history is.
 """
 
 from __future__ import annotations
@@ -22,71 +11,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ..plans.requests import history_aggs
+from ..plans.requests import COMPLETED, CRLF, RUNNING
 from ..session import use_utc
 from ..sources.schemas import QUEUE_EVENTS
-from ..sources.staging import read_staged
-from .sink import read_keyed, touched_buckets, upsert_by_key
+from .sink import MergedResult
 
 EVENT_COLUMNS = ("request_id", "seq", "ts", "status", "message")
-BUCKET_WIDTH = 100_000
-_EVENT_STORE = StructType([f for f in QUEUE_EVENTS.fields if f.name in EVENT_COLUMNS]
-                          + [StructField("_bucket", LongType())])
+EVENT_KEYS = "request_id long, seq int"
+PARTS = ("id long, latest struct<seq: int, status: string>, run_at timestamp, completed_at timestamp,"
+         " lines array<struct<seq: int, message: string>>, events long")
 
 
-def _bucket(c: str = "request_id"):
-    return F.floor(F.col(c) / F.lit(BUCKET_WIDTH)).cast("bigint")
+def _merge(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("id").agg(
+        F.max("latest").alias("latest"), F.min("run_at").alias("run_at"),
+        F.min("completed_at").alias("completed_at"),
+        F.flatten(F.collect_list("lines")).alias("lines"), F.sum("events").alias("events"))
 
 
-class HistoryBatch:
-    """The ``foreachBatch`` function of the history stream."""
+def _parts(events: DataFrame) -> DataFrame:
+    def when(status: str):
+        return F.when(F.col("status") == status, F.col("ts"))
 
-    def __init__(self, root: str):
-        root = root.rstrip("/")
-        self.events_path = f"{root}/events"
-        self.history_path = f"{root}/history"
+    line = F.when(F.col("message").isNotNull(), F.array(F.struct("seq", "message")))
+    return _merge(events.select(
+        F.col("request_id").alias("id"), F.struct("seq", "status").alias("latest"),
+        when(RUNNING).alias("run_at"), when(COMPLETED).alias("completed_at"),
+        line.alias("lines"), F.lit(1).alias("events")))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.select(*EVENT_COLUMNS).distinct().withColumn("_bucket", _bucket()).persist()
-        try:
-            buckets = touched_buckets(new)
-            known = self._stored(spark, buckets).select("request_id", "seq")
-            (new.join(known, ["request_id", "seq"], "left_anti")
-             .hint("rebalance", "_bucket").write.mode("append")
-             .partitionBy("_bucket").parquet(self.events_path))
-            ids = new.select("request_id").distinct()
-            events = self._stored(spark, buckets).join(ids, "request_id", "left_semi")
-            history = events.groupBy(F.col("request_id").alias("id")).agg(*history_aggs())
-            upsert_by_key(history, self.history_path, "id", BUCKET_WIDTH)
-        finally:
-            new.unpersist()
 
-    def _stored(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
-        events = read_staged(spark, self.events_path, _EVENT_STORE)
-        return events.where(F.col("_bucket").isin(buckets))
+def _history(root: str) -> MergedResult:
+    return MergedResult(f"{root.rstrip('/')}/history", StructType.fromDDL(EVENT_KEYS), "request_id",
+                        StructType.fromDDL(PARTS), _parts, _merge)
 
 
 def start_history_stream(spark: SparkSession, landing: str, root: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream (available-now); tables and checkpoint under ``root``."""
+    """Start the stream (available-now); parts and checkpoint under ``root``."""
     use_utc(spark)
-    root = root.rstrip("/")
     reader = spark.readStream.schema(QUEUE_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(landing).writeStream
-            .foreachBatch(HistoryBatch(root))
-            .option("checkpointLocation", f"{root}/_stream_checkpoint")
+    return (reader.parquet(landing).select(*EVENT_COLUMNS).writeStream
+            .foreachBatch(_history(root))
+            .option("checkpointLocation", f"{root.rstrip('/')}/_stream_checkpoint")
             .trigger(availableNow=True).start())
 
 
-def history_schema(spark: SparkSession) -> StructType:
-    empty = spark.createDataFrame([], QUEUE_EVENTS).select(*EVENT_COLUMNS)
-    return empty.groupBy(F.col("request_id").alias("id")).agg(*history_aggs()).schema
-
-
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    return read_keyed(spark, f"{root.rstrip('/')}/history", history_schema(spark))
+    """``plans.requests.request_history`` of all events that the stream has taken in."""
+    log = F.array_join(F.transform(F.array_sort("lines"), lambda line: line["message"]), CRLF)
+    return _history(root).read(spark).select(
+        "id", F.col("latest.status").alias("status"), "run_at", "completed_at",
+        F.when(F.size("lines") > 0, log).alias("log"), "events")

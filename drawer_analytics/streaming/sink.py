@@ -1,60 +1,130 @@
-"""Idempotent micro-batch sinks: replace partitions of a Parquet table.
+"""What streams keep: tables that grow by micro-batch, and results merged from parts.
 
-A micro-batch may run again after a failure, so every sink rewrites the
-partitions its rows belong to with the complete new content of those
-partitions rather than appending. The new content is held in the shared folder
-while the table is overwritten: it then depends on no file being replaced and
-outlives lost executors.
+A micro-batch may run again after a failure. It then writes its own folder anew,
+so nothing is added twice, and no folder of an earlier batch is ever changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import held
-from ..sources.staging import exists, read_staged
-
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Dynamic overwrite of the partitions present in ``df``."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+Rows = Callable[[DataFrame], DataFrame]
+BATCH = "_batch"
 
 
-def upsert_by_key(batch: DataFrame, path: str, key: str, bucket_width: int = 100_000) -> None:
-    """Upsert rows by ``key`` into a table bucketed by ranges of the key.
+class BatchTable:
+    """A table to which each micro-batch adds a folder, merged as they become many.
 
-    Keys that grow over time (request ids) put new and updated rows in the
-    newest buckets, so a batch rewrites only the few buckets it touches.
-    The batch must hold one row per key, the key's complete new value.
+    Whenever ``fan`` folders of about equal age have come together, ``merge`` makes
+    one of them, so a reader opens few files however long the stream has run and a
+    row is rewritten only a few times. Folders are named by the first and last batch
+    that they hold. Those inside a wider one are no longer read; the run that made
+    them removes them one merge later, when no reader is left on them. Rows carry the
+    number of their (latest) batch in ``_batch``.
     """
-    spark = batch.sparkSession
-    bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint")
-    with held(batch.withColumn("_bucket", bucket), "upsert") as new:
-        if not exists(spark, path):
-            replace_partitions(new, path, ["_bucket"])
-            return
-        old = (read_staged(spark, path, new.schema)
-               .where(F.col("_bucket").isin(touched_buckets(new)))
-               .join(new.select(key), key, "left_anti"))
-        with held(old.unionByName(new), "upserted") as merged:
-            replace_partitions(merged, path, ["_bucket"])
-
-
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """The buckets of a batch: few, as each spans many keys.
-
-    As a list they prune the table's folders, with no join on a hot bucket.
+
+    def __init__(self, path: str, schema: StructType, merge: Rows, fan: int = 16):
+        self._path, self._merge, self._fan = path.rstrip("/"), merge, fan
+        self._schema = StructType([*(f for f in schema.fields if f.name != BATCH),
+                                   StructField(BATCH, LongType())])
+        self._made: set[str] = set()
+        self._merged: list[str] = []
+
+    def read(self, spark: SparkSession, before: int | None = None, first: int = 0) -> DataFrame:
+        """Rows as written by all finished batches from ``first`` on, or those ``before`` one."""
+        return self._rows(spark, self._folders(spark, before, first))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows of a batch in place of what an earlier try at it left."""
+        spark = rows.sparkSession
+        self._write(rows, batch_id, batch_id)
+        width = self._fan
+        if (batch_id + 1) % width == 0:
+            self._remove(spark, self._merged)
+            self._merged = []
+        while (batch_id + 1) % width == 0:
+            first = batch_id + 1 - width
+            parts = self._folders(spark, None, first)
+            # An earlier try at this batch may have got as far as merging.
+            if parts != [self._folder(first, batch_id)]:
+                self._write(self._merge(self._rows(spark, parts)), first, batch_id)
+                self._merged += [p for p in parts if p in self._made]
+            width *= self._fan
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self._path}/{first}-{last}"
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        folder = self._folder(first, last)
+        (rows.withColumn(BATCH, F.lit(last).cast("long")).select(*self._schema.fieldNames())
+         .write.mode("overwrite").parquet(folder))
+        self._made.add(folder)
+
+    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], self._schema)
+        return spark.read.schema(self._schema).parquet(*folders)
+
+    def _folders(self, spark: SparkSession, before: int | None, first: int) -> list[str]:
+        """The widest finished folders that hold the wanted batches, each batch once."""
+        done = _files(spark, self._path).globStatus(_path(spark, f"{self._path}/*/_SUCCESS"))
+        spans = [tuple(map(int, mark.getPath().getParent().getName().split("-"))) for mark in done or ()]
+        chosen, at = [], first
+        for a, b in sorted(spans, key=lambda s: (s[0], -s[1])):
+            if a >= at and (before is None or b < before):
+                chosen.append(self._folder(a, b))
+                at = b + 1
+        return chosen
+
+    def _remove(self, spark: SparkSession, folders: list[str]) -> None:
+        for folder in folders:
+            _files(spark, folder).delete(_path(spark, folder), True)
+            self._made.discard(folder)
+
+
+def _path(spark: SparkSession, name: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+
+
+def _files(spark: SparkSession, name: str):
+    return _path(spark, name).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class MergedResult:
+    """A ``foreachBatch`` function that keeps an aggregate current by adding up parts.
+
+    ``keys`` identify a row; a row delivered again, in the same batch or any later one,
+    counts once. ``summarise`` turns new rows into partial results and ``merge`` puts
+    partial results of different rows together. A batch reads its own rows and the
+    known keys in its range of ``within``, a column that mostly rises with time; it
+    neither reads nor changes what earlier rows came to.
     """
-    return [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
 
+    def __init__(self, root: str, keys: StructType, within: str, parts: StructType,
+                 summarise: Rows, merge: Rows):
+        root = root.rstrip("/")
+        self._keys, self._within = keys.fieldNames(), within
+        self._summarise, self._merge = summarise, merge
+        # Sorted files let a reader skip keys outside its range.
+        self._seen = BatchTable(f"{root}/seen", keys, lambda known: known.repartitionByRange(within)
+                                .sortWithinPartitions(within))
+        self._parts = BatchTable(f"{root}/parts", parts, merge)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        low, high = batch.agg(F.min(self._within), F.max(self._within)).first()
+        known = (self._seen.read(spark, before=batch_id)
+                 .where(F.col(self._within).between(F.lit(low), F.lit(high))).select(*self._keys))
+        with held(batch.distinct().join(known, self._keys, "left_anti"), "new-rows") as new:
+            self._seen.append(new.select(*self._keys), batch_id)
+            self._parts.append(self._summarise(new), batch_id)
 
-def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The current rows of an ``upsert_by_key`` table."""
-    full = StructType(list(schema.fields) + [StructField("_bucket", LongType())])
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(path).drop("_bucket")
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The partial results of all finished batches, put together."""
+        return self._merge(self._parts.read(spark))

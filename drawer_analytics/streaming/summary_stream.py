@@ -1,21 +1,9 @@
 """The drawer summary kept current while fact rows stream in.
 
-The four fact folders are read as file streams (declared schemas) and
-unioned into one query. Each micro-batch:
-
-1. appends to the conformed fact store the batch's rows (copies within the
-   batch removed) whose row id the store does not hold yet for that
-   store-day, found by an anti-join on the row ids of the touched
-   store-days only; so a copy arriving in a later batch counts once and no
-   stored file is rewritten;
-2. recomputes the drawer summary of exactly the touched store-days from the
-   fact store and replaces their partitions of the summary table.
-
-A batch run again after a failure appends nothing new and recomputes the
-same summary, so it leaves the same tables; progress is kept in the stream
-checkpoint, so a restart resumes without loss or double counting. Late rows
-simply touch an older store-day. The work per batch grows with the
-store-days it touches, not with the history.
+The four fact folders are read as file streams with declared schemas and
+unioned into one query. Each micro-batch sums its new rows per drawer; a drawer's
+summary is worked out from these sums, put together, when it is read. So a late row
+costs what any other row costs, whatever its store-day already holds.
 """
 
 from __future__ import annotations
@@ -23,120 +11,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ..plans.summary import SUMMARY_COLUMNS, drawer_summary
+from ..operators.aggregates import drawer_totals, merge_totals
+from ..plans.summary import SUMMARY_COLUMNS, measures
 from ..session import use_utc
 from ..sources.schemas import FACT_KEYS, FACT_TABLES, TABLES
-from ..sources.staging import append_rows, read_staged
-from .sink import replace_partitions
+from .sink import MergedResult
+
+ROW_KEYS = "fact string, store string, day date, row_id long"
 
 
 def fact_stream(spark: SparkSession, landing: dict[str, str],
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """All four fact streams as one, tagged by ``fact``."""
+    """All four fact streams as one, tagged by ``fact``, ``day`` and ``row_id``."""
     use_utc(spark)
     parts = []
     for name in FACT_TABLES:
         reader = spark.readStream.schema(TABLES[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        parts.append(reader.parquet(landing[name]).withColumn("fact", F.lit(name)))
+        row_id, day, *_ = FACT_KEYS[name]
+        parts.append(reader.parquet(landing[name]).withColumns(
+            {"fact": F.lit(name), "day": F.col(day), "row_id": F.col(row_id)}))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
-def _stored_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A fact of the fact store: its declared columns, the business date as ``dt``."""
-    schema = TABLES[name]
-    dt = FACT_KEYS[name][1]
-    fields = [f for f in schema.fields if f.name != dt]
-    stored = StructType(fields + [StructField("dt", DateType())])
-    return read_staged(spark, f"{root}/{name}", stored)
-
-
-def _prune(df: DataFrame, days: DataFrame, stores: list, dates: list) -> DataFrame:
-    """Rows of ``df`` on the given store-days; the IN lists prune partitions."""
-    cut = df.where(F.col("store").isin(stores) & F.col("dt").isin(dates))
-    return cut.join(days, ["store", "dt"], "left_semi")
+def _totals(rows: DataFrame) -> DataFrame:
+    """Drawer sums of distinct rows of ``fact_stream``."""
+    return drawer_totals(*(rows.where(F.col("fact") == name).select(*TABLES[name].fieldNames())
+                           for name in FACT_TABLES), deduplicated=True)
 
 
-class SummaryBatch:
-    """The ``foreachBatch`` function of the summary stream."""
-
-    def __init__(self, facts_root: str, summary_path: str):
-        self.facts_root = facts_root.rstrip("/")
-        self.summary_path = summary_path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            self._apply(spark, batch)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, spark: SparkSession, batch: DataFrame) -> None:
-        new = {}
-        for name in FACT_TABLES:
-            schema = TABLES[name]
-            dt = FACT_KEYS[name][1]
-            cols = [c for c in schema.fieldNames() if c != dt]
-            new[name] = (batch.where(F.col("fact") == name)
-                         .select(*cols, F.col(dt).alias("dt")))
-        touched = None
-        for df in new.values():
-            days = df.select("store", "dt")
-            touched = days if touched is None else touched.unionByName(days)
-        touched = touched.distinct().persist()
-        try:
-            # The touched stores and dates are a batch's worth of keys.
-            keys = touched.agg(F.collect_set("store").alias("s"),
-                               F.collect_set("dt").alias("d")).first()
-            if not keys["s"]:
-                return
-            stores, dates = list(keys["s"]), list(keys["d"])
-            merged = {}
-            for name, rows in new.items():
-                row_id = FACT_KEYS[name][0]
-                stored = _stored_fact(spark, self.facts_root, name)
-                fact_days = rows.select("store", "dt").distinct()
-                # Only the row ids of the touched store-days are read to find
-                # rows not stored yet; those are appended, nothing is rewritten.
-                known = _prune(stored, fact_days, stores, dates).select("store", "dt", row_id)
-                fresh = rows.distinct().join(known, ["store", "dt", row_id], "left_anti")
-                append_rows(fresh, f"{self.facts_root}/{name}")
-            for name in FACT_TABLES:
-                dt = FACT_KEYS[name][1]
-                stored = _stored_fact(spark, self.facts_root, name)
-                merged[name] = _prune(stored, touched, stores, dates).withColumnRenamed("dt", dt)
-            summary = drawer_summary(*[merged[n] for n in FACT_TABLES])
-            replace_partitions(summary, self.summary_path, ["store", "dt"])
-        finally:
-            touched.unpersist()
+def _summary(spark: SparkSession, root: str) -> MergedResult:
+    sums = drawer_totals(*(spark.createDataFrame([], TABLES[n]) for n in FACT_TABLES)).schema
+    return MergedResult(f"{root.rstrip('/')}/summary", StructType.fromDDL(ROW_KEYS), "day", sums,
+                        _totals, merge_totals)
 
 
 def start_summary_stream(spark: SparkSession, landing: dict[str, str], root: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream; tables and checkpoint live under ``root``."""
-    root = root.rstrip("/")
-    sink = SummaryBatch(f"{root}/facts", f"{root}/summary")
+    """Start the stream; sums and checkpoint live under ``root``."""
     writer = (fact_stream(spark, landing, max_files_per_trigger).writeStream
-              .foreachBatch(sink)
-              .option("checkpointLocation", f"{root}/_stream_checkpoint"))
+              .foreachBatch(_summary(spark, root))
+              .option("checkpointLocation", f"{root.rstrip('/')}/_stream_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The summary table as the stream left it, drawer-summary columns."""
-    schema = drawer_summary_schema(spark)
-    return read_staged(spark, f"{root.rstrip('/')}/summary", schema).select(*SUMMARY_COLUMNS)
-
-
-def drawer_summary_schema(spark: SparkSession):
-    empty = [spark.createDataFrame([], TABLES[n]) for n in FACT_TABLES]
-    return drawer_summary(*empty).schema
+    """The drawer summary of all rows that the stream has taken in."""
+    return measures(_summary(spark, root).read(spark)).select(*SUMMARY_COLUMNS)
