@@ -129,11 +129,10 @@ def operator_part(action_log: DataFrame, deduplicated: bool = False) -> DataFram
           for (kind, _), (_items, amt) in zip(ACTION_KINDS, rollups.ACTION_COLUMNS)])
 
 
-def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
-                    action_log: DataFrame, system_parm: DataFrame,
-                    profile: Profile = STANDARD, deduplicated: bool = False,
-                    drawers: DataFrame | None = None) -> DataFrame:
-    """One nested report record per drawer seen in any fact.
+def drawer_parts(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
+                 action_log: DataFrame, profile: Profile = STANDARD, deduplicated: bool = False,
+                 drawers: DataFrame | None = None) -> DataFrame:
+    """One row per drawer: ``payments``, ``operators`` and the sums that measures need.
 
     ``drawers`` (distinct ``store, dt, ws``) adds drawers to report on without
     facts; their sums and counts are zero.
@@ -150,12 +149,26 @@ def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
         parts = parts.join(drawers.select(*K), list(K), "full")
     zero_counts = ["n_pay", "n_pout", "n_debit", "n_credit", "n_inv"] + [
         f"{k}_count" for k, _ in ACTION_KINDS]
-    parts = parts.withColumns(
+    return parts.withColumns(
         {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in zero_counts})
-    summary = measures(parts, profile, keep=("payments", "operators"))
+
+
+def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
+                    action_log: DataFrame, system_parm: DataFrame,
+                    profile: Profile = STANDARD, deduplicated: bool = False,
+                    drawers: DataFrame | None = None) -> DataFrame:
+    """One nested report record per drawer seen in any fact; options as in ``drawer_parts``."""
+    parts = drawer_parts(inv_pay, invoice, pay_out, action_log, profile, deduplicated, drawers)
+    return document_of(parts, system_parm, profile)
+
+
+def document_of(parts: DataFrame, system_parm: DataFrame, profile: Profile = STANDARD,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """The report records of ``drawer_parts``, with further columns of it to ``keep``."""
+    summary = measures(parts, profile, keep=("payments", "operators", *keep))
     header = pivots.store_header(system_parm, profile).select(
         "store", F.struct(*pivots.HEADER_NAMES).alias("header"))
-    doc = (summary.select(*K, "payments", "operators",
+    doc = (summary.select(*K, "payments", "operators", *keep,
                           F.struct(*SUMMARY_COLUMNS[3:]).alias("measures"))
            .join(header, "store", "left"))
     return doc.select(
@@ -165,6 +178,7 @@ def report_document(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,
         "measures",
         F.coalesce("payments", F.array().cast(doc.schema["payments"].dataType)).alias("payments"),
         F.coalesce("operators", F.array().cast(doc.schema["operators"].dataType)).alias("operators"),
+        *keep,
     )
 
 
@@ -275,16 +289,21 @@ def merge_documents(left: DataFrame, right: DataFrame, keys: list[str] | None =
     key; both sides are one row per key.
     """
     keys = keys or list(K)
-    marker = "_has_right"
-    r = right.withColumn(marker, F.lit(True))
-    both = left.alias("l").join(r.alias("r"), keys, "full")
-    has_right = F.coalesce(F.col(f"r.{marker}"), F.lit(False))
-    ltypes = {f.name: f.dataType for f in left.schema.fields if f.name not in keys}
-    rtypes = {f.name: f.dataType for f in right.schema.fields if f.name not in keys}
-    names = list(ltypes) + [n for n in rtypes if n not in ltypes]
-    cols = []
-    for n in names:
-        lc = F.col(f"l.{n}") if n in ltypes else F.lit(None)
-        rc = F.col(f"r.{n}") if n in rtypes else F.lit(None)
-        cols.append(_merge(lc, rc, ltypes.get(n), rtypes.get(n), has_right).alias(n))
-    return both.select(*keys, *cols)
+
+    def side(docs: DataFrame, name: str) -> DataFrame:
+        return docs.select(*keys, F.struct(*(c for c in docs.columns if c not in keys)).alias(name))
+
+    return merge_sides(side(left, "left").join(side(right, "right"), keys, "full"), keys)
+
+
+def merge_sides(both: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``merge_documents`` of rows that hold both documents, as structs ``left`` and ``right``."""
+    sides = {side: {f.name: f.dataType for f in both.schema[side].dataType} for side in ("left", "right")}
+    names = dict.fromkeys([*sides["left"], *sides["right"]])
+
+    def field(side: str, name: str) -> Column:
+        return F.col(side)[name] if name in sides[side] else F.lit(None)
+
+    return both.select(*(keys or K), *(
+        _merge(field("left", n), field("right", n), sides["left"].get(n), sides["right"].get(n),
+               F.col("right").isNotNull()).alias(n) for n in names))

@@ -18,7 +18,7 @@ from ..functions import text
 from ..operators import aggregates as agg
 from ..operators import conform, pivots, rollups
 from ..operators import nesting
-from ..session import new_work_dir
+from ..session import held, new_work_dir, stored
 from ..sources import exports, staging
 from ..sources.tables import read_facts, read_table, read_tables
 from . import (
@@ -391,21 +391,20 @@ def merge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     replace the standard ones, every other measure stays, and the control
     part is added (NULL where the till has no reading).
     """
-    left = _documents(spark, data_dir)
-    register = register_patch(spark, data_dir)
-    return documents.merge_documents(left, register)
-
-
-def register_patch(spark: SparkSession, data_dir: str) -> DataFrame:
-    reg = drawer_summary_register(spark, data_dir)
-    return reg.select(
-        *K,
-        F.struct("total_payment", "payout", "refund_amount").alias("measures"),
-        F.when(F.col("ctl_net_sales").isNotNull() | F.col("ctl_tax1").isNotNull()
-               | F.col("ctl_tax2").isNotNull() | F.col("ctl_total_sales").isNotNull(),
-               F.struct(F.col("ctl_net_sales").alias("net_sales"),
-                        F.col("ctl_tax1").alias("tax_1"), F.col("ctl_tax2").alias("tax_2"),
-                        F.col("ctl_total_sales").alias("total_sales"))).alias("control"))
+    register = summary.measure_columns(REGISTER)
+    own = F.struct(*(register[n].alias(n) for n in ("total_payment", "payout", "refund_amount")))
+    # Both profiles' measures come from the same sums, so each fact is read once.
+    parts = documents.drawer_parts(*_facts(spark, data_dir)).withColumn("_register", own)
+    docs = documents.document_of(parts, read_table(spark, data_dir, "system_parm"),
+                                 keep=("_register",))
+    amounts = ("net_sales", "tax_1", "tax_2", "total_sales")
+    control = (read_table(spark, data_dir, "control_totals")
+               .where(F.coalesce(*amounts).isNotNull())
+               .select(*K, F.struct(*amounts).alias("_control")))
+    return documents.merge_sides(docs.join(control, list(K), "left").select(
+        *K, F.struct("header", "measures", "payments", "operators").alias("left"),
+        F.struct(F.col("_register").alias("measures"), F.col("_control").alias("control"))
+        .alias("right")))
 
 
 def nest_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,9 +429,9 @@ def nest_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Receipts ------------------------------------------------------------------
 
-def _printable(spark: SparkSession, data_dir: str, drawers: DataFrame | None = None,
-               profile=summary.STANDARD) -> DataFrame:
-    docs = documents.format_document(_documents(spark, data_dir, drawers, profile), profile)
+def _printable(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Documents (default: of all drawers) as receipts print them."""
+    docs = documents.format_document(_documents(spark, data_dir) if docs is None else docs)
     meta = requests.attach_print_metadata(read_table(spark, data_dir, "report_queue"))
     return receipts.with_print_metadata(docs, meta, requests.SNAPSHOT_TIME)
 
@@ -452,11 +451,11 @@ def _receipt_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Receipt text files, one per drawer named ``<store>_<yyyy_MM_dd>_<ws>.txt``;
-    returns ``name, text`` read back from the files."""
+    """Receipt text files, one per drawer named ``<store>_<yyyy_MM_dd>_<ws>.txt``,
+    in a folder per store and date; returns ``name, text`` read back from the files."""
     out = out or new_work_dir(spark, "receipts")
     exports.export_text_files(_receipt_files(spark, data_dir), out)
-    return exports.import_text_files(spark, out)
+    return exports.import_text_files(spark, out).select("name", "text")
 
 
 def store_day_receipts(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -476,7 +475,12 @@ def store_day_receipts(spark: SparkSession, data_dir: str, out: str | None = Non
         if day is not None:
             facts = facts.where(F.col("dt") == F.to_date(F.lit(day)))
         drawers = facts
-    bodies = receipts.receipt_body(_printable(spark, data_dir, drawers))
+    return _write_store_day_receipts(spark, data_dir, _documents(spark, data_dir, drawers), out)
+
+
+def _write_store_day_receipts(spark: SparkSession, data_dir: str, docs: DataFrame,
+                              out: str) -> DataFrame:
+    bodies = receipts.receipt_body(_printable(spark, data_dir, docs))
     (bodies.select("store", "dt", "ws", "text").repartition("store", "dt")
      .write.mode("overwrite").partitionBy("store", "dt", "ws").text(out))
     schema = "text string, store string, dt date, ws string"
@@ -513,10 +517,10 @@ def route_queue(spark: SparkSession, data_dir: str, queue: DataFrame,
     Only the drawers the requests name are documented: the facts are cut to
     them first. Drawers without facts print zeros.
     """
-    wanted = (requests.requested_drawers(queue)
-              .select("store", F.col("day").alias("dt"), "ws").distinct())
-    return routing.route(queue, _printable(spark, data_dir, wanted),
-                         read_table(spark, data_dir, "store_layouts"), match_case)
+    wanted = stored(requests.requested_drawers(queue)
+                    .select("store", F.col("day").alias("dt"), "ws").distinct(), "wanted-drawers")
+    docs = documents.format_document(_documents(spark, data_dir, wanted))
+    return routing.route(queue, docs, read_table(spark, data_dir, "store_layouts"), match_case)
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,7 +554,7 @@ def late_row_refresh(spark: SparkSession, data_dir: str, root: str | None = None
     """Store-days with rows loaded since ``since``; their staged tables are rebuilt."""
     root = root or new_work_dir(spark, "staging")
     facts = _facts(spark, data_dir)
-    changed = refresh.late_rows(*facts, since=since)
+    changed = stored(refresh.late_rows(*facts, since=since), "changed-store-days")
     system_parm = read_table(spark, data_dir, "system_parm")
     refresh.refresh_store_days(spark, *facts, system_parm, root, store_days=changed)
     return changed
@@ -626,9 +630,11 @@ def close_store_days(spark: SparkSession, data_dir: str, root: str | None = None
     """
     root = root or new_work_dir(spark, "close")
     refresh_store_day(spark, data_dir, f"{root}/staged")
-    summaries = drawer_summary(spark, data_dir)
-    summaries.write.mode("overwrite").parquet(f"{root}/summary")
-    store_day_receipts(spark, data_dir, f"{root}/receipts")
+    # The documents hold every measure, so summary and receipts share one pass over the facts.
+    with held(_documents(spark, data_dir), "closed-drawers") as docs:
+        summaries = docs.select(*K, "measures.*")
+        summaries.write.mode("overwrite").parquet(f"{root}/summary")
+        _write_store_day_receipts(spark, data_dir, docs, f"{root}/receipts")
     drawers = chain.closed_drawers(
         spark.read.schema(summaries.schema).parquet(f"{root}/summary"),
         *read_tables(spark, data_dir, "cash_counts", "control_totals"))

@@ -202,15 +202,18 @@ def xml_document(lines: Column) -> Column:
     )
 
 
+def printed_documents(formatted: DataFrame) -> DataFrame:
+    """Formatted documents as one struct ``doc`` per drawer."""
+    return formatted.select(*K, F.struct(*[c for c in formatted.columns if c not in K]).alias("doc"))
+
+
 def with_print_metadata(formatted: DataFrame, metadata: DataFrame, as_of) -> DataFrame:
     """Formatted documents as struct ``doc`` beside ``print_at``, ``print_by``.
 
     Drawers no request names print with the as-of time and no login.
     """
-    body = formatted.select(*K, F.struct(*[c for c in formatted.columns
-                                           if c not in K]).alias("doc"))
     meta = metadata.select(*K, "print_by", "print_at")
-    return (body.join(meta, list(K), "left")
+    return (printed_documents(formatted).join(meta, list(K), "left")
             .withColumn("print_at", F.coalesce(F.col("print_at"), F.lit(as_of))))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import K
 from ..operators import aggregates as agg
 from ..operators import conform
+from ..session import stored
 from ..sources import staging
 from ..sources.schemas import FACT_KEYS, FACT_TABLES, conformed_names
 
@@ -113,9 +114,9 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
     """
     facts = (inv_pay, invoice, pay_out, action_log)
     if store_days is None:
-        days = fact_store_days(*facts)
+        days = stored(fact_store_days(*facts), "store-days")
     else:
-        days = store_days.select("store", "dt").distinct()
+        days = stored(store_days.select("store", "dt").distinct(), "store-days")
         # The refreshed stores and dates: bounded by stores and business days.
         bounds = days.agg(F.collect_set("store").alias("s"), F.collect_set("dt").alias("d")).first()
         stores, dates = list(bounds["s"]), list(bounds["d"])
@@ -137,8 +138,8 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
                 spark, df, path, staging.staged_days(spark, path, df.schema, covered))
         else:
             staging.replace_store_days(spark, df, path, covered)
-        stored = staging.read_staged(spark, path, df.schema)
-        return (stored.join(covered, staging.same_store_day(stored, covered), "left_semi")
+        rows = staging.read_staged(spark, path, df.schema)
+        return (rows.join(covered, staging.same_store_day(rows, covered), "left_semi")
                 .groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("staged_table"), "store", "dt", "rows"))
 

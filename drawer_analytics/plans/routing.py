@@ -30,12 +30,11 @@ def store_layout(layouts: DataFrame) -> DataFrame:
                     .alias("layout")))
 
 
-def route(report_queue: DataFrame, printable: DataFrame, layouts: DataFrame,
+def route(report_queue: DataFrame, docs: DataFrame, layouts: DataFrame,
           match_case: bool = False) -> DataFrame:
     """``request_id, store, dt, ws, type, format, layout, name, body`` per routed request.
 
-    ``printable`` is ``receipts.with_print_metadata`` output for at least the
-    requested drawers; ``layouts`` holds ``store, layout``. Types are compared
+    ``docs`` are formatted documents of at least the requested drawers; ``layouts`` holds ``store, layout``. Types are compared
     ignoring case unless ``match_case``. ``format`` is text, xml or json.
     """
     kind = F.col("type") if match_case else F.initcap("type")
@@ -45,7 +44,7 @@ def route(report_queue: DataFrame, printable: DataFrame, layouts: DataFrame,
                    F.coalesce("print_at", F.lit(requests.SNAPSHOT_TIME)).alias("print_at"))
            .where(F.col("kind").isin("Receipt", "Report")))
     is_receipt = F.col("kind") == "Receipt"
-    rows = (req.join(printable.drop("print_by", "print_at"), list(K))
+    rows = (req.join(receipts.printed_documents(docs), list(K))
             .withColumn("store_key", F.upper("store"))
             .join(store_layout(layouts), "store_key", "left")
             .withColumn("layout", F.when(is_receipt, F.coalesce("layout", F.lit(PLAIN))))

@@ -46,6 +46,11 @@ def measures(totals: DataFrame, profile: Profile = STANDARD,
 
     ``keep`` names further columns of ``totals`` to carry along.
     """
+    return totals.select(*K, *keep, *[c.alias(n) for n, c in measure_columns(profile).items()])
+
+
+def measure_columns(profile: Profile) -> dict[str, Column]:
+    """Every measure by name, as a profile computes it from the columns of ``drawer_totals``."""
     cash, debit, credit = zero("cash"), zero("debit"), zero("credit")
     all_paid = zero("total")
     coupon = zero("coupon")
@@ -84,7 +89,7 @@ def measures(totals: DataFrame, profile: Profile = STANDARD,
         cols[f"{kind}_count"] = F.col(f"{kind}_count")
         amount = refund if kind == "refund" and profile.negate_refund_total else None
         cols[f"{kind}_amount"] = money(-amount if amount is not None else zero(f"{kind}_amount"))
-    return totals.select(*K, *keep, *[c.alias(n) for n, c in cols.items()])
+    return cols
 
 
 def drawer_summary(inv_pay: DataFrame, invoice: DataFrame, pay_out: DataFrame,

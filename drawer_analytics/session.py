@@ -46,6 +46,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, as a table in the shared folder that stays there."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` as a table in the shared folder, computed once and removed after the block.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from .. import K
 
@@ -29,19 +29,16 @@ def import_json(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(schema).json(path).select(*schema.fieldNames())
 
 
-def export_text_files(bodies: DataFrame, path: str, name_col: str = "name",
-                      text_col: str = "text") -> None:
-    """One text file per distinct ``name_col``, holding ``text_col`` as is."""
-    (bodies.select(name_col, text_col).repartition(name_col)
-     .write.mode("overwrite").partitionBy(name_col).text(path))
+def export_text_files(bodies: DataFrame, path: str) -> None:
+    """One text file per ``name``, holding ``text`` as is, in a folder per ``store`` and ``dt``."""
+    (bodies.select("store", "dt", "name", "text").repartition("store", "dt", "name")
+     .write.mode("overwrite").partitionBy("store", "dt", "name").text(path))
 
 
-def import_text_files(spark: SparkSession, path: str, name_col: str = "name",
-                      text_col: str = "text") -> DataFrame:
-    """``name, text``: each file's whole content with its name."""
-    schema = StructType([StructField(text_col, StringType()), StructField(name_col, StringType())])
-    return (spark.read.schema(schema).text(path, wholetext=True)
-            .select(name_col, text_col))
+def import_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """``store, dt, name, text``: each file's whole content with its name."""
+    return (spark.read.schema("text string, store string, dt date, name string")
+            .text(path, wholetext=True).select("store", "dt", "name", "text"))
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:

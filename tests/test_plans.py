@@ -57,7 +57,8 @@ def test_each_fact_is_deduplicated_once(spark, small_dir, name):
     assert sum("log_id" in k for k in keys) == 1
 
 
-@pytest.mark.parametrize("name", ["report_document", "drawer_summary", "drawer_balance"])
-def test_each_fact_is_read_once(spark, small_dir, name):
+@pytest.mark.parametrize(("name", "tables"), [
+    ("report_document", 5), ("drawer_summary", 4), ("drawer_balance", 4), ("merge_documents", 6)])
+def test_each_table_is_read_once(spark, small_dir, name, tables):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [") == (5 if name == "report_document" else 4)
+    assert plan.count("Relation [") == tables

@@ -80,12 +80,10 @@ def routed(spark):
         [(i, "S1", "2014/01/04", ws, kind, "waiting", at(9, 0, 0), at(10, 0, 0), "mgr")
          for i, ws, kind in ((1, "01", "Receipt"), (2, "02", "receipt"), (3, "02", "Report"),
                              (4, "01", "PDF"))], TABLES["report_queue"])
-    printable = docs.select(*K, F.struct(*[c for c in docs.columns if c not in K]).alias("doc"),
-                            F.lit(None).alias("print_at"), F.lit(None).alias("print_by"))
 
     def run(*layouts, **options):
         table = spark.createDataFrame(list(layouts), TABLES["store_layouts"])
-        rows = routing.route(queue, printable, table, **options).collect()
+        rows = routing.route(queue, docs, table, **options).collect()
         return {r["request_id"]: r for r in rows}
     return run
 

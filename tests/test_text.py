@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import xml.etree.ElementTree as ET
+from decimal import ROUND_HALF_UP, Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from drawer_analytics.functions import text
@@ -30,6 +33,32 @@ def test_parse_money_reads_the_leading_number(spark):
                    Decimal("-0.0001")]
 
 
+def test_exponents_move_the_point_before_rounding(spark):
+    values = ["4.99999999999e-5", "1.23454999999999e0", "5e-5", "-12.5e-4x", "0.00123e+3", "1e15", "1e14",
+              "0e99999999999999999999", "7e-99999999999999999999", "1" + "0" * 50 + "e-50", "1_2.3_4e0_1",
+              "5.e1", "3e", "1." + "9" * 60]
+    got = _one(spark, values, "string", text.parse_money)
+    assert got == [None if v is None else Decimal(v) for v in (
+        "0", "1.2345", "0.0001", "-0.0013", "1.23", None, "1e14", "0", "0", "1", "123.4", "5", "3", "2")]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(0, 14), st.integers(-12, 3)),
+                min_size=50, max_size=50))
+def test_parsed_amounts_equal_exact_rounding(spark, parts):
+    values = [f"{Decimal(n).scaleb(-places):f}e{e}" for n, places, e in parts]
+    want = [Decimal(v).quantize(Decimal("0.0001"), ROUND_HALF_UP) for v in values]
+    got = _one(spark, values, "string", text.parse_money)
+    assert got == [w if abs(w) < 10**15 else None for w in want]
+
+
+def test_xml_values_parse_whatever_they_hold(spark):
+    value = "".join(map(chr, [*range(0x80), 0xE9, 0xFFFD, 0xFFFE, 0xFFFF, 0x1F600]))
+    [escaped] = _one(spark, [value], "string", text.xml_attr)
+    # A parser reads white space in an attribute as blanks.
+    assert ET.fromstring(f'<l t="{escaped}"/>').get("t") == "   " + value[0x20:0x80] + "é\ufffd\U0001f600"
+
+
 def test_parsing_formatted_money_gives_the_amount_in_cents(spark):
     values = [Decimal("0.125"), Decimal("-1234567.891"), Decimal("42"), Decimal("-0.004")]
     df = spark.createDataFrame([(v,) for v in values], "v decimal(19,4)")
