@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from drawer_analytics.llm.mixing import mix, words
 from drawer_analytics.llm.packing import Plan, pack_documents
 from drawer_analytics.llm.token_files import SequenceFile, read_token_files, write_token_files
-from drawer_analytics.llm.tokens import TextEncoder, default_vocabulary
+from drawer_analytics.llm.tokens import default_vocabulary, text_encoder
 
 
 @pytest.fixture(scope="module")
@@ -28,13 +28,18 @@ def plain():
                 .map("".join), max_size=5))
 @settings(max_examples=150, deadline=None)
 def test_ids_equal_those_of_encoding_at_once(plain, texts):
-    for memory in (0, 1000):
-        encoder = TextEncoder(default_vocabulary(), memory)
-        assert [encoder.ids(t).tolist() for t in texts] == [plain(t) for t in texts]
+    encoder = text_encoder(default_vocabulary())
+    assert [encoder.ids(t).tolist() for t in texts] == [plain(t) for t in texts]
+
+
+@pytest.mark.parametrize("part", [" ", "\n", "a", "1", "-", "é", " a", "\u3000"])
+def test_long_runs_have_the_same_ids(plain, part):
+    for text in (part * 200_000, part * 2_000 + "b", "b" + part * 2_000):
+        assert text_encoder(default_vocabulary()).ids(text).tolist() == plain(text)
 
 
 def test_added_tokens_keep_their_ids():
-    assert TextEncoder(default_vocabulary()).ids("a<|endoftext|>b").tolist() == [64, 50256, 65]
+    assert text_encoder(default_vocabulary()).ids("a<|endoftext|>b").tolist() == [64, 50256, 65]
 
 
 def test_token_files_give_back_every_document(odd_documents, plain, tmp_path):
