@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from .tables import read, stored
 from .url_filter import host_and_path
 
+# A quote opens a value only after "=".  Whatever is left open runs to the end of the
+# page, so that no part of a broken page is searched twice.
+ATTRS = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b" + ATTRS
+    + r"(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>" + ATTRS + r")(?:>|\Z)",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -43,20 +47,19 @@ BOILERPLATE_NAMES = frozenset(
     "breadcrumb breadcrumbs sidebar footer cookie cookies consent notice newsletter subscribe "
     "signup login search popup modal share sharing social related".split()) | COMMENT_NAMES
 MOST = 0.8
-# Comments follow an article: a comments element after this many characters is no page wrapper.
-ARTICLE_CHARS = 200
 
 
 def blocks(html: str) -> list[tuple[str, str, int]]:
     """Each text block outside boilerplate: its container's path, raw text, characters in links.
 
-    Headers count as boilerplate unless they stand inside an article.  Forms and
-    elements with a boilerplate name do unless they hold most of the page's text.
+    Headers count as boilerplate unless they stand inside an article or main element.
+    Forms and elements with a boilerplate name do unless they hold most of the page's
+    text.  Comments follow an article: with any text before them, they are boilerplate.
     """
     doubtful: list[bool] = []
     found = list(_blocks(html, doubtful))
     sizes, before, total = _sizes(found)
-    dropped = {e for e in sizes if doubtful[e] and before[e] >= ARTICLE_CHARS}
+    dropped = {e for e in sizes if doubtful[e] and before[e]}
     sizes, _, total = _sizes([b for b in found if dropped.isdisjoint(b[3])])
     dropped |= {e for e, size in sizes.items() if 2 * size <= total}
     return [b[:3] for b in found if dropped.isdisjoint(b[3])]
@@ -116,7 +119,8 @@ def _blocks(html: str, doubtful: list[bool]) -> Iterator[tuple[str, str, int, tu
                 stack.pop()
             _, path, skip, around = stack[-1]
             attrs = match["attrs"]
-            skip = skip or tag in BOILERPLATE_TAGS or tag == "header" and "/article" not in path
+            inside = "/article" in path or "/main" in path
+            skip = skip or tag in BOILERPLATE_TAGS or tag == "header" and not inside
             # An article inside another one may be a comment on it.
             if not skip and tag not in PAGE_TAGS and (tag != "article" or "/article" in path):
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(attrs)).lower()

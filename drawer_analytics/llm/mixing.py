@@ -53,25 +53,29 @@ def draw(seed: int, *keys: str) -> Column:
 
 
 def mix(docs: DataFrame, seed: int = 7, odds: Column | None = None, bins: int = 4096,
-        **targets) -> DataFrame:
+        keys: tuple[str, ...] = ("doc_id",), **targets) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``: how often the mix takes a row.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``size``, its words.  Other columns
-    stay, save any named like the three added ones.  ``odds`` (positive; default
-    1) favours documents within their source.  A null source is a source of its
-    own.  Documents without words are taken or not like others, at no cost.
-    Among rows that repeat an id, any may be taken.
+    ``docs`` needs ``source``, ``size`` (its words) and the ``keys`` that tell rows
+    apart.  Other columns stay, save any named like the three added ones.  ``odds``
+    (positive; default 1) favours documents within their source.  A null source is a
+    source of its own.  Documents without words are taken or not like others, at no
+    cost.  Rows equal in all keys are taken together.
 
-    The order of a source is cut into ``bins`` ranges whose sizes are summed
-    first, so that no task has to sort a whole source.
+    Only keys and sizes are sorted: they tell where each source's sample ends, and
+    the documents themselves are then kept or left out where they lie.  The order of a
+    source is cut into ``bins`` ranges whose sizes are summed first, so that no task
+    has to sort a whole source.
     """
     own = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
-    u = draw(seed, "doc_id")
-    rows = stored(docs.select(
-        F.struct(*own).alias("_row"), "doc_id", "source", "size",
-        # The odds of the source itself are common to its documents and cancel out.
-        (u / (1 - u) / (F.lit(1.0) if odds is None else odds)).alias("_rank"))
-        .withColumn("_bin", F.floor(F.col("_rank") / (1 + F.col("_rank")) * bins)), "mix-rows")
+    u = draw(seed, *keys)
+    # The odds of the source itself are common to its documents and cancel out.
+    rank = u / (1 - u) / (F.lit(1.0) if odds is None else odds)
+    place = F.struct(rank.alias("rank"), F.xxhash64(F.lit(~seed), *keys).alias("tie"))
+    rows = stored(docs.select("source", "size", place.alias("_place"))
+                  .groupBy("source", "_place").agg(F.sum("size").alias("size"))
+                  .withColumn("_bin", F.floor(F.col("_place.rank") / (1 + F.col("_place.rank")) * bins)),
+                  "mix-places")
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = (source_targets(rows, **targets).withColumn("_whole", F.floor(ratio))
                .withColumn("_extra", F.col("target") - F.col("_whole") * F.col("source_size")))
@@ -81,15 +85,22 @@ def mix(docs: DataFrame, seed: int = 7, odds: Column | None = None, bins: int =
         .withColumn("_before", F.sum("_words").over(up_to) - F.col("_words")), "mix-ranges")
     across = (F.col("_end") > F.col("_extra")) & (F.col("_end") - F.col("size") < F.col("_extra"))
     ending = ranges.where("_before < _extra and _before + _words > _extra")
-    left_out = (_ends(rows.select("doc_id", "source", "size", "_rank", "_bin"), ending)
-                .where(across).select("source", F.col("size").alias("_left_out")))
+    left_out = _ends(rows, ending).where(across).select(
+        "source", F.col("size").alias("_gap"), F.col("_place").alias("_left_out"))
     # The document across the end of the target may be very long: leave it out and
     # fill its room with the next ones, of which the last may stand out by half.
-    placed = _join(_ends(rows, ranges), left_out, "source", how="left")
-    later = (F.col("_end") - F.col("size") / 2 - F.col("_left_out") < F.col("_extra")) & ~across
-    taken = (F.col("_end") <= F.col("_extra")) | F.coalesce(later, F.lit(False))
-    return placed.withColumn("copies", F.col("_whole") + taken.cast("long")).select(
-        "_row.*", "source_size", "target", "copies")
+    filled = F.col("_end") - F.col("size") / 2 - F.coalesce("_gap", F.lit(0)) < F.col("_extra")
+    last = (_join(_ends(rows, ranges), left_out, "source", how="left")
+            .where((F.col("_end") <= F.col("_extra")) | (filled & ~across))
+            .groupBy("source").agg(F.max("_place").alias("_last")))
+    # One row per source; stored, so that Spark knows how small it is.
+    ends = stored(_join(_join(targets, left_out.drop("_gap"), "source", how="left"),
+                        last, "source", how="left"), "mix-ends")
+    taken = ((F.col("_extra") > 0) & (place <= F.col("_last"))
+             & ~place.eqNullSafe(F.col("_left_out")))
+    return (_join(docs.select(*own), ends, "source")
+            .withColumn("copies", F.col("_whole") + F.coalesce(taken, F.lit(False)).cast("long"))
+            .select(*own, "source_size", "target", "copies"))
 
 
 def _join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -101,7 +112,7 @@ def _join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") ->
 
 def _ends(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """``rows`` of the ranges with ``_end``, the words of their source up to and with them."""
-    order = Window.partitionBy("source", "_bin").orderBy("_rank", "doc_id")
+    order = Window.partitionBy("source", "_bin").orderBy("_place")
     so_far = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     return _join(rows, ranges, "source", "_bin").withColumn("_end", F.col("_before") + so_far)
 
@@ -112,7 +123,11 @@ def words(text: str = "text") -> Column:
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes from each document, with the target of its source."""
+    """Words that the mix takes from each document, with the target of its source.
+
+    Longer documents have higher odds, growing with the logarithm of their words:
+    short ones are more often mere notices.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "source", words().alias("size"))
-    return mix(docs).select("doc_id", "size", "source_size", "target",
-                            (F.col("copies") * F.col("size")).alias("taken"))
+    return mix(docs, odds=F.log2(F.col("size") + 2)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

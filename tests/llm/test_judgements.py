@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +118,24 @@ def test_named_wrappers_keep_their_text(page):
     assert [text for _, text, _ in found if text] == [LEAD, BODY]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article><h1>T</h1><svg class=i/><p>After</p></article>", ["T", "After"]),
+    ("<article><script src='a.js' /><p>After</p><title lang=en>no</title></article>", ["After"]),
+    ("<p>Short post.</p><div id=comments><p>" + "I disagree. " * 50 + "</p></div>", ["Short post."]),
+    ("<main><header><h1>T</h1></header><p>Body</p></main>", ["T", "Body"]),
+    ("<header>Site</header><main><p>Body</p></main>", ["Body"]),
+    ("<p title=\"a > b\" it's>Body</p><p>More</p>", ["Body", "More"])])
+def test_what_belongs_to_an_article(page, text):
+    assert [t for _, t, _ in blocks(page) if t.strip()] == text
+
+
+@pytest.mark.parametrize("part", ["<a '", '<a b="', "<!", "<svg ", "<p>", "<", "<div class='", "<title>"])
+def test_broken_pages_take_no_longer_than_others(part):
+    begin = time.process_time()
+    blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - begin < 5
+
+
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_headline_and_lead_outside_the_body_stay(spark, tag):
     page = f"<body><{tag}><h1>Title</h1><p>{LEAD}</p><div class=entry><p>{BODY}</div></{tag}>"

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from drawer_analytics.llm.mixing import mix, words
@@ -117,6 +118,28 @@ def test_mix_reaches_its_targets(documents):
     assert all(abs(taken[s] - target[s]) <= 60 for s in size)
 
 
+def test_shares_follow_the_odds(documents):
+    """Of equally long documents in a source sampled to half, those with odds 4 come more often."""
+    docs = documents(*((i, "one two", "a") for i in range(4000))).withColumn("size", words())
+    rows = mix(docs, odds=F.when(F.col("doc_id") % 2 == 0, 4).otherwise(1), share=0.5).collect()
+    taken = [sum(r["copies"] for r in rows if r["doc_id"] % 2 == odd) for odd in (0, 1)]
+    assert sum(taken) == 2000
+    # Odds c * 4 and c with a mean chance of one half give chances of 2/3 and 1/3.
+    assert taken[0] / 2000 == pytest.approx(2 / 3, abs=0.04)
+
+
+def test_documents_without_words_stop_at_twice_too(documents):
+    docs = documents((1, "", "small"), (2, "a b", "small"), *((i, "w " * 50, "x") for i in range(3, 40)))
+    rows = mix(docs.withColumn("size", words())).where("source = 'small'").collect()
+    assert [r["copies"] for r in rows] == [2, 2]
+
+
+def test_rows_told_apart_by_their_text(documents):
+    docs = documents(*((None, f"text {i}", "a") for i in range(1000))).withColumn("size", words())
+    rows = mix(docs, keys=("doc_id", "text"), share=0.5).collect()
+    assert sum(r["copies"] for r in rows) == 500
+
+
 def test_mix_of_odd_documents(odd_documents):
     sized = odd_documents.withColumn("size", words())
     assert mix(sized).count() == 6 and mix(sized.limit(0)).count() == 0
