@@ -20,7 +20,10 @@ from drawer_analytics.llm.tables import read, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the text rules or come from a host that mostly fails them."""
+    """Drop documents that fail the text rules or come from a host that mostly fails them.
+
+    A null text has no words, so it fails.
+    """
     return judge(stored(document_figures(docs), "text-figures")).where("kept").select(docs.columns)
 
 
@@ -46,15 +49,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that sources reach their word targets."""
-    mixed = mix(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "source",
-                            words().alias("size")))
+    """Repeat, keep or leave out documents so that sources reach their word targets.
+
+    Documents without a source form a source of their own; a null text has no words.
+    """
+    mixed = mix(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text", "source",
+                            words().alias("size")), keys=("doc_id", "text"))
     return mixed.select("_doc", F.explode(F.array_repeat(
         F.lit(0), F.col("copies").cast("int")))).select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all pieces of the mixed documents in sequences of 2048 tokens."""
+    """Place all pieces of the mixed documents in sequences of 2048 tokens; null texts are empty."""
     return pack_documents(docs)
 
 
