@@ -22,6 +22,7 @@ from ..session import held, new_work_dir, stored
 from ..sources import exports, staging
 from ..sources.tables import read_facts, read_table, read_tables
 from . import (
+    audit,
     chain,
     documents,
     quality,
@@ -292,6 +293,40 @@ def incomplete_drawers(spark: SparkSession, data_dir: str, print_time=refresh.LA
                                       print_time)
 
 
+# Audits --------------------------------------------------------------------
+
+def cashier_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.cashier_exceptions(*read_tables(spark, data_dir, "invoice", "action_log"))
+
+
+def refund_last_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.refund_last_sales(*read_tables(spark, data_dir, "inv_pay", "invoice", "action_log"))
+
+
+def unreported_tills(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.unreported_tills(active_drawers(spark, data_dir))
+
+
+def cashier_usual_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.usual_variance(*read_tables(spark, data_dir, "inv_pay", "pay_out"),
+                                drawer_cash_count_variance(spark, data_dir))
+
+
+def post_sales_journal(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Entries appended to the ledger for every load date it doesn't hold yet; returns the ledger.
+
+    Run it once a load date is over: entries of a date in the ledger never change.
+    """
+    ledger = ledger or new_work_dir(spark, "ledger")
+    entries = audit.journal_entries(*read_tables(spark, data_dir, "inv_pay", "invoice", "pay_out"))
+    if staging.exists(spark, ledger):
+        # One row per day of the ledger's life.
+        posted = spark.read.schema(entries.schema).parquet(ledger).select("posted_on").distinct()
+        entries = entries.join(F.broadcast(posted), "posted_on", "left_anti").select(entries.columns)
+    entries.write.mode("append").parquet(ledger)
+    return spark.read.schema(entries.schema).parquet(ledger)
+
+
 # Text and dates ------------------------------------------------------------
 
 def format_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -621,6 +656,31 @@ def report_queue_claims(spark: SparkSession, data_dir: str, root: str | None = N
     return queue_table.claim_waiting(spark, path, f"{root}/claims")
 
 
+def requeue_stuck_requests(spark: SparkSession, data_dir: str, root: str | None = None,
+                           now=requests.SNAPSHOT_TIME) -> DataFrame:
+    """Requests that a failed worker left running; job-owned copies of queue and log show them waiting."""
+    root = root or new_work_dir(spark, "requeue")
+    for name in ("report_queue", "queue_events"):
+        read_table(spark, data_dir, name).write.mode("overwrite").parquet(f"{root}/{name}")
+    return queue_table.requeue_stuck(spark, f"{root}/report_queue", f"{root}/queue_events", now)
+
+
+def reprint_outdated_reports(spark: SparkSession, data_dir: str, root: str | None = None,
+                             now=requests.SNAPSHOT_TIME) -> DataFrame:
+    """Drawers with rows loaded since their report printed, and the net sales then and now.
+
+    A job-owned copy of the queue gets a new request for each. Facts are cut to the
+    printed drawers before they are summed.
+    """
+    path = (root or new_work_dir(spark, "reprint")) + "/report_queue"
+    queue, events = read_tables(spark, data_dir, "report_queue", "queue_events")
+    queue.write.mode("overwrite").parquet(path)
+    printed = stored(queue_table.last_prints(queue, events), "last-prints")
+    outdated = stored(audit.outdated_prints(*_facts(spark, data_dir), printed), "outdated-reports")
+    queue_table.queue_reprints(spark, path, outdated, now)
+    return outdated.drop("type")
+
+
 def close_store_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Close every store-day; a second run over the same ``root`` replaces the first.
 

@@ -2,44 +2,54 @@
 
 Each merge writes a whole new copy of the queue beside the current one and
 leaves the current one alone, so a merge that fails costs nothing. Two copies,
-``<path>.a`` and ``<path>.b``, take turns; the current one is the last that
-was finished.
+``<path>.a`` and ``<path>.b``, take turns; the current one is the finished one
+with the higher merge number, which every row carries.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import held
+from .. import K
+from ..session import held, stored
 from ..sources.schemas import REPORT_QUEUE
-from .requests import RUNNING, WAITING, queue_status_upsert
+from ..sources.staging import exists
+from .requests import COMPLETED, RUNNING, WAITING, queue_status_upsert, requested_drawers
 
+MERGE = "_merge"
 QUEUE_COLUMNS = ("id", "store", "dt", "ws", "type", "status", "submitted_at", "run_at",
                  "completed_at", "log")
 
 
-def _copies(spark: SparkSession, path: str) -> list[str]:
-    """Both copies' folders, the current one first; ``path`` itself before any merge."""
-    finished = {}
+def _copies(spark: SparkSession, path: str) -> tuple[str, str, int]:
+    """The current copy's folder, the other one's and the current copy's merge number.
+
+    ``path`` itself is current before any merge.
+    """
+    found = []
     for folder in (f"{path}.a", f"{path}.b"):
-        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-        files = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        finished[folder] = files.getFileStatus(mark).getModificationTime() \
-            if files.exists(mark) else -1
-    if max(finished.values()) < 0:
-        return [path, f"{path}.a"]
-    return sorted(finished, key=finished.get, reverse=True)
+        row = (spark.read.schema(f"{MERGE} long").parquet(folder).first()
+               if exists(spark, f"{folder}/_SUCCESS") else None)
+        found.append((row[0] if row else 0, folder))
+    (_, other), (number, current) = sorted(found)
+    return (current, other, number) if number else (path, f"{path}.a", 0)
 
 
 def read_queue(spark: SparkSession, path: str) -> DataFrame:
     """The queue as the last finished merge left it."""
-    return spark.read.parquet(_copies(spark, path)[0])
+    return spark.read.parquet(_copies(spark, path)[0]).drop(MERGE)
 
 
 def replace_queue(spark: SparkSession, path: str, queue: DataFrame) -> None:
-    """Make ``queue``, which may be read from the table itself, the current copy."""
-    queue.write.mode("overwrite").parquet(_copies(spark, path)[1])
+    """Make ``queue``, which may be read from the table itself, the current copy.
+
+    One job at a time may change a queue: of two at once, one would undo the other.
+    """
+    _, other, number = _copies(spark, path)
+    queue.withColumn(MERGE, F.lit(number + 1).cast("long")).write.mode("overwrite").parquet(other)
 
 
 def upsert_status(spark: SparkSession, path: str, queue_events: DataFrame) -> DataFrame:
@@ -59,8 +69,9 @@ def claim_waiting(spark: SparkSession, path: str, claims_path: str, workers: int
                   per_claim: int = 10) -> DataFrame:
     """Deal the waiting requests of the queue at ``path`` out to workers, oldest first.
 
-    Workers take turns; each turn claims the next ``per_claim`` requests. All
-    claims are made at once, so no two workers share a request. They are written
+    Workers take turns; each turn claims the next ``per_claim`` requests. One call
+    makes the claims of all workers, so no two share a request; like all changes of a
+    queue, calls must follow one another. The claims are written
     to ``claims_path`` and returned, and claimed requests become running. Requests
     are numbered in ranges of their order, so no task holds the whole queue.
     """
@@ -86,3 +97,57 @@ def claim_waiting(spark: SparkSession, path: str, claims_path: str, workers: int
     replace_queue(spark, path, queue.join(claimed, "id", "left")
                   .withColumn("status", F.coalesce("_status", "status")).select(queue.columns))
     return claims
+
+
+def requeue_stuck(spark: SparkSession, path: str, events_path: str, now: dt.datetime,
+                  patience: int = 600) -> DataFrame:
+    """Requests left running without a sign for ``patience`` seconds go back to waiting.
+
+    A waiting event per request is added to the log at ``events_path``, so merging the
+    log again keeps it waiting. Returns the requests with their last sign and message.
+    """
+    queue, events = read_queue(spark, path), spark.read.parquet(events_path)
+    signs = events.groupBy(F.col("request_id").alias("id")).agg(
+        F.max("ts").alias("_seen"), F.max("seq").alias("_seq"), F.max_by("status", "seq").alias("_status"),
+        F.max_by("message", F.when(F.col("message").isNotNull(), F.col("seq"))).alias("last_message"))
+    seen = F.coalesce("_seen", "submitted_at")
+    waited = F.lit(now - dt.timedelta(seconds=patience))
+    stuck = stored(
+        queue.join(signs, "id", "left")
+        .where((F.coalesce("_status", "status") == RUNNING) & (seen < waited))
+        .select("id", "store", "dt", "ws", "type", seen.alias("last_seen"), "last_message", "_seq"),
+        "stuck-requests")
+    # The log first: should the queue's copy fail, merging the log still makes them wait.
+    stuck.select(F.col("id").alias("request_id"),
+                 (F.coalesce("_seq", F.lit(0)) + 1).cast("int").alias("seq"), F.lit(now).alias("ts"),
+                 F.lit(WAITING).alias("status"), F.lit("put back after a failed run").alias("message"),
+                 F.lit(now).alias("received_at")).write.mode("append").parquet(events_path)
+    again = stuck.select("id", F.lit(WAITING).alias("_again"))
+    replace_queue(spark, path, queue.join(again, "id", "left")
+                  .withColumn("status", F.coalesce("_again", "status")).select(queue.columns))
+    return stuck.drop("_seq")
+
+
+def last_prints(queue: DataFrame, events: DataFrame) -> DataFrame:
+    """``store, dt, ws, request_id, run_at, type`` of each drawer's last printed request."""
+    printed = requested_drawers(queue_status_upsert(queue, events)).where(
+        F.col("type").isin("Receipt", "Report") & (F.col("status") == COMPLETED)
+        & F.col("run_at").isNotNull())
+    last = F.max(F.struct("run_at", "id", "type")).alias("last")
+    return (printed.groupBy("store", F.col("day").alias("dt"), "ws").agg(last)
+            .select(*K, F.col("last.id").alias("request_id"), "last.run_at", "last.type"))
+
+
+def queue_reprints(spark: SparkSession, path: str, outdated: DataFrame, now: dt.datetime) -> None:
+    """Add a waiting request of the same type for each drawer in ``outdated`` that has none."""
+    queue = read_queue(spark, path)
+    waiting = (requested_drawers(queue.where(F.col("status") == WAITING))
+               .select("store", F.col("day").alias("dt"), "ws"))
+    new = outdated.join(waiting, list(K), "left_anti")
+    highest = queue.agg(F.max("id")).first()[0] or 0
+    # Ids only have to be new and different; they may leave gaps.
+    requests = new.select(
+        (F.monotonically_increasing_id() + highest + 1).alias("id"), "store",
+        F.date_format("dt", "yyyy-MM-dd").alias("dt"), "ws", "type", F.lit(WAITING).alias("status"),
+        F.lit(now).alias("submitted_at"))
+    replace_queue(spark, path, queue.unionByName(requests, allowMissingColumns=True))
