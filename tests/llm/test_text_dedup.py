@@ -103,14 +103,25 @@ def test_groups_equal_those_of_comparing_all_pairs(documents):
     assert len(set(group)) < len(texts)
 
 
+def components(links, nodes) -> dict[int, int]:
+    group = {n: n for n in nodes}
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = {n: low if g == high else g for n, g in group.items()}
+    return group
+
+
 def test_crowded_blocks_are_split(spark, monkeypatch):
-    # Fingerprints that all share their upper 54 bits: one chain of close ones and one apart.
-    bits = [0, 0b111, 0b111111, 0b111111111, 1 << 63 | 0b1111100000]
-    nodes = spark.createDataFrame([(i, b - (1 << 64) if b >> 63 else b) for i, b in enumerate(bits)],
-                                  "id long, fingerprint long")
-    whole = {(r["a"], r["b"]) for r in simhash.fingerprint_links(nodes).collect()}
-    joined = {i for link in whole for i in link}
-    assert joined == {0, 1, 2, 3}
+    """300 fingerprints that share their upper 40 bits, in blocks that hold 100 at most."""
+    monkeypatch.setattr(simhash, "FEW", 100)
+    rng = random.Random(5)
+    bits = dict(enumerate(rng.sample(range(1 << 24), 200)))
+    for i in range(200, 300):
+        bits[i] = bits[rng.randrange(i)] ^ 1 << rng.randrange(24) ^ 1 << rng.randrange(24)
+    nodes = spark.createDataFrame(list(bits.items()), "id long, fingerprint long")
+    found = [(r["a"], r["b"]) for r in simhash.fingerprint_links(nodes).collect()]
+    close = [(a, b) for a in bits for b in range(a) if (bits[a] ^ bits[b]).bit_count() <= 3]
+    assert components(found, bits) == components(close, bits)
 
 
 def test_groups_of_odd_documents(odd_documents):
