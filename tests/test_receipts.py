@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .compare import rows_of
 from .worked import DAY, at, facts, settings
 from drawer_analytics import K
-from drawer_analytics.plans import documents, jobs, receipts, routing
+from drawer_analytics.plans import documents, jobs, routing
 from drawer_analytics.sources.schemas import TABLES
 from drawer_analytics.sources.tables import read_table
 
