@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from .components import connected_components, roots
 from .tables import read, stored
 
-STRIPE = 512
+PAIRS_AT_ONCE = 1 << 21
+TILE_VALUES = 1 << 21
+MIN_TILES, SMALL_TILE = 8, 2048
 SCHEMA = "a long, b long, n long"
 
 
@@ -34,8 +36,9 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float):
     # Single precision holds sums of products of codes exactly up to 1040 dimensions
     # and rounds by far less than the slack beyond.
     wide = b.astype("f4").T
-    for start in range(0, len(a), STRIPE):
-        rows = slice(start, start + STRIPE)
+    stripe = max(1, PAIRS_AT_ONCE // max(1, len(b)))
+    for start in range(0, len(a), stripe):
+        rows = slice(start, start + stripe)
         about = (a[rows].astype("f4") @ wide) * (a_scale[rows, None] * b_scale).astype("f4")
         off = (a_off[rows, None] + b_off * (1 + a_off[rows, None]) + 1e-5).astype("f4")
         i, j = np.nonzero(about + off >= threshold)
@@ -46,21 +49,28 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float):
         yield start + i[sure], j[sure]
 
 
-def similarity_links(vectors: DataFrame, threshold: float = 0.9,
-                     tile_rows: int = 4096) -> DataFrame:
+def similarity_links(vectors: DataFrame, threshold: float, tile_rows: int | None) -> DataFrame:
     """Links between distinct vectors: rows (``a``, ``b``, ``n``).
 
     ``vectors`` holds ``id``, ``vector`` (finite, not zero, distinct) and ``copies``.
     Rows with ``b`` join ids that are linked, directly or not; rows without give
     ``n``, copies of other vectors linked to ``a`` in one pair of tiles.  A task
     compares two tiles and sends out rows in proportion to them, not to their pairs.
+
+    Vectors of each width have tiles of their own, and each is sent once per tile.
+    Tiles are large, so that a task computes far longer than it reads; few
+    vectors are cut in up to ``MIN_TILES`` tiles, to keep all cores busy.
     """
-    tiles = max(1, -(-vectors.count() // tile_rows))
-    tile = F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")
-    meets = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    placed = (vectors.withColumn("tile", tile).withColumn("other", meets)
+    n, width = F.col("_n"), F.size("vector").alias("width")
+    most = F.lit(tile_rows) if tile_rows else F.greatest(F.lit(1), F.floor(TILE_VALUES / F.col("width")))
+    tiles = stored(vectors.groupBy(width).agg(F.count("*").alias("_n")).select("width", F.greatest(
+        F.ceil(n / most), F.least(F.lit(MIN_TILES), F.floor(n / SMALL_TILE))).cast("int").alias("tiles")),
+        "tile-numbers")
+    placed = (vectors.withColumn("width", width).join(tiles, "width")
+              .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
               .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-              .drop("other"))
+              .drop("other", "tiles"))
 
     def compare(pair: pa.Table) -> pa.Table:
         same = pair["low"][0].as_py() == pair["high"][0].as_py()
@@ -75,6 +85,8 @@ def similarity_links(vectors: DataFrame, threshold: float = 0.9,
             i, j = first[i], second[j]
             if same:
                 i, j = i[i != j], j[i != j]
+            if not len(i):
+                continue
             np.add.at(linked, i, copies[j])
             if not same:
                 np.add.at(linked, j, copies[i])
@@ -87,17 +99,19 @@ def similarity_links(vectors: DataFrame, threshold: float = 0.9,
                                    pa.nulls(len(counted), pa.int64())]),
             "n": pa.chunked_array([none, pa.array(linked[counted])])})
 
-    return placed.groupBy("low", "high").applyInArrow(compare, SCHEMA)
+    return placed.groupBy("width", "low", "high").applyInArrow(compare, SCHEMA)
 
 
-def link_embeddings(table: DataFrame, threshold: float = 0.9, tile_rows: int = 4096) -> DataFrame:
+def link_embeddings(table: DataFrame, threshold: float = 0.9,
+                    tile_rows: int | None = None) -> DataFrame:
     """``table`` with ``n_links``, ``component_id`` and ``kept`` for each vector.
 
     Needs ``vec_id`` and ``embedding``; vectors of different lengths never link.
     A vector that is null, empty, zero or holds a null or non-finite component
     links with nothing.  Equal vectors are compared once and count as linked.
     ``component_id`` is the smallest id reachable; ``kept`` marks that vector.
-    Other columns stay, save any named like the three added ones.
+    Other columns stay, save any named like the three added ones.  A tile holds
+    ``tile_rows`` vectors, or as many as have ``TILE_VALUES`` components in all.
     """
     own = [c for c in table.columns if c not in ("n_links", "component_id", "kept")]
     numbers = F.col("embedding").cast("array<double>")
@@ -108,12 +122,7 @@ def link_embeddings(table: DataFrame, threshold: float = 0.9, tile_rows: int = 4
         table.select("vec_id", vector.alias("vector")).where("vector is not null")
         .groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
         "distinct-vectors")
-    widths = [r["n"] for r in distinct.select(F.size("vector").alias("n")).distinct().collect()]
-    links = None
-    for n in widths or [0]:
-        part = similarity_links(distinct.where(F.size("vector") == n), threshold, tile_rows)
-        links = part if links is None else links.unionByName(part)
-    links = stored(links, "vector-links")
+    links = stored(similarity_links(distinct, threshold, tile_rows), "vector-links")
     counts = links.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     groups = connected_components(links.where("b is not null").select("a", "b"))
     found = (distinct.join(counts, "id", "left")

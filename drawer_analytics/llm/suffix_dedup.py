@@ -6,9 +6,10 @@ hash lowest is kept.  The choice depends on nearby bytes alone, so equal
 passages keep the same positions.  Suffixes are ordered by the hash of their
 first bytes, since only equal ones have to meet.
 
-New batches of documents become sorted arrays of their own.  As in a binary
-counter, two arrays of equal rank are merged into one of the next rank, so a
-corpus of n batches is held in about log n arrays.
+New batches of documents become sorted arrays of their own.  Each is scanned
+side by side with the arrays already there, which finds the suffixes it shares
+with them.  Then, as in a binary counter, two arrays of equal rank are merged into
+one of the next rank, so a corpus of n batches is held in about log n arrays.
 
 All starts of a passage that share a sampled suffix form a run.  Runs whose whole
 text occurs twice are settled at once.  Where runs share the suffix but differ
@@ -19,6 +20,7 @@ those that differ again start by start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack, closing
 from itertools import batched
 
 import numpy as np
@@ -27,6 +29,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawer_analytics.session import held
+
 from .tables import read, stored
 
 WINDOW = 256
@@ -108,38 +112,67 @@ def settle(rows: DataFrame, *shared: str) -> tuple[DataFrame, DataFrame]:
 
 
 class SuffixIndex:
-    """Suffix arrays of the documents seen so far, in levels of doubling size."""
+    """Suffix arrays of the documents seen so far, in levels of doubling size.
+
+    ``close`` removes the arrays; results of ``repeated_starts`` stay readable.
+    """
 
     def __init__(self, length: int = 400):
         self.length = length
-        self.levels: list[DataFrame | None] = []
+        self.levels: list[tuple[DataFrame, ExitStack] | None] = []
+        self.matches: list[DataFrame] = []
 
     def add(self, texts: DataFrame) -> None:
         """Index a batch (``text_key``, ``text``); batches should be of similar size."""
-        array, rank = stored(suffix_array(texts, self.length), "suffixes"), 0
+        array = _held_array(suffix_array(texts, self.length))
+        self.matches.append(stored(self._matches(array[0]), "matched-suffixes"))
+        rank = 0
         while rank < len(self.levels) and (equal := self.levels[rank]) is not None:
-            array = stored(array.unionByName(equal).repartition("near")
-                           .sortWithinPartitions("near", "whole"), "suffixes")
+            # Places break ties, so a suffix found very often spreads over several tasks.
+            merged = _held_array(array[0].unionByName(equal[0])
+                                 .repartitionByRange("near", "whole", "text_key", "low")
+                                 .sortWithinPartitions("near", "whole"))
+            array[1].close()
+            equal[1].close()
             self.levels[rank] = None
-            rank += 1
+            array, rank = merged, rank + 1
         self.levels[rank:rank + 1] = [array]
 
+    def _matches(self, array: DataFrame) -> DataFrame:
+        """``near`` of the suffixes that ``array`` holds twice or shares with a level."""
+        found, scan = F.col("n") > 1, array.groupBy("near").agg(F.count("*").alias("n"))
+        for rank, level in enumerate(self.levels):
+            if level is not None:
+                # Each side has a suffix once, so the scan meets no crowded key.
+                own = level[0].groupBy("near").agg(F.count("*").alias(f"n_{rank}"))
+                scan = scan.join(own.hint("merge"), "near", "left")
+                found |= F.col(f"n_{rank}").isNotNull()
+        return scan.where(found).select("near")
+
     def suffixes(self) -> DataFrame:
-        first, *others = (level for level in self.levels if level is not None)
+        first, *others = (level[0] for level in self.levels if level is not None)
         for level in others:
             first = first.unionByName(level)
         return first
 
+    def close(self) -> None:
+        for level in self.levels:
+            if level is not None:
+                level[1].close()
+        self.levels, self.matches = [], []
+
     def repeated_starts(self, texts: DataFrame) -> DataFrame:
         """Where passages start that occur elsewhere: ``text_key``, ``low`` to ``high``.
 
         ``texts`` holds all documents that were added.
         """
         length = self.length
-        suffixes = self.suffixes()
-        shared = stored(suffixes.groupBy("near").agg(F.count("*").alias("n"))
-                        .where("n > 1").drop("n"), "shared-keys")
-        whole, unsettled = settle(stored(suffixes.join(shared, "near"), "shared-suffixes"), "near")
+        shared = self.matches[0]
+        for more in self.matches[1:]:
+            shared = shared.unionByName(more)
+        shared = stored(shared.distinct(), "shared-keys")
+        whole, unsettled = settle(stored(self.suffixes().join(shared, "near"), "shared-suffixes"),
+                                  "near")
 
         def cut_out(batches):
             for batch in batches:
@@ -184,6 +217,12 @@ class SuffixIndex:
         return whole.unionByName(some).unionByName(single)
 
 
+def _held_array(array: DataFrame) -> tuple[DataFrame, ExitStack]:
+    """``array`` as a stored table, and what removes its files when closed."""
+    files = ExitStack()
+    return files.enter_context(held(array, "suffixes")), files
+
+
 def _places(batches) -> Iterator[tuple[int, tuple[int, int, int, int], bytes]]:
     for batch in batches:
         near, *place, found = (c.to_pylist() for c in batch.columns)
@@ -212,17 +251,18 @@ def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 1) -> DataFra
     else, in the same text or another, is removed; texts are judged as given.
     ``kept`` is binary, as a cut may fall inside a character.  A null text is
     empty.  A repeated row is a copy, so both lose all that is long enough.
-    Other columns stay, save any named like the four added ones.
+    Other columns stay, save any named like the four added ones.  The result is the
+    same for any number of ``batches`` in which the texts are indexed.
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept")
     # Rows are told apart by id and text together, as ids may repeat.
     key = F.xxhash64("doc_id", "text").alias("text_key")
     texts = docs.select(key, "text")
-    index = SuffixIndex(length)
-    for batch in range(batches):
-        index.add(texts.where(F.pmod("text_key", F.lit(batches)) == batch))
-    starts = index.repeated_starts(texts).groupBy("text_key").agg(
-        F.collect_list(F.struct("low", "high")).alias("_starts"))
+    with closing(SuffixIndex(length)) as index:
+        for batch in range(batches):
+            index.add(texts.where(F.pmod("text_key", F.lit(batches)) == batch))
+        starts = index.repeated_starts(texts).groupBy("text_key").agg(
+            F.collect_list(F.struct("low", "high")).alias("_starts"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts, starts):
@@ -249,7 +289,11 @@ def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 1) -> DataFra
 
 
 def unique_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is left without passages of 400 bytes found elsewhere."""
+    """How much of every document is left without passages of 400 bytes found elsewhere.
+
+    The corpus is indexed in three batches, so that two arrays are merged and the
+    last batch is scanned against a larger one.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return cut_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+    return cut_repeats(docs, batches=3).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                     F.sha2("kept", 256).alias("kept_sha256"))

@@ -59,6 +59,33 @@ def test_linked_vectors(spark, tile_rows):
     assert link_embeddings(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tile_rows", [None, 50])
+def test_links_and_groups_equal_those_of_all_pairs(spark, tile_rows):
+    """Chains of vectors in two widths, some of them repeated."""
+    rng, rows = np.random.default_rng(8), []
+    for width in (12, 20):
+        at = rng.normal(size=(30, width))
+        for _ in range(5):
+            at = at + rng.normal(size=at.shape) * 0.42
+            rows += at.tolist()
+        rows += at[:9].tolist()
+    order = rng.permutation(len(rows)).tolist()
+    same = [[0.0] * len(rows) for _ in rows]
+    for i, a in enumerate(rows):
+        for j, b in enumerate(rows):
+            if i != j and len(a) == len(b):
+                same[i][j] = np.dot(a, b) / np.sqrt(np.dot(a, a) * np.dot(b, b))
+    linked = np.array(same) >= 0.9
+    group = np.array(order)
+    for _ in rows:
+        group = np.minimum(group, np.where(linked, group, len(rows)).min(axis=1))
+    table = spark.createDataFrame(list(zip(order, rows)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"])
+           for r in link_embeddings(table, tile_rows=tile_rows).collect()}
+    assert got == {v: (int(linked[i].sum()), int(group[i])) for i, v in enumerate(order)}
+    assert len(set(group.tolist())) < len(rows) - 50
+
+
 def test_urls(spark):
     urls = ["http://A.org", "http://a.org/x", "x://example.org/es/1?q", "x://w.example.org/en/12#a",
             "x://fr.com/de/1", "x://notcom/de/", None, "no address", "x://é.net/a"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from drawer_analytics.llm import simhash
 from drawer_analytics.llm.line_dedup import drop_shared_lines
 from drawer_analytics.llm.simhash import near_duplicates
-from drawer_analytics.llm.suffix_dedup import WINDOW, cut_repeats
+from drawer_analytics.llm.suffix_dedup import WINDOW, SuffixIndex, cut_repeats
 
 
 def test_shared_lines_stay_in_the_first_document(documents):
@@ -49,7 +50,7 @@ def covered(texts: list[bytes], length: int) -> list[list[bool]]:
     return marks
 
 
-@pytest.mark.parametrize("batches", [1, 3])
+@pytest.mark.parametrize("batches", [1, 4])
 def test_repeated_passages_are_cut(documents, batches):
     rng, length = random.Random(5), WINDOW + 44
     def noise(n):
@@ -67,6 +68,25 @@ def test_repeated_passages_are_cut(documents, batches):
     assert (rows[99]["n_bytes"], rows[99]["n_removed"]) == (0, 0)
 
 
+def test_equal_levels_merge_and_are_removed(spark, documents):
+    rng = random.Random(2)
+    text = "".join(rng.choice("abcdef ") for _ in range(900))
+    texts = documents(*((i, text[i:]) for i in range(4))).select(F.col("doc_id").alias("text_key"), "text")
+    index, held = SuffixIndex(), []
+    for i in range(4):
+        index.add(texts.where(F.col("text_key") == i))
+        held.append([level is not None for level in index.levels])
+        assert (index.matches[-1].count() > 0) == (i > 0)
+    assert held == [[True], [False, True], [True, True], [False, False, True]]
+    near = [r["near"] for r in index.suffixes().collect()]
+    assert near == sorted(near)
+    files = [f.removeprefix("file://") for f in index.suffixes().inputFiles()]
+    starts = index.repeated_starts(texts)
+    index.close()
+    assert files and not any(map(os.path.exists, files))
+    assert {r["text_key"] for r in starts.collect()} == {0, 1, 2, 3}
+
+
 def test_passages_of_odd_documents(odd_documents):
     rows = cut_repeats(odd_documents.withColumn("near", F.lit(1))).collect()
     assert sorted(r["n_removed"] for r in rows) == [0, 0, 0, 0, 0, 250_000]
