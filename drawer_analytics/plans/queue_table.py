@@ -4,17 +4,22 @@ Each merge writes a whole new copy of the queue beside the current one and
 leaves the current one alone, so a merge that fails costs nothing. Two copies,
 ``<path>.a`` and ``<path>.b``, take turns; the current one is the finished one
 with the higher merge number, which every row carries.
+
+Every change reads the current copy and writes the next one, so a change that
+starts while another is running fails instead of undoing it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import K
-from ..session import held, stored
+from ..session import held, locked, stored
 from ..sources.schemas import REPORT_QUEUE
 from ..sources.staging import exists
 from .requests import COMPLETED, RUNNING, WAITING, queue_status_upsert, requested_drawers
@@ -44,14 +49,21 @@ def read_queue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_queue(spark: SparkSession, path: str, queue: DataFrame) -> None:
-    """Make ``queue``, which may be read from the table itself, the current copy.
-
-    One job at a time may change a queue: of two at once, one would undo the other.
-    """
+    """Make ``queue``, which may be read from the table itself, the current copy."""
     _, other, number = _copies(spark, path)
     queue.withColumn(MERGE, F.lit(number + 1).cast("long")).write.mode("overwrite").parquet(other)
 
 
+def changes_queue(change: Callable) -> Callable:
+    """Let ``change``, a function of a session and a queue's path, run alone on that queue."""
+    @wraps(change)
+    def alone(spark: SparkSession, path: str, *args, **kwargs):
+        with locked(spark, path):
+            return change(spark, path, *args, **kwargs)
+    return alone
+
+
+@changes_queue
 def upsert_status(spark: SparkSession, path: str, queue_events: DataFrame) -> DataFrame:
     """Merge the events' latest status, times and log into the queue at ``path``.
 
@@ -65,13 +77,13 @@ def upsert_status(spark: SparkSession, path: str, queue_events: DataFrame) -> Da
     return read_queue(spark, path).select(*QUEUE_COLUMNS)
 
 
+@changes_queue
 def claim_waiting(spark: SparkSession, path: str, claims_path: str, workers: int = 3,
                   per_claim: int = 10) -> DataFrame:
     """Deal the waiting requests of the queue at ``path`` out to workers, oldest first.
 
     Workers take turns; each turn claims the next ``per_claim`` requests. One call
-    makes the claims of all workers, so no two share a request; like all changes of a
-    queue, calls must follow one another. The claims are written
+    makes the claims of all workers, so no two share a request. The claims are written
     to ``claims_path`` and returned, and claimed requests become running. Requests
     are numbered in ranges of their order, so no task holds the whole queue.
     """
@@ -99,6 +111,7 @@ def claim_waiting(spark: SparkSession, path: str, claims_path: str, workers: int
     return claims
 
 
+@changes_queue
 def requeue_stuck(spark: SparkSession, path: str, events_path: str, now: dt.datetime,
                   patience: int = 600) -> DataFrame:
     """Requests left running without a sign for ``patience`` seconds go back to waiting.
@@ -138,6 +151,7 @@ def last_prints(queue: DataFrame, events: DataFrame) -> DataFrame:
             .select(*K, F.col("last.id").alias("request_id"), "last.run_at", "last.type"))
 
 
+@changes_queue
 def queue_reprints(spark: SparkSession, path: str, outdated: DataFrame, now: dt.datetime) -> None:
     """Add a waiting request of the same type for each drawer in ``outdated`` that has none."""
     queue = read_queue(spark, path)

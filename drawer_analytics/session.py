@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -66,5 +67,34 @@ def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        folder, files = _file(spark, path)
+        files.delete(folder, True)
+
+
+@contextmanager
+def locked(spark: SparkSession, path: str) -> Iterator[None]:
+    """Keep other jobs from changing the table at ``path`` during the block.
+
+    A second job fails at once. The lock is a file ``<path>.lock`` that is only
+    made where there is none, which HDFS does in one step; where a store does
+    not, two jobs that start in the same instant may both pass. A job whose
+    driver is killed leaves the file behind.
+    """
+    file, files = _file(spark, f"{path}.lock")
+    try:
+        files.create(file, False).close()
+    except Py4JJavaError as error:
+        if not files.exists(file):
+            raise
+        raise RuntimeError(f"another job is changing {path}; if none is running, "
+                           f"delete {path}.lock") from error
+    try:
+        yield
+    finally:
+        files.delete(file, False)
+
+
+def _file(spark: SparkSession, path: str) -> tuple:
+    """A path as Hadoop names it, and its file system."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file, file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

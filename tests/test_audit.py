@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from drawer_analytics.plans import audit, jobs, queue_table
+from drawer_analytics.session import locked
 from drawer_analytics.sources.schemas import TABLES
 from drawer_analytics.sources.tables import read_table
 
@@ -69,3 +70,15 @@ def test_outdated_reports_are_queued_once(spark, odd_dir, tmp_path):
     waiting = {(r["store"], r["dt"].replace("/", "-"), r["ws"]) for r in old.where("status = 'waiting'").collect()}
     drawers = {(r["store"], str(r["dt"]), r["ws"]) for r in outdated}
     assert {(r["store"], r["dt"], r["ws"]) for r in added} == drawers - waiting
+
+
+def test_a_second_change_of_the_queue_fails(spark, odd_dir, tmp_path):
+    path, events = f"{tmp_path}/queue", read_table(spark, odd_dir, "queue_events")
+    read_table(spark, odd_dir, "report_queue").write.parquet(path)
+    with locked(spark, path):
+        before = rows_of(queue_table.read_queue(spark, path))
+        with pytest.raises(RuntimeError, match="another job"):
+            queue_table.claim_waiting(spark, path, f"{tmp_path}/claims")
+        assert rows_of(queue_table.read_queue(spark, path)) == before
+    claims = queue_table.claim_waiting(spark, path, f"{tmp_path}/claims")
+    assert claims.count() and queue_table.upsert_status(spark, path, events).count() == sum(before.values())
