@@ -16,6 +16,8 @@ from ..session import held
 
 Rows = Callable[[DataFrame], DataFrame]
 BATCH = "_batch"
+# Rows that one task compares, which bounds its memory however large a batch is.
+ROWS_PER_TASK = 250_000
 
 
 class BatchTable:
@@ -118,10 +120,14 @@ class MergedResult:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        low, high = batch.agg(F.min(self._within), F.max(self._within)).first()
+        low, high, rows = batch.agg(F.min(self._within), F.max(self._within), F.count(F.lit(1))).first()
         known = (self._seen.read(spark, before=batch_id)
                  .where(F.col(self._within).between(F.lit(low), F.lit(high))).select(*self._keys))
-        with held(batch.distinct().join(known, self._keys, "left_anti"), "new-rows") as new:
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    (rows + known.count()) // ROWS_PER_TASK + 1)
+        # Laid out by key first, copies are removed and known rows left out without another shuffle.
+        fresh, known = (side.repartition(tasks, *self._keys) for side in (batch, known))
+        with held(fresh.distinct().join(known, self._keys, "left_anti"), "new-rows") as new:
             self._seen.append(new.select(*self._keys), batch_id)
             self._parts.append(self._summarise(new), batch_id)
 

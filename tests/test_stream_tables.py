@@ -9,8 +9,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from drawer_analytics.plans.requests import request_history
 from drawer_analytics.sources.tables import read_table
-from drawer_analytics.streaming import history_stream
-from drawer_analytics.streaming.sink import BatchTable
+from drawer_analytics.streaming import history_stream, sink
+from drawer_analytics.streaming.sink import BatchTable, MergedResult
 
 from .compare import rows_of
 
@@ -56,3 +56,20 @@ def test_history_stream_equals_the_batch_job(spark, odd_dir, tmp_path):
         history_stream.start_history_stream(spark, landing, str(tmp_path)).awaitTermination()
     assert rows_of(history_stream.read_history(spark, str(tmp_path))) == rows_of(
         request_history(events))
+
+
+def test_a_large_batch_is_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "ROWS_PER_TASK", 20, raising=False)
+    keys = StructType([StructField("id", LongType())])
+    files = []
+
+    def summarise(new):
+        files.append(len(new.inputFiles()))
+        return new.select(F.lit("all").alias("key"), F.lit(1).cast("long").alias("n"))
+
+    result = MergedResult(str(tmp_path), keys, "id", COUNTS, summarise, added)
+    rows = spark.range(800)
+    result(rows.unionByName(rows), 0)
+    result(spark.range(400, 1000), 1)
+    assert [r["n"] for r in result.read(spark).collect()] == [1000]
+    assert files[0] > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
