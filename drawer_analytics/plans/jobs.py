@@ -510,14 +510,7 @@ def store_day_receipts(spark: SparkSession, data_dir: str, out: str | None = Non
         if day is not None:
             facts = facts.where(F.col("dt") == F.to_date(F.lit(day)))
         drawers = facts
-    return _write_store_day_receipts(spark, data_dir, _documents(spark, data_dir, drawers), out)
-
-
-def _write_store_day_receipts(spark: SparkSession, data_dir: str, docs: DataFrame,
-                              out: str) -> DataFrame:
-    bodies = receipts.receipt_body(_printable(spark, data_dir, docs))
-    (bodies.select("store", "dt", "ws", "text").repartition("store", "dt")
-     .write.mode("overwrite").partitionBy("store", "dt", "ws").text(out))
+    _write_store_day_receipts(spark, data_dir, _documents(spark, data_dir, drawers), out)
     schema = "text string, store string, dt date, ws string"
     back = spark.read.schema(schema).text(out, wholetext=True)
     return back.select("store", "dt", "ws",
@@ -525,6 +518,12 @@ def _write_store_day_receipts(spark: SparkSession, data_dir: str, docs: DataFram
                                         F.lit("Receipt")).alias("name"), "text")
 
 
+def _write_store_day_receipts(spark: SparkSession, data_dir: str, docs: DataFrame, out: str) -> None:
+    bodies = receipts.receipt_body(_printable(spark, data_dir, docs))
+    (bodies.select("store", "dt", "ws", "text").repartition("store", "dt")
+     .write.mode("overwrite").partitionBy("store", "dt", "ws").text(out))
+
+
 def report_json_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Formatted documents written as JSON, one per drawer; returns them read back."""
     out = out or new_work_dir(spark, "documents")

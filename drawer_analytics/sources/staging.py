@@ -53,8 +53,10 @@ def write_store_days(df: DataFrame, path: str) -> None:
 
 def write_store_days_clustered(df: DataFrame, path: str) -> None:
     """As ``write_store_days`` for rows already clustered by store-day."""
+    # A new table has no store-days that would have to be replaced one by one.
+    mode = "dynamic" if exists(df.sparkSession, path) else "static"
     (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", mode)
      .partitionBy(*PARTITION_COLUMNS)
      .parquet(path))
 

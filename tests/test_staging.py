@@ -159,6 +159,13 @@ def test_loading_again_replaces_the_loaded_store_days_only(spark, tmp_path):
     assert {"store", "dt", "ws", "emp"} <= set(raw.columns)
 
 
+def test_a_new_table_is_committed_as_a_whole(spark, tmp_path):
+    """Replacing store-days one by one leaves no mark of a finished write on the table."""
+    row = spark.createDataFrame([("S1", dt.date(2014, 1, 4), 1)], "store string, dt date, n int")
+    staging.write_store_days(row, str(tmp_path / "table"))
+    assert (tmp_path / "table" / "_SUCCESS").exists()
+
+
 def test_emptied_store_days_are_cleared_in_the_same_write(spark, tmp_path):
     path = str(tmp_path / "table")
     rows = [(f"S{i}", dt.date(2014, 1, 4), i) for i in range(6)]
