@@ -3,8 +3,7 @@ and tab-separated dumps.
 
 Spark names output files itself, so "one file per drawer" is one folder per
 drawer key (``store=.../dt=.../ws=...`` or ``name=...``) holding the single
-file written by the one task that received that drawer after a
-``repartition`` on the same key.
+file written by the one task that received the drawer's store-day.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import K
+from ..session import spread
 
 
 def export_json(docs: DataFrame, path: str, keys: tuple[str, ...] = K) -> None:
     """One JSON document per drawer, NULL fields written out."""
-    (docs.repartition(*keys).write.mode("overwrite")
+    (spread(docs, *keys[:-1] or keys).write.mode("overwrite")
      .option("ignoreNullFields", "false")
      .partitionBy(*keys).json(path))
 
@@ -31,7 +31,7 @@ def import_json(spark: SparkSession, path: str, schema: StructType,
 
 def export_text_files(bodies: DataFrame, path: str) -> None:
     """One text file per ``name``, holding ``text`` as is, in a folder per ``store`` and ``dt``."""
-    (bodies.select("store", "dt", "name", "text").repartition("store", "dt", "name")
+    (spread(bodies.select("store", "dt", "name", "text"), "store", "dt")
      .write.mode("overwrite").partitionBy("store", "dt", "name").text(path))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from drawer_analytics.operators import aggregates as agg
 from drawer_analytics.plans import documents, jobs, refresh, summary
-from drawer_analytics.sources import staging
+from drawer_analytics.sources import exports, staging
 from drawer_analytics.sources.schemas import FACT_TABLES, TABLES
 from drawer_analytics.sources.tables import read_fact_store, read_facts, read_table
 
@@ -166,6 +166,20 @@ def test_a_new_table_is_committed_as_a_whole(spark, tmp_path):
     assert (tmp_path / "table" / "_SUCCESS").exists()
 
 
+def _writers(path):
+    """The tasks that wrote the files under ``path``."""
+    return {file.name.split("-")[1] for file in path.rglob("part-*")}
+
+
+def test_small_documents_are_written_by_several_tasks(spark, tmp_path):
+    rows = [(f"S{i}", dt.date(2014, 1, 4), ws, i) for i in range(40) for ws in ("01", "02")]
+    docs = spark.createDataFrame(rows, "store string, dt date, ws string, n int")
+    exports.export_json(docs, str(tmp_path / "json"))
+    assert len(_writers(tmp_path / "json")) > 4
+    assert len(list((tmp_path / "json").rglob("part-*"))) == len(rows)
+    assert rows_of(exports.import_json(spark, str(tmp_path / "json"), docs.schema)) == rows_of(docs)
+
+
 def test_emptied_store_days_are_cleared_in_the_same_write(spark, tmp_path):
     path = str(tmp_path / "table")
     rows = [(f"S{i}", dt.date(2014, 1, 4), i) for i in range(6)]
