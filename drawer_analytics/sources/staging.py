@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from ..session import spread
+
 PARTITION_COLUMNS = ("store", "dt")
 EMPTIED = "_emptied"
 
@@ -47,12 +49,14 @@ def clustered(df: DataFrame) -> DataFrame:
 
 
 def write_store_days(df: DataFrame, path: str) -> None:
-    """Replace the store-days present in ``df``; keep every other store-day."""
-    write_store_days_clustered(clustered(df), path)
+    """Replace the store-days present in ``df``; keep every other store-day.
+
+    For aggregates, of which a store-day has few rows; see ``clustered`` for facts.
+    """
+    write_store_days_clustered(spread(df, *PARTITION_COLUMNS), path)
 
 
 def write_store_days_clustered(df: DataFrame, path: str) -> None:
-    """As ``write_store_days`` for rows already clustered by store-day."""
     # A new table has no store-days that would have to be replaced one by one.
     mode = "dynamic" if exists(df.sparkSession, path) else "static"
     (df.write.mode("overwrite")
@@ -63,14 +67,15 @@ def write_store_days_clustered(df: DataFrame, path: str) -> None:
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the whole staged table with ``df``."""
-    (clustered(df).write.mode("overwrite")
+    (spread(df, *PARTITION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a staged table without touching what it holds."""
-    clustered(df).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    (spread(df, *PARTITION_COLUMNS).write.mode("append")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def same_store_day(a: DataFrame, b: DataFrame):

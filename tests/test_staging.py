@@ -171,6 +171,13 @@ def _writers(path):
     return {file.name.split("-")[1] for file in path.rglob("part-*")}
 
 
+def test_small_store_days_are_written_by_several_tasks(spark, tmp_path):
+    rows = [(f"S{i}", dt.date(2014, 1, 4), i) for i in range(40)]
+    staging.write_store_days(spark.createDataFrame(rows, "store string, dt date, n int"),
+                             str(tmp_path / "table"))
+    assert len(_writers(tmp_path / "table")) > 4
+
+
 def test_small_documents_are_written_by_several_tasks(spark, tmp_path):
     rows = [(f"S{i}", dt.date(2014, 1, 4), ws, i) for i in range(40) for ws in ("01", "02")]
     docs = spark.createDataFrame(rows, "store string, dt date, ws string, n int")
