@@ -41,7 +41,7 @@ def ingest_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
     for name, raw in facts.items():
         path = f"{root.rstrip('/')}/{name}"
         df = raw.withColumnsRenamed(conformed_names(name))
-        staging.write_store_days_clustered(staging.clustered(df.distinct()), path)
+        staging.write_fact_days(df.distinct(), path)
         read = df.groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_read"))
         written = (staging.read_staged(df.sparkSession, path, df.schema)
                    .groupBy("store", "dt").agg(F.count(F.lit(1)).alias("rows_kept")))

@@ -37,26 +37,35 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
             .select(*schema.fieldNames()))
 
 
-def clustered(df: DataFrame) -> DataFrame:
-    """Rows laid out for a write partitioned by store-day.
+def write_fact_days(df: DataFrame, path: str) -> None:
+    """As ``write_store_days`` for facts, of which a store-day can have very many rows.
 
     The ``rebalance`` hint shuffles by store and date and lets adaptive
     execution split a store-day that is too large for one task (one store
-    can hold a large share of all rows) and merge small ones, so files come
-    out near the advisory size whatever the skew.
+    can hold a large share of all rows). Small partitions are not merged:
+    creating their files takes long however few bytes they hold.
     """
-    return df.hint("rebalance", *PARTITION_COLUMNS)
+    conf, merging = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = conf.get(merging, None)
+    conf.set(merging, "false")
+    try:
+        _overwrite_store_days(df.hint("rebalance", *PARTITION_COLUMNS), path)
+    finally:
+        if before is None:
+            conf.unset(merging)
+        else:
+            conf.set(merging, before)
 
 
 def write_store_days(df: DataFrame, path: str) -> None:
     """Replace the store-days present in ``df``; keep every other store-day.
 
-    For aggregates, of which a store-day has few rows; see ``clustered`` for facts.
+    For aggregates, of which a store-day has few rows; ``write_fact_days`` is for facts.
     """
-    write_store_days_clustered(spread(df, *PARTITION_COLUMNS), path)
+    _overwrite_store_days(spread(df, *PARTITION_COLUMNS), path)
 
 
-def write_store_days_clustered(df: DataFrame, path: str) -> None:
+def _overwrite_store_days(df: DataFrame, path: str) -> None:
     # A new table has no store-days that would have to be replaced one by one.
     mode = "dynamic" if exists(df.sparkSession, path) else "static"
     (df.write.mode("overwrite")

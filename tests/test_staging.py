@@ -178,6 +178,17 @@ def test_small_store_days_are_written_by_several_tasks(spark, tmp_path):
     assert len(_writers(tmp_path / "table")) > 4
 
 
+def test_small_facts_are_loaded_by_several_tasks(spark, tmp_path):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging, None)
+    payouts = facts(spark)[2]
+    many = payouts.crossJoin(spark.range(40)).withColumn(
+        "store", F.concat(F.lit("S"), F.col("id"))).drop("id")
+    refresh.ingest_facts({"pay_out": many}, str(tmp_path))
+    assert len(_writers(tmp_path / "pay_out")) > 4
+    assert spark.conf.get(merging, None) == before
+
+
 def test_small_documents_are_written_by_several_tasks(spark, tmp_path):
     rows = [(f"S{i}", dt.date(2014, 1, 4), ws, i) for i in range(40) for ws in ("01", "02")]
     docs = spark.createDataFrame(rows, "store string, dt date, ws string, n int")
