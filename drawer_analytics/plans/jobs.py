@@ -18,7 +18,7 @@ from ..functions import text
 from ..operators import aggregates as agg
 from ..operators import conform, pivots, rollups
 from ..operators import nesting
-from ..session import held, new_work_dir, stored
+from ..session import held, new_work_dir, spread, stored
 from ..sources import exports, staging
 from ..sources.tables import read_facts, read_table, read_tables
 from . import (
@@ -520,7 +520,7 @@ def store_day_receipts(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def _write_store_day_receipts(spark: SparkSession, data_dir: str, docs: DataFrame, out: str) -> None:
     bodies = receipts.receipt_body(_printable(spark, data_dir, docs))
-    (bodies.select("store", "dt", "ws", "text").repartition("store", "dt")
+    (spread(bodies.select("store", "dt", "ws", "text"), "store", "dt")
      .write.mode("overwrite").partitionBy("store", "dt", "ws").text(out))
 
 

@@ -68,6 +68,12 @@ def test_receipt_files_one_per_drawer(spark, small_dir):
     assert files.where(~F.col("name").rlike(r"^[A-Z]{2}\d{4}_\d{4}_\d{2}_\d{2}_.+\.txt$")).count() == 0
 
 
+def test_small_receipts_are_written_by_several_tasks(spark, small_dir, tmp_path):
+    jobs.store_day_receipts(spark, small_dir, str(tmp_path / "receipts"))
+    writers = {file.name.split("-")[1] for file in (tmp_path / "receipts").rglob("part-*")}
+    assert len(writers) > 1
+
+
 @pytest.fixture(scope="module")
 def routed(spark):
     """Request, layout and output of the worked drawer 01 and of 02, which has no facts."""
