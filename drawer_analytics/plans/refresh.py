@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .. import K
 from ..operators import aggregates as agg
 from ..operators import conform
-from ..session import stored
+from ..session import spread, stored
 from ..sources import staging
 from ..sources.schemas import FACT_KEYS, FACT_TABLES, conformed_names
 
@@ -88,6 +88,16 @@ def _staged(tenders: DataFrame, invoices: DataFrame, pay_out: DataFrame,
     }
 
 
+def shared_sums(inv_pay: DataFrame, invoice: DataFrame) -> list[DataFrame]:
+    """The tender sums, which three staged tables read, and the invoice totals, which two read.
+
+    Each is computed once and kept dealt out by store-day, as the tables are
+    written, so that none of them shuffles it again.
+    """
+    return [spread(sums, *staging.PARTITION_COLUMNS).persist()
+            for sums in (agg.tender_sums(inv_pay), agg.invoice_totals(invoice))]
+
+
 def _restrict(df: DataFrame, dt: str, days: DataFrame, stores: list, dates: list) -> DataFrame:
     """Rows of ``df`` on ``days``; the IN lists reach the scan and prune it."""
     df = df.where(F.col("store").isin(stores) & F.col(dt).isin(dates))
@@ -122,8 +132,7 @@ def refresh_store_days(spark: SparkSession, inv_pay: DataFrame, invoice: DataFra
         stores, dates = list(bounds["s"]), list(bounds["d"])
         facts = tuple(_restrict(df, FACT_KEYS[n][1], days, stores, dates)
                       for n, df in zip(FACT_TABLES, facts))
-    # Three tables read the tender sums and two the invoice totals: computed once.
-    shared = [agg.tender_sums(facts[0]).persist(), agg.invoice_totals(facts[1]).persist()]
+    shared = shared_sums(*facts[:2])
     frames = _staged(*shared, *facts[2:], system_parm)
     header_days = system_parm.select("store").distinct().withColumn("dt", F.lit(None).cast("date"))
 

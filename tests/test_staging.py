@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from drawer_analytics.operators import aggregates as agg
 from drawer_analytics.plans import documents, jobs, refresh, summary
+from drawer_analytics.session import spread
 from drawer_analytics.sources import exports, staging
 from drawer_analytics.sources.schemas import FACT_TABLES, TABLES
 from drawer_analytics.sources.tables import read_fact_store, read_facts, read_table
@@ -178,6 +179,25 @@ def test_small_store_days_are_written_by_several_tasks(spark, tmp_path):
     assert len(_writers(tmp_path / "table")) > 4
 
 
+def test_staged_tables_do_not_shuffle_their_shared_sums_again(spark):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(")
+
+    inv_pay, invoice, pay_out, action_log = facts(spark)
+    tenders, invoices = shared = refresh.shared_sums(inv_pay, invoice)
+    try:
+        assert tenders.count() and invoices.count()
+        frames = refresh._staged(*shared, pay_out, action_log, settings(spark, []))
+        for sums, names in ((tenders, ("payments_by_method", "sales_and_rounding", "coupon_totals")),
+                            (invoices, ("invoice_stats", "first_employee"))):
+            for name in names:
+                written = spread(frames[name], *staging.PARTITION_COLUMNS)
+                assert shuffles(written) == shuffles(sums.select("*")) > 0, name
+    finally:
+        for sums in shared:
+            sums.unpersist()
+
+
 def test_small_facts_are_loaded_by_several_tasks(spark, tmp_path):
     merging = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(merging, None)
